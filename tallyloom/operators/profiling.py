@@ -175,3 +175,31 @@ def distribution(df: DataFrame, column: str, buckets: int = 64) -> DataFrame:
     return profile(df.select(column), [column], [column], buckets).select(
         "count", "mean", "std", "min", "q25", "q50", "q75", "max"
     )
+
+
+def profile_sql(source: str, columns: Sequence[str], numeric: Sequence[str]) -> str:
+    """DuckDB SQL stating what ``profile`` returns over ``source`` (a SELECT),
+    with quartiles taken from one global row numbering of the sorted values."""
+    parts = []
+    for c in columns:
+        if c in numeric:
+            x = f"CAST({c} AS DOUBLE)"
+            picks = ", ".join(
+                f"max(CASE WHEN i = floor((n - 1) * {q} + 0.5) THEN v END) AS {_qname(q)}"
+                for q in QUARTILES
+            )
+            parts.append(
+                f"""SELECT '{c}' AS column_name, s.cnt AS count, s.nulls AS null_count, s.mean, s.std,
+       s.lo AS min, q.q25, q.q50, q.q75, s.hi AS max
+FROM (SELECT count({c}) AS cnt, count(*) - count({c}) AS nulls, avg({x}) AS mean,
+             stddev_samp({x}) AS std, min({x}) AS lo, max({x}) AS hi FROM ({source}) src) s,
+     (SELECT {picks} FROM (SELECT {x} AS v, row_number() OVER (ORDER BY {x}) - 1 AS i,
+             count(*) OVER () AS n FROM ({source}) src WHERE {c} IS NOT NULL) r) q"""
+            )
+        else:
+            parts.append(
+                f"""SELECT '{c}' AS column_name, count({c}) AS count, count(*) - count({c}) AS null_count,
+       NULL::DOUBLE AS mean, NULL::DOUBLE AS std, NULL::DOUBLE AS min, NULL::DOUBLE AS q25,
+       NULL::DOUBLE AS q50, NULL::DOUBLE AS q75, NULL::DOUBLE AS max FROM ({source}) src"""
+            )
+    return "\nUNION ALL\n".join(parts)
