@@ -74,3 +74,22 @@ def crosses_above(
         & (F.col(fast) > F.col(slow))
         & (prev_fast <= prev_slow)
     )
+
+
+def rolling_sum_exact(
+    value: str, keys: Sequence[str], order: Sequence[str | Column], n: int
+) -> Column:
+    """Same result as ``rolling_sum`` for exact (decimal or integer) values, in
+    one pass: the running total minus the running total ``n`` rows earlier.
+
+    A sliding frame re-adds all ``n`` rows for every row; the running totals
+    add each row once. Only valid for exact types, where the subtraction loses
+    nothing.
+    """
+    w = _window(keys, order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total, seen = F.sum(value).over(upto), F.count(value).over(upto)
+    position = F.row_number().over(w)
+    frame_total = total - F.coalesce(F.lag(total, n).over(w), F.lit(0))
+    frame_seen = seen - F.coalesce(F.lag(seen, n).over(w), F.lit(0))
+    return F.when((position >= n) & (frame_seen == n), frame_total)
