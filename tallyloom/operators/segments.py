@@ -151,6 +151,7 @@ def kmeans_cluster(
     seed: int = 7,
     max_iter: int = 100,
     refine_iter: int = 50,
+    keep: bool = False,
 ) -> DataFrame:
     """``key, cluster`` for each row, ``cluster`` in ``0 .. k-1``.
 
@@ -158,7 +159,8 @@ def kmeans_cluster(
     centres; Lloyd steps then continue until the assignment no longer changes,
     so every centroid is exactly the mean of its members and every row sits in
     the cluster of its nearest centroid. Clusters are numbered by ascending
-    first coordinate of their centroid.
+    first coordinate of their centroid. With ``keep`` every input column is
+    returned beside ``cluster``; otherwise only ``key`` and ``cluster``.
     """
     arr = F.col(features).cast("array<double>")
     points = df.select(F.col(key), arr.alias("__a")).withColumn("__v", array_to_vector("__a"))
@@ -192,4 +194,5 @@ def kmeans_cluster(
     for old, new in rank.items():
         test = label == F.lit(old)
         relabel = F.when(test, F.lit(new)) if relabel is None else relabel.when(test, F.lit(new))
-    return df.select(F.col(key), relabel.cast("int").alias("cluster"))
+    kept = [F.col(c) for c in df.columns] if keep else [F.col(key)]
+    return df.select(*kept, relabel.cast("int").alias("cluster"))
