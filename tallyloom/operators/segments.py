@@ -160,10 +160,16 @@ def kmeans_cluster(
     so every centroid is exactly the mean of its members and every row sits in
     the cluster of its nearest centroid. Clusters are numbered by ascending
     first coordinate of their centroid. With ``keep`` every input column is
-    returned beside ``cluster``; otherwise only ``key`` and ``cluster``.
+    returned beside ``cluster``; otherwise only ``key`` and ``cluster``. A
+    row whose vector is null has no nearest centroid: it is kept, with a null
+    cluster, and takes no part in fitting.
     """
     arr = F.col(features).cast("array<double>")
-    points = df.select(F.col(key), arr.alias("__a")).withColumn("__v", array_to_vector("__a"))
+    points = (
+        df.select(F.col(key), arr.alias("__a"))
+        .filter(F.col("__a").isNotNull())
+        .withColumn("__v", array_to_vector("__a"))
+    )
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(
