@@ -61,9 +61,15 @@ def exact_quantiles(
     value: str = "value",
     qs: Sequence[float] = QUARTILES,
     buckets: int = 64,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Exact quantiles per key group: one row per key with ``q25``-style columns
-    (named ``q`` + percent) and ``n``, the number of non-null values."""
+    (named ``q`` + percent) and ``n``, the number of non-null values.
+
+    ``few_keys`` states that the key groups are bounded by construction (for
+    example one per profiled column), so the per-key bucket bounds are
+    broadcast without a counting job; otherwise their size is checked first.
+    """
     keys = list(keys)
     counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__cnt"))
     probs = [i / buckets for i in range(1, buckets)]
@@ -71,7 +77,7 @@ def exact_quantiles(
         F.percentile_approx(value, probs, 1000).alias("__bounds"),
         F.sum("__cnt").alias("n"),
     )
-    bounds = bounded_broadcast(bounds)
+    bounds = F.broadcast(bounds) if few_keys else bounded_broadcast(bounds)
     bucketed = counts.join(bounds, keys).withColumn(
         "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(value)))
     ).drop("__bounds")
@@ -165,7 +171,9 @@ def profile(
     stats = wide.select(F.explode(F.array(*entries)).alias("__e")).select("__e.*")
     if not numeric:
         return stats.select(*[F.col(c) if c in stats.columns else null.alias(c) for c in PROFILE_COLUMNS])
-    quart = exact_quantiles(long_values(df, numeric), ["column_name"], buckets=buckets).drop("n")
+    quart = exact_quantiles(
+        long_values(df, numeric), ["column_name"], buckets=buckets, few_keys=True
+    ).drop("n")
     return stats.join(F.broadcast(quart), "column_name", "left").select(*PROFILE_COLUMNS)
 
 

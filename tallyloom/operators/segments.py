@@ -149,14 +149,15 @@ def kmeans_cluster(
     features: str,
     k: int = 4,
     seed: int = 7,
-    max_iter: int = 100,
-    refine_iter: int = 50,
+    max_iter: int = 300,
+    refine_iter: int = 100,
     keep: bool = False,
 ) -> DataFrame:
     """``key, cluster`` for each row, ``cluster`` in ``0 .. k-1``.
 
-    ``features`` is an array column. MLlib's k-means (k-means|| start) finds the
-    centres; Lloyd steps then continue until the assignment no longer changes,
+    ``features`` is an array column. MLlib's k-means (k-means|| start, zero
+    tolerance, so it runs until the centres stop moving) finds the centres;
+    Lloyd steps then confirm, or continue until, the assignment no longer changes,
     so every centroid is exactly the mean of its members and every row sits in
     the cluster of its nearest centroid. Clusters are numbered by ascending
     first coordinate of their centroid. With ``keep`` every input column is
@@ -173,7 +174,7 @@ def kmeans_cluster(
     points = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(
-            k=k, seed=seed, maxIter=max_iter, tol=1e-12, featuresCol="__v", predictionCol="__p"
+            k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__v", predictionCol="__p"
         ).fit(points.select("__v"))
         centers = [[float(x) for x in c] for c in model.clusterCenters()]
         for _ in range(refine_iter):

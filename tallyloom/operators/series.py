@@ -41,6 +41,18 @@ def run_numbers(df: DataFrame, keys: Sequence[str], day: str, out: str = "run")
     ).withColumn(out, F.col(out).cast("long"))
 
 
+def _frame_full(value: str, keys: Sequence[str], order: Sequence[str | Column], n: int) -> Column:
+    """True when the trailing ``n``-row frame exists and holds no null value.
+
+    Uses the row position and a running count of non-null values (each row is
+    added once) instead of two more sliding-frame counts.
+    """
+    w = _window(keys, order)
+    seen = F.count(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_frame = seen - F.coalesce(F.lag(seen, n).over(w), F.lit(0))
+    return (F.row_number().over(w) >= n) & (in_frame == n)
+
+
 def rolling_mean(value: str, keys: Sequence[str], order: Sequence[str | Column], n: int) -> Column:
     """Mean of the row and the ``n - 1`` rows before it for the same entity.
 
@@ -48,15 +60,13 @@ def rolling_mean(value: str, keys: Sequence[str], order: Sequence[str | Column],
     Frames count rows, not calendar days.
     """
     frame = _window(keys, order).rowsBetween(-(n - 1), Window.currentRow)
-    full = (F.count(F.lit(1)).over(frame) == n) & (F.count(value).over(frame) == n)
-    return F.when(full, F.avg(value).over(frame))
+    return F.when(_frame_full(value, keys, order, n), F.avg(value).over(frame))
 
 
 def rolling_sum(value: str, keys: Sequence[str], order: Sequence[str | Column], n: int) -> Column:
     """Sum of the row and the ``n - 1`` before it; null unless ``n`` non-null values."""
     frame = _window(keys, order).rowsBetween(-(n - 1), Window.currentRow)
-    full = (F.count(F.lit(1)).over(frame) == n) & (F.count(value).over(frame) == n)
-    return F.when(full, F.sum(value).over(frame))
+    return F.when(_frame_full(value, keys, order, n), F.sum(value).over(frame))
 
 
 def crosses_above(

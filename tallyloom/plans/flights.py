@@ -28,7 +28,7 @@ from tallyloom.operators.filters import apply_tests, merge_slicers
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.profiling import approx_quantiles, profile, profile_sql
 from tallyloom.operators.ranking import asc, desc, top_k
-from tallyloom.session import fresh_dir
+from tallyloom.session import fresh_dir, write_tables
 from tallyloom.sources import read_table
 
 Level = Mapping[str, Sequence] | None
@@ -339,8 +339,7 @@ def delay_report(
         "status_share": status_share(both),
         "kpis": kpis(both),
     }
-    for name, df in tables.items():
-        df.write.parquet(f"{out}/{name}")
+    write_tables(tables, out)
     return spark.read.parquet(f"{out}/kpis")
 
 

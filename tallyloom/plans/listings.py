@@ -15,7 +15,7 @@ from tallyloom.operators.aggregates import column_counts, rows
 from tallyloom.operators.joins import bounded_broadcast
 from tallyloom.operators.profiling import approx_quantiles, profile, profile_sql
 from tallyloom.operators.ranking import asc, desc, top_k
-from tallyloom.session import fresh_dir
+from tallyloom.session import fresh_dir, write_tables
 from tallyloom.sources import read_table
 
 DEFAULT_CITY = "Veloria"
@@ -151,8 +151,7 @@ def listings_report(
         "by_host_year": by_host_year(rows_, city),
         "price_by_area": price_by_area(rows_, city),
     }
-    for name, df in tables.items():
-        df.write.parquet(f"{out}/{name}")
+    write_tables(tables, out)
     return spark.read.parquet(f"{out}/price_by_area")
 
 

@@ -20,7 +20,7 @@ from tallyloom.operators.filters import extreme_rows
 from tallyloom.operators.joins import bounded_broadcast, lookup
 from tallyloom.operators.profiling import distribution, profile, profile_sql
 from tallyloom.operators.ranking import asc, desc, top_k
-from tallyloom.session import fresh_dir
+from tallyloom.session import fresh_dir, write_tables
 from tallyloom.sources import read_table
 
 # Order dates are month/day/two-digit year, meaning 20yy (for example 3/7/24).
@@ -247,8 +247,7 @@ def order_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         "top_orders_breakdown": top_orders_breakdown(lines, menu, k),
         "top_spend_orders": top_spend_orders(lines, menu, k),
     }
-    for name, df in tables.items():
-        df.write.parquet(f"{out}/{name}")
+    write_tables(tables, out)
     return spark.read.parquet(f"{out}/top_spend_orders")
 
 

@@ -29,7 +29,7 @@ from tallyloom.functions.labels import direction_label, percent_label, scaled_la
 from tallyloom.operators.aggregates import rows, slicer_options as options
 from tallyloom.operators.joins import bounded_broadcast, lookup
 from tallyloom.operators.series import lag_diff, rolling_sum_exact
-from tallyloom.session import fresh_dir
+from tallyloom.session import fresh_dir, write_tables
 from tallyloom.sources import read_table
 
 MODEL_COLUMNS = [
@@ -406,8 +406,7 @@ def kpi_report(
         "orders_by_category": written.groupBy("product_category").agg(rows().alias("orders")),
         "kpis": yoy_kpis(written, location, categories),
     }
-    for name, df in tables.items():
-        df.write.parquet(f"{out}/{name}")
+    write_tables(tables, out)
     return spark.read.parquet(f"{out}/kpis")
 
 

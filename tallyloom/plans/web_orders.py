@@ -18,6 +18,7 @@ in which partitions are combined.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,9 +181,13 @@ def flatten_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ``out_dir`` (a new folder under the shared folder by default); return the
     lines read back from their table."""
     out = out_dir or fresh_dir(spark, "web_orders_flatten")
-    lines, quarantine = flatten(_orders(spark, data_dir))
-    quarantine.write.parquet(f"{out}/quarantine")
-    lines.write.parquet(f"{out}/lines")
+    orders = _orders(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines, quarantine = flatten(orders)
+        quarantine.write.parquet(f"{out}/quarantine")
+        lines.write.parquet(f"{out}/lines")
+    finally:
+        orders.unpersist()
     return spark.read.parquet(f"{out}/lines")
 
 

@@ -63,3 +63,18 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder, unique to this call."""
     return f"{shared_dir(spark).rstrip('/')}/tallyloom/{name}/{uuid.uuid4().hex}"
+
+
+def write_tables(tables: dict, out_dir: str, parallel: int = 4) -> None:
+    """Write independent result tables as Parquet under ``out_dir/<name>``.
+
+    Each write is its own Spark job; they are submitted from a few driver
+    threads so small summary jobs run side by side instead of leaving
+    executors idle between them. The first failure is re-raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(df.write.parquet, f"{out_dir}/{name}") for name, df in tables.items()]
+        for f in futures:
+            f.result()
