@@ -226,6 +226,21 @@ def delay_median_approx(flights: DataFrame, accuracy: int = 10000) -> DataFrame:
     return q.select("airline", F.col("n").alias("flights"), F.col("q50").alias("median_delay"))
 
 
+def route_delays(rows_: DataFrame) -> DataFrame:
+    """Per origin-destination route: flights (rows, cancelled included), mean
+    arrival delay of flights that report one, and the share with status
+    'Delayed'. One partial aggregation; the result has one row per route."""
+    counts = rows_.groupBy("origin_airport", "destination_airport").agg(
+        rows().alias("flights"),
+        F.avg("arrival_delay").alias("avg_arrival_delay"),
+        F.count_if(F.col("status") == DELAYED).alias("delayed"),
+    )
+    return counts.select(
+        "origin_airport", "destination_airport", "flights", "avg_arrival_delay",
+        safe_ratio("delayed", "flights").alias("pct_delayed"),
+    )
+
+
 def busiest_origin_city(flights: DataFrame, airports: DataFrame) -> list[str]:
     """The city of the origin airport with most flights (ties: smaller code), as
     a one-element slicer list; empty if that airport is unknown."""
@@ -291,6 +306,10 @@ def run_kpis(spark, data_dir, level1: Level = None, level2: Level = None) -> Dat
     return kpis(filtered_flights(*_inputs(spark, data_dir), level1, level2))
 
 
+def run_route_delays(spark, data_dir, level1: Level = None, level2: Level = None) -> DataFrame:
+    return route_delays(filtered_flights(*_inputs(spark, data_dir), level1, level2))
+
+
 def run_kpi_labels(spark, data_dir) -> DataFrame:
     return kpi_labels(run_kpis(spark, data_dir))
 
@@ -450,6 +469,13 @@ FROM (
 
 FLIGHTS_DELAY_REPORT_SQL = KPIS_SQL
 
+ROUTE_DELAYS_SQL = f"""
+SELECT ORIGIN_AIRPORT AS origin_airport, DESTINATION_AIRPORT AS destination_airport,
+       count(*) AS flights, avg(ARRIVAL_DELAY) AS avg_arrival_delay,
+       count(*) FILTER (WHERE {STATUS_SQL} = 'Delayed') / count(*) AS pct_delayed
+FROM flights GROUP BY 1, 2
+"""
+
 
 def _scaled_sql(x: str, decimals: int) -> str:
     parts, scaled = [], f"CAST({x} AS DOUBLE)"

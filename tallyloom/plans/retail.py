@@ -142,23 +142,28 @@ def weekly_revenue(model: DataFrame) -> DataFrame:
     return period_summary(model, "start_week")
 
 
-def yoy_kpis(model: DataFrame, location=None, categories=None) -> DataFrame:
-    """One row: the latest month's orders, revenue and profit, each with its
-    change on the same month a year earlier (null when that month is missing
-    or zero). The latest month is taken after filtering and may be partial.
-
-    Rows are first reduced to one per month; the latest month is then found
-    with a window over those few monthly rows.
+def yoy_kpis(
+    model: DataFrame, location=None, categories=None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The latest month's orders, revenue and profit, each with its change on
+    the same month a year earlier (null when that month is missing or zero).
+    The latest month is taken after filtering and may be partial.
+
+    Without ``by`` the result is one row (also for empty input); with ``by``
+    (for example ``["store_location"]``) it is one row per group, each with its
+    own latest month. Rows are first reduced to one per group and month; the
+    latest month is then found with a window over those few monthly rows.
     """
+    by = list(by)
     monthly = (
         filter_model(model, location, categories)
-        .groupBy("start_month")
+        .groupBy(*by, "start_month")
         .agg(rows().alias("orders"), *_money_sums())
-        .withColumn("__latest", F.max("start_month").over(Window.partitionBy()))
+        .withColumn("__latest", F.max("start_month").over(Window.partitionBy(*by)))
     )
     cur = F.col("start_month") == F.col("__latest")
     past = F.col("start_month") == F.add_months(F.col("__latest"), -12)
-    row = monthly.agg(
+    aggs = [
         F.max("__latest").alias("start_month"),
         coalesce_zero(F.sum(F.when(cur, F.col("orders")))).alias("orders"),
         F.sum(F.when(past, F.col("orders"))).alias("past_orders"),
@@ -166,8 +171,10 @@ def yoy_kpis(model: DataFrame, location=None, categories=None) -> DataFrame:
         F.sum(F.when(past, F.col("revenue_exact"))).alias("past_revenue"),
         coalesce_zero(F.sum(F.when(cur, F.col("profit_exact")))).alias("profit"),
         F.sum(F.when(past, F.col("profit_exact"))).alias("past_profit"),
-    )
+    ]
+    row = monthly.groupBy(*by).agg(*aggs) if by else monthly.agg(*aggs)
     return row.select(
+        *by,
         "start_month",
         F.col("orders").cast("long").alias("orders"),
         pct_change("orders", "past_orders").alias("pct_delta_orders"),
@@ -178,6 +185,12 @@ def yoy_kpis(model: DataFrame, location=None, categories=None) -> DataFrame:
     )
 
 
+def location_kpis(model: DataFrame) -> DataFrame:
+    """Latest-month KPIs with year-over-year change for every store location
+    in one pass (each location's own latest month)."""
+    return yoy_kpis(model, by=["store_location"])
+
+
 def kpi_labels(kpi_row: DataFrame) -> DataFrame:
     """``measure, value_label, change_label, direction`` for the three KPI cards."""
     entries = []
@@ -347,6 +360,10 @@ def run_monthly_sales_change(spark, data_dir, store: str | None = None) -> DataF
     return monthly_sales_change(_model(spark, data_dir), store)
 
 
+def run_location_kpis(spark, data_dir) -> DataFrame:
+    return location_kpis(_model(spark, data_dir))
+
+
 def run_kpi_labels(spark, data_dir) -> DataFrame:
     return kpi_labels(run_yoy_kpis(spark, data_dir))
 
@@ -483,6 +500,26 @@ FROM cur LEFT JOIN past ON TRUE
 
 TOY_STORE_KPI_REPORT_SQL = YOY_KPIS_SQL
 
+LOCATION_KPIS_SQL = f"""
+WITH monthly AS (
+  SELECT store_location, start_month, count(*) AS orders, sum(revenue_exact) AS revenue,
+         sum(profit_exact) AS profit
+  FROM ({MODEL_SQL}) m GROUP BY store_location, start_month
+), latest AS (
+  SELECT store_location, max(start_month) AS start_month FROM monthly GROUP BY store_location
+)
+SELECT l.store_location, l.start_month, c.orders,
+       CASE WHEN p.orders <> 0 THEN c.orders / p.orders - 1 END AS pct_delta_orders,
+       CAST(c.revenue AS DOUBLE) AS revenue,
+       CASE WHEN p.revenue <> 0 THEN CAST(c.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE) - 1 END AS pct_delta_revenue,
+       CAST(c.profit AS DOUBLE) AS profit,
+       CASE WHEN p.profit <> 0 THEN CAST(c.profit AS DOUBLE) / CAST(p.profit AS DOUBLE) - 1 END AS pct_delta_profit
+FROM latest l
+JOIN monthly c ON c.store_location IS NOT DISTINCT FROM l.store_location AND c.start_month = l.start_month
+LEFT JOIN monthly p ON p.store_location IS NOT DISTINCT FROM l.store_location
+  AND p.start_month = CAST(l.start_month - INTERVAL 12 MONTH AS DATE)
+"""
+
 ORDERS_BY_CATEGORY_SQL = """
 SELECT p.Product_Category AS product_category, count(*) AS orders
 FROM toy_sales s LEFT JOIN products p ON p.Product_ID = s.Product_ID GROUP BY 1

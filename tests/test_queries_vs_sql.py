@@ -23,10 +23,12 @@ CASES = {
     "flights_slicer_options": (flights.run_slicer_options, flights.SLICER_OPTIONS_SQL),
     "flights_profile": (flights.run_profile, flights.PROFILE_SQL),
     "flights_delay_report": (flights.run_delay_report, flights.FLIGHTS_DELAY_REPORT_SQL),
+    "flights_route_delays": (flights.run_route_delays, flights.ROUTE_DELAYS_SQL),
     "retail_sales_model": (retail.run_sales_model, retail.SALES_MODEL_SQL),
     "retail_calendar": (retail.run_calendar, retail.CALENDAR_SQL),
     "retail_totals": (retail.run_totals, retail.TOTALS_SQL),
     "retail_yoy_kpis": (retail.run_yoy_kpis, retail.YOY_KPIS_SQL),
+    "retail_store_location_kpis": (retail.run_location_kpis, retail.LOCATION_KPIS_SQL),
     "retail_monthly_summary": (retail.run_monthly_summary, retail.MONTHLY_SUMMARY_SQL),
     "retail_orders_by_category": (retail.run_orders_by_category, retail.ORDERS_BY_CATEGORY_SQL),
     "retail_slicer_options": (retail.run_slicer_options, retail.SLICER_OPTIONS_SQL),
