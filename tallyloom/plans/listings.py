@@ -90,6 +90,37 @@ def area_prices_all_cities(listings: DataFrame) -> DataFrame:
     )
 
 
+def host_portfolio(listings: DataFrame) -> DataFrame:
+    """Hosts grouped by how many distinct listings they have: ``listings``
+    (per host), ``hosts``, the mean price over those hosts' listings and the
+    share of those hosts marked superhost.
+
+    Two partial aggregations: per host (repeated scrapes removed first), then
+    per portfolio size; a host with hundreds of listings is one row after the
+    first step.
+    """
+    per_host = (
+        listings_dedup_full(listings)
+        .groupBy("host_id")
+        .agg(
+            rows().alias("listings"),
+            F.sum("price").alias("__sum"),
+            F.count("price").alias("__n"),
+            F.max((F.col("host_is_superhost") == "t").cast("int")).alias("__super"),
+        )
+    )
+    return per_host.groupBy("listings").agg(
+        rows().alias("hosts"),
+        F.try_divide(F.sum("__sum"), F.sum("__n")).alias("avg_price"),
+        F.avg(F.coalesce(F.col("__super"), F.lit(0))).alias("superhost_share"),
+    )
+
+
+def listings_dedup_full(listings: DataFrame) -> DataFrame:
+    """One row per listing id with every column."""
+    return listings.dropDuplicates(["listing_id"])
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -129,6 +160,10 @@ def run_dedup(spark, data_dir) -> DataFrame:
     return listings_dedup(_listings(spark, data_dir))
 
 
+def run_host_portfolio(spark, data_dir) -> DataFrame:
+    return host_portfolio(_listings(spark, data_dir))
+
+
 def run_area_prices_all_cities(spark, data_dir) -> DataFrame:
     return area_prices_all_cities(_listings(spark, data_dir))
 
@@ -199,3 +234,15 @@ SELECT DISTINCT listing_id, host_id, city, neighbourhood, accommodates, price, h
 LISTINGS_AREA_PRICES_ALL_CITIES_SQL = """
 SELECT city, neighbourhood, count(*) AS listings, avg(price) AS avg_price FROM listings GROUP BY 1, 2
 """
+
+LISTINGS_HOST_PORTFOLIO_SQL = """
+WITH l AS (SELECT DISTINCT listing_id, host_id, price, host_is_superhost FROM listings),
+h AS (
+  SELECT host_id, count(*) AS listings, sum(price) AS s, count(price) AS n,
+         max(CASE WHEN host_is_superhost = 't' THEN 1 ELSE 0 END) AS sup
+  FROM l GROUP BY host_id
+)
+SELECT listings, count(*) AS hosts, CASE WHEN sum(n) > 0 THEN sum(s) / sum(n) END AS avg_price,
+       avg(sup) AS superhost_share
+FROM h GROUP BY listings
+"""
