@@ -21,6 +21,37 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large inputs on a cluster. Shuffles start with many partitions
+# and adaptive execution coalesces them to about the advisory size, so one
+# setting serves both a daily slice and a full history; skewed join partitions
+# are split; scans are cut into 512 MB splits.
+CLUSTER_CONF = {
+    **DEFAULT_CONF,
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def cluster_session(app_name: str = "tallyloom", extra_conf: dict[str, str] | None = None) -> SparkSession:
+    """A session for a cluster, using ``CLUSTER_CONF`` plus ``extra_conf``.
+
+    The master, executors and ``spark.checkpoint.dir`` come from the
+    submitting environment; the library only reads the shared folder.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in {**CLUSTER_CONF, **(extra_conf or {})}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def local_session(
     app_name: str = "tallyloom",
     cores: int | str = "*",
