@@ -21,15 +21,31 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that may be shipped to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Outcomes of earlier size checks of file-backed inputs.
+_SMALL: dict[tuple, bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
 
     The check runs a small counting job that stops reading after
-    ``max_rows + 1`` rows.
+    ``max_rows + 1`` rows. For inputs read from files its outcome is remembered
+    for the application, keyed by the canonical plan and the exact list of
+    input files. Spark writes new data as new part files, which changes the
+    key; a file overwritten in place under the same name by another writer is
+    not noticed until the application restarts.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    files = df.inputFiles()
+    key = None
+    if files:
+        app = df.sparkSession.sparkContext.applicationId
+        key = (app, df.semanticHash(), tuple(sorted(files)), max_rows)
+    small = _SMALL.get(key) if key else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key:
+            _SMALL[key] = small
+    return F.broadcast(df) if small else df
 
 
 def lookup(
