@@ -68,6 +68,17 @@ def pct_change(current: ColumnOrName, past: ColumnOrName) -> Column:
     return safe_ratio(current, past) - F.lit(1.0)
 
 
+def select_positions(df, positions: Sequence[int]):
+    """Columns chosen by zero-based position."""
+    return df.select(*[df.columns[i] for i in positions])
+
+
+def unnest(df, column: str):
+    """Lift a struct column's fields to top-level columns (one level; call
+    again for nested structs) and drop the struct."""
+    return df.select("*", f"{column}.*").drop(column)
+
+
 def coalesce_zero(c: ColumnOrName) -> Column:
     """A sum that is 0 rather than null when nothing was summed."""
     return F.coalesce(_col(c), F.lit(0))

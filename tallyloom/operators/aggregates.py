@@ -99,3 +99,36 @@ def column_counts(df: DataFrame, columns: Sequence[str], row_name: str | None =
     aggs = [rows().alias(row_name)] if row_name else []
     aggs += [F.count(c).alias(c) for c in columns]
     return df.agg(*aggs)
+
+
+def first_last(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    where: Column | None = None,
+) -> DataFrame:
+    """Per group, the ``columns`` of the row with the smallest and with the
+    largest ``order`` tuple, as ``first_<c>`` and ``last_<c>`` (rows failing
+    ``where`` or with a null order value are skipped). One aggregation of
+    structs, combined map-side."""
+    order_cols = [F.col(o) for o in order]
+    aggs = []
+    for c in columns:
+        aggs.append(first_by(order_cols, F.col(c), where).alias(f"first_{c}"))
+        aggs.append(last_by(order_cols, F.col(c), where).alias(f"last_{c}"))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def dedup(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
+    """One row per key. Without ``order`` any row survives
+    (``dropDuplicates``); with ``order`` the row with the smallest order tuple
+    survives. Both are aggregations combined map-side, so a key holding a third
+    of the rows is reduced before the shuffle rather than sorted in one task."""
+    if not order:
+        return df.dropDuplicates(list(keys))
+    rest = [c for c in df.columns if c not in keys]
+    fields = [F.col(o).alias(f"__o{i}") for i, o in enumerate(order)]
+    fields += [F.col(c).alias(c) for c in rest]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("__row"))
+    return best.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in rest]).select(*df.columns)

@@ -54,3 +54,12 @@ def extreme_rows(df: DataFrame, column: str, which: str) -> DataFrame:
         raise ValueError("which must be 'min' or 'max'")
     extreme = df.agg(agg(column).alias("__extreme"))
     return df.join(F.broadcast(extreme), F.col(column) == F.col("__extreme"), "left_semi")
+
+
+def period_rows(df: DataFrame, period: str, months_back: int = 0) -> DataFrame:
+    """Rows of the latest period (``months_back=0``) or of the period
+    ``months_back`` months before it; the latest period is taken over ``df``
+    as given, so after any filters. The target period is a one-row aggregate
+    semi-joined on equality, so nothing is collected and nothing is crossed."""
+    target = df.agg(F.add_months(F.max(period), -months_back).alias("__period"))
+    return df.join(F.broadcast(target), F.col(period) == F.col("__period"), "left_semi")

@@ -26,3 +26,14 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int | None) -> DataFrame:
     """The first ``k`` rows in ``order`` (all rows when ``k`` is None)."""
     ordered = df.orderBy(*order)
     return ordered if k is None else ordered.limit(k)
+
+
+def tail_k(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """The last ``k`` rows in ascending order of the ``order`` columns,
+    returned in that order.
+
+    Taken as the top ``k`` of the reversed order (a per-partition top-k), then
+    sorted back.
+    """
+    reverse = [F.col(c).desc_nulls_last() for c in order]
+    return df.orderBy(*reverse).limit(k).orderBy(*[asc(c) for c in order])

@@ -238,3 +238,40 @@ def test_decode_array_validity(spark):
     parsed, valid = decode_array(F.col("t"), LINE_ITEM)
     got = [r.v for r in df.select(valid.alias("v")).collect()]
     assert got == [True, True, True, False, False, False]
+
+
+def test_period_rows_latest_and_year_before(spark):
+    from tallyloom.operators.filters import period_rows
+
+    df = spark.createDataFrame([(D(2024, 5, 1), 1), (D(2023, 5, 1), 2), (D(2024, 4, 1), 3), (D(2024, 5, 1), 4)],
+                               "m date, id int")
+    assert sorted(r.id for r in period_rows(df, "m").collect()) == [1, 4]
+    assert [r.id for r in period_rows(df, "m", 12).collect()] == [2]
+
+
+def test_tail_k(spark):
+    from tallyloom.operators.ranking import tail_k
+
+    df = spark.createDataFrame([(i,) for i in range(10)], "v int")
+    assert [r.v for r in tail_k(df, ["v"], 3).collect()] == [7, 8, 9]
+
+
+def test_first_last_and_ordered_dedup(spark):
+    from tallyloom.operators.aggregates import dedup, first_last
+
+    df = spark.createDataFrame([(1, D(2024, 1, 2), 5, "b"), (1, D(2024, 1, 1), 7, "a"), (1, D(2024, 1, 2), 6, "c"),
+                                (2, None, 1, "z")], "u long, d date, id long, t string")
+    fl = {r.u: r for r in first_last(df, ["u"], ["d", "id"], ["t"]).collect()}
+    assert (fl[1].first_t, fl[1].last_t) == ("a", "c") and fl[2].first_t is None
+    kept = {r.u: r.t for r in dedup(df, ["u"], ["d", "id"]).collect()}
+    assert kept[1] == "a" and set(kept) == {1, 2}
+    assert dedup(df, ["u"]).count() == 2
+
+
+def test_select_positions_and_unnest(spark):
+    from tallyloom.functions.columns import select_positions, unnest
+
+    df = spark.createDataFrame([(1, (2, (3, 4)))], "a int, s struct<b:int, c:struct<d:int, e:int>>")
+    assert select_positions(df, [1]).columns == ["s"]
+    flat = unnest(unnest(df, "s"), "c")
+    assert flat.columns == ["a", "b", "d", "e"] and tuple(flat.first()) == (1, 2, 3, 4)
