@@ -9,6 +9,8 @@ from tallyloom.functions.columns import (
     parse_money,
     pct_change,
     safe_ratio,
+    select_positions,
+    unnest,
     week_start_sunday,
 )
 from tallyloom.functions.json import LINE_ITEM, LINE_ITEMS, decode_array, explode_outer_struct
@@ -30,5 +32,7 @@ __all__ = [
     "percent_label",
     "safe_ratio",
     "scaled_label",
+    "select_positions",
+    "unnest",
     "week_start_sunday",
 ]
