@@ -32,12 +32,6 @@ from tallyloom.operators.series import lag_diff, rolling_sum_exact
 from tallyloom.session import fresh_dir, write_tables
 from tallyloom.sources import read_table
 
-MODEL_COLUMNS = [
-    "sale_id", "date", "units", "product_name", "product_category", "product_cost",
-    "product_price", "store_name", "store_city", "store_location", "store_open_date",
-    "start_month", "start_week", "revenue", "profit",
-]
-
 
 def product_dim(products: DataFrame) -> DataFrame:
     """Products with cost and price parsed from money text to exact decimals."""

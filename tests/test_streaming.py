@@ -76,3 +76,27 @@ def test_web_orders_flatten_exactly_once(spark):
     lines, quarantine = web_orders.flatten(lower_names(orders))
     assert_same_rows(spark_rows(sinks.appended_rows(spark, f"{base}/out/lines")), spark_rows(lines))
     assert [r.order_id for r in sinks.appended_rows(spark, f"{base}/out/quarantine").collect()] == [3]
+
+
+def test_retail_monthly_summary_takes_late_rows(spark):
+    from tallyloom.plans import retail
+    from tallyloom.sources.schemas import PRODUCTS, STORES, TOY_SALES
+
+    base = _scratch()
+    products = lower_names(spark.createDataFrame([(1, "Dino", "Toys", "$1.50 ", "$4.00 ")], PRODUCTS))
+    stores = lower_names(spark.createDataFrame([(1, "Shop", "City", "Airport", D(2020, 1, 1))], STORES))
+    arrivals = [
+        [(1, D(2024, 3, 5), 1, 1, 2), (2, D(2024, 4, 1), 1, 36, 1)],
+        [(3, D(2024, 2, 9), 1, 1, 3), (1, D(2024, 3, 5), 1, 1, 2)],  # a late row and a repeat
+    ]
+    every = []
+    for i, rows_ in enumerate(arrivals):
+        every += rows_
+        spark.createDataFrame(rows_, TOY_SALES).write.parquet(f"{base}/src/part-{i}")
+        sinks.run_to_end(jobs.start_retail_monthly_summary(
+            spark, f"{base}/src/*", products, stores, f"{base}/ckpt", f"{base}/out"))
+    got = sinks.latest_snapshot(spark, f"{base}/out")
+    model = retail.sales_model(lower_names(spark.createDataFrame(every, TOY_SALES)), products, stores)
+    assert_same_rows(spark_rows(got), spark_rows(retail.monthly_summary(model)))
+    feb = [r for r in got.collect() if r.start_month == D(2024, 2, 1)][0]
+    assert (feb.orders, feb.revenue, feb.profit) == (1, 12.0, 7.5)
