@@ -1,28 +1,34 @@
 """Exactly-once output for Structured Streaming jobs.
 
-Each micro-batch is written by ``foreachBatch`` into its own folder,
-``<output>/batch_id=<n>``. The streaming checkpoint records a batch as done
-only after that write returns, so after a crash the same batch (same input
-offsets, same state) is replayed and rewrites exactly its own folder; no other
-batch's output is touched, and nothing is lost or counted twice.
+Each micro-batch is written by ``foreachBatch`` into a new folder,
+``<output>/batch_id=<n>/attempt=<unique>``, and nothing is ever overwritten or
+deleted. The streaming checkpoint records a batch as done only after that write
+returns; after a crash the same batch (same input offsets, same state) is
+replayed and written again under a new attempt with the same content, so
+readers keep exactly one attempt per batch and nothing is lost or counted
+twice.
 
 Three kinds of tables are kept this way:
 
-* appended rows (stateless jobs): the table is the union of all batch folders;
-* complete snapshots (running aggregates): each batch folder holds the whole
-  current table and readers take the newest one;
+* appended rows (stateless jobs): the table is the union of all batches;
+* complete snapshots (running aggregates): each batch holds the whole current
+  table and readers take the newest one;
 * per-key replacement (stateful jobs emitting a key's full current rows): a
-  key's current rows are those in the newest batch folder that mentions it.
+  key's current rows are those in the newest batch that mentions it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import bounded_broadcast
+
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def batch_writer(
@@ -32,31 +38,40 @@ def batch_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        attempt = "a" + uuid.uuid4().hex
+        out.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
 
     return write
 
 
+def _one_attempt(rows: DataFrame) -> DataFrame:
+    """Rows of a single attempt per batch (attempts of one batch are equal)."""
+    first = rows.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+    return rows.join(bounded_broadcast(first), [BATCH, ATTEMPT], "left_semi")
+
+
 def appended_rows(spark: SparkSession, path: str) -> DataFrame:
     """All rows written by an appending job."""
-    return spark.read.parquet(path).drop(BATCH)
+    return _one_attempt(spark.read.parquet(path)).drop(BATCH, ATTEMPT)
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete snapshot written by a running aggregate.
 
-    Only the batch numbers (partition values) are aggregated to find the
-    newest folder; then that one folder is read.
+    Only the batch and attempt names (partition values) are aggregated to find
+    the newest folder; then that one folder is read.
     """
-    newest = spark.read.parquet(path).agg(F.max(BATCH).alias("b")).first()["b"]
-    return spark.read.parquet(f"{path}/{BATCH}={newest}")
+    rows = spark.read.parquet(path)
+    newest = rows.agg(F.max(BATCH).alias("b")).first()["b"]
+    attempt = rows.filter(F.col(BATCH) == newest).agg(F.min(ATTEMPT).alias("a")).first()["a"]
+    return spark.read.parquet(f"{path}/{BATCH}={newest}/{ATTEMPT}={attempt}")
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """For each key, the rows of the newest batch that emitted that key."""
-    rows = spark.read.parquet(path)
+    rows = _one_attempt(spark.read.parquet(path))
     newest = rows.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
-    return rows.join(newest, [*keys, BATCH], "left_semi").drop(BATCH)
+    return rows.join(newest, [*keys, BATCH], "left_semi").drop(BATCH, ATTEMPT)
 
 
 def run_to_end(query) -> None:

@@ -100,3 +100,16 @@ def test_retail_monthly_summary_takes_late_rows(spark):
     assert_same_rows(spark_rows(got), spark_rows(retail.monthly_summary(model)))
     feb = [r for r in got.collect() if r.start_month == D(2024, 2, 1)][0]
     assert (feb.orders, feb.revenue, feb.profit) == (1, 12.0, 7.5)
+
+
+def test_replayed_batch_counts_once(spark):
+    base = _scratch()
+    write = sinks.batch_writer(f"{base}/out")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    second = spark.createDataFrame([(3, "c")], "id long, v string")
+    write(first, 0)
+    write(first, 0)  # the same batch written again after a simulated crash
+    write(second, 1)
+    got = sorted(tuple(r) for r in sinks.appended_rows(spark, f"{base}/out").collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c")]
+    assert sorted(tuple(r) for r in sinks.latest_snapshot(spark, f"{base}/out").collect()) == [(3, "c")]
