@@ -74,6 +74,17 @@ def order_log_overview(lines: DataFrame) -> DataFrame:
     )
 
 
+def check_order_dates(lines: DataFrame) -> None:
+    """Fail when an order date text does not parse as month/day/two-digit year
+    (independent of the session's ANSI setting)."""
+    parsed = F.try_to_timestamp(F.col("order_date"), F.lit(ORDER_DATE_FORMAT))
+    bad = lines.filter(F.col("order_date").isNotNull() & parsed.isNull()).select(
+        "order_details_id", "order_date"
+    ).take(5)
+    if bad:
+        raise ValueError(f"unparseable order dates: {bad}")
+
+
 def basket_sizes(lines: DataFrame) -> DataFrame:
     """Lines per order, null and unknown items included."""
     return lines.groupBy("order_id").agg(rows().alias("num_items"))
@@ -238,6 +249,7 @@ def order_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     the top-spend orders read back from their table."""
     out = out_dir or fresh_dir(spark, "restaurant_order_report")
     lines, menu = _inputs(spark, data_dir)
+    check_order_dates(lines)
     tables = {
         "menu_category_summary": menu_category_summary(menu),
         "order_log_overview": order_log_overview(lines),

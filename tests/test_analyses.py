@@ -188,3 +188,11 @@ def test_jitter_is_small_and_repeatable(spark):
     assert {r.id: r.s_jitter for r in a} == {r.id: r.s_jitter for r in b}
     assert all(abs(r.s_jitter - r.s) <= 6 * 0.05 * sd for r in a)
     assert len({r.s_jitter - r.s for r in a}) > 100
+
+
+def test_order_date_check_fails_without_ansi(spark):
+    lines = spark.createDataFrame([(1, 1, "3/7/24", "9:00:00 AM", 1), (2, 1, "7-3-2024", "9:00:00 AM", 1)],
+                                  "order_details_id long, order_id long, order_date string, order_time string, item_id long")
+    with pytest.raises(ValueError):
+        restaurant.check_order_dates(lines)
+    restaurant.check_order_dates(lines.filter("order_details_id = 1"))
