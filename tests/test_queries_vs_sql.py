@@ -7,7 +7,7 @@ import pytest
 
 from tallyloom.plans import flights, listings, quotes, restaurant, retail, web_orders
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from tablecheck import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = {
     "flights_enriched": (flights.run_enriched, flights.ENRICHED_SQL),

@@ -13,7 +13,7 @@ from tallyloom.sources.schemas import FLIGHTS, WEB_ORDERS
 from tallyloom.sources.tables import lower_names
 from tallyloom.streaming import jobs, sinks
 
-from conftest import assert_same_rows, spark_rows
+from tablecheck import assert_same_rows, spark_rows
 
 D = dt.date
 ACTIVITY = "user_id long, user_name string, date date"
