@@ -43,6 +43,20 @@ def golden_cross(quotes: DataFrame, fast: int = 50, slow: int = 200) -> DataFram
     )
 
 
+def death_cross(quotes: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
+    """Rows where the fast mean falls below the slow one (it was at or above
+    on the symbol's previous row): the bearish counterpart of ``golden_cross``."""
+    means = rolling_close_means(quotes, fast, slow)
+    marked = means.withColumn("__cross", crosses_above("ma_200", "ma_50", KEYS, ORDER))
+    return marked.filter(F.col("__cross")).select(
+        "symbol", "date", "close", "ma_50", "ma_200", F.col("ma_50").alias("death_cross")
+    )
+
+
+def run_death_cross(spark, data_dir) -> DataFrame:
+    return death_cross(read_table(spark, data_dir, "quotes"))
+
+
 def run_rolling_close_means(spark, data_dir) -> DataFrame:
     return rolling_close_means(read_table(spark, data_dir, "quotes"))
 
@@ -72,3 +86,13 @@ WITH m AS ({ROLLING_CLOSE_MEANS_SQL}), x AS (
 SELECT symbol, date, close, ma_50, ma_200, ma_50 AS golden_cross FROM x
 WHERE ma_50 > ma_200 AND p50 <= p200
 """
+
+DEATH_CROSS_SQL = f"""
+WITH m AS ({ROLLING_CLOSE_MEANS_SQL}), x AS (
+  SELECT *, lag(ma_50) OVER (PARTITION BY symbol ORDER BY date) AS p50,
+            lag(ma_200) OVER (PARTITION BY symbol ORDER BY date) AS p200
+  FROM m
+)
+SELECT symbol, date, close, ma_50, ma_200, ma_50 AS death_cross FROM x
+WHERE ma_50 < ma_200 AND p50 >= p200
+"""

@@ -74,6 +74,23 @@ def order_log_overview(lines: DataFrame) -> DataFrame:
     )
 
 
+# Order times are 12-hour clock text such as 1:05:09 PM.
+ORDER_TIME_FORMAT = "h:mm:ss a"
+
+
+def orders_by_hour(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per hour of the day (0-23, parsed from the 12-hour time text): distinct
+    orders, lines and revenue of matched menu prices (0 if none). Text order of
+    times is not time order, so the hour is parsed, not cut from the text."""
+    hour = F.hour(F.to_timestamp(F.col("order_time"), ORDER_TIME_FORMAT))
+    joined = lines_with_menu(lines.select("order_id", "order_time", "item_id"), menu)
+    return joined.groupBy(hour.alias("hour")).agg(
+        F.count_distinct("order_id").alias("orders"),
+        rows().alias("lines"),
+        coalesce_zero(F.sum("price")).alias("revenue"),
+    )
+
+
 def check_order_dates(lines: DataFrame) -> None:
     """Fail when an order date text does not parse as month/day/two-digit year
     (independent of the session's ANSI setting)."""
@@ -225,6 +242,10 @@ def run_category_popularity(spark, data_dir) -> DataFrame:
     return category_popularity(*_inputs(spark, data_dir))
 
 
+def run_orders_by_hour(spark, data_dir) -> DataFrame:
+    return orders_by_hour(*_inputs(spark, data_dir))
+
+
 def run_top_spend_orders(spark, data_dir, k: int = 5) -> DataFrame:
     return top_spend_orders(*_inputs(spark, data_dir), k)
 
@@ -354,3 +375,9 @@ SELECT order_id, category, coalesce(sum(price), 0) AS spend, count(*) AS count
 FROM ({JOINED_SQL}) j WHERE order_id IN (SELECT order_id FROM ({TOP_IDS_SQL.format(k=5)}) t)
 GROUP BY order_id, category
 """
+
+ORDERS_BY_HOUR_SQL = f"""
+SELECT CAST(hour(strptime(order_time, '%I:%M:%S %p')) AS INTEGER) AS hour,
+       count(DISTINCT order_id) AS orders, count(*) AS lines, coalesce(sum(price), 0) AS revenue
+FROM ({JOINED_SQL}) j GROUP BY 1
+"""

@@ -53,6 +53,7 @@ CASES = {
     "item_popularity": (restaurant.run_item_popularity, restaurant.ITEM_POPULARITY_SQL),
     "category_popularity": (restaurant.run_category_popularity, restaurant.CATEGORY_POPULARITY_SQL),
     "top_spend_orders": (restaurant.run_top_spend_orders, restaurant.TOP_SPEND_ORDERS_SQL),
+    "restaurant_orders_by_hour": (restaurant.run_orders_by_hour, restaurant.ORDERS_BY_HOUR_SQL),
     "top_order_lines": (restaurant.run_top_order_lines, restaurant.TOP_ORDER_LINES_SQL),
     "top_orders_category_spend": (
         restaurant.run_top_orders_category_spend, restaurant.TOP_ORDERS_CATEGORY_SPEND_SQL
@@ -83,6 +84,7 @@ CASES = {
     "promo_missed_orders": (web_orders.run_promo_missed_orders, web_orders.PROMO_MISSED_ORDERS_SQL),
     "promo_sales_summary": (web_orders.run_promo_sales_summary, web_orders.PROMO_SALES_SUMMARY_SQL),
     "golden_cross": (quotes.run_golden_cross, quotes.GOLDEN_CROSS_SQL),
+    "death_cross": (quotes.run_death_cross, quotes.DEATH_CROSS_SQL),
     "rolling_close_means": (quotes.run_rolling_close_means, quotes.ROLLING_CLOSE_MEANS_SQL),
 }
 
