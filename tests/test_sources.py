@@ -55,3 +55,11 @@ def test_org_chart_root_has_no_manager(spark):
 def test_read_table_lower_cases_names(spark, sf_dir):
     df = read_table(spark, sf_dir, "toy_sales")
     assert df.columns == ["sale_id", "date", "store_id", "product_id", "units"]
+
+
+def test_inferred_types_with_iso_dates(spark):
+    # Made-up promotion spans for the test.
+    path = _write("promo_id,start_date,discount\nP1,2024-01-05,.25\nP2,2024-02-01,1.5\n")
+    df = read_csv(spark, path, infer=True)
+    assert dict(df.dtypes) == {"promo_id": "string", "start_date": "date", "discount": "double"}
+    assert sorted(r.discount for r in df.collect()) == [0.25, 1.5]
