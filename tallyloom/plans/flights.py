@@ -243,11 +243,12 @@ def route_delays(rows_: DataFrame) -> DataFrame:
 
 def busiest_origin_city(flights: DataFrame, airports: DataFrame) -> list[str]:
     """The city of the origin airport with most flights (ties: smaller code), as
-    a one-element slicer list; empty if that airport is unknown."""
+    a one-element slicer list. If that airport is unknown the list holds a null
+    city, which matches no row; with no flights at all the list is empty."""
     counts = flights.groupBy("origin_airport").agg(rows().alias("n"))
     best = top_k(counts, [desc("n"), asc("origin_airport")], 1)
     city = lookup(best, airports, "origin_airport", "iata_code", ["city"]).select("city").first()
-    return [city["city"]] if city is not None and city["city"] is not None else []
+    return [] if city is None else [city["city"]]
 
 
 # ---------------------------------------------------------------- runners

@@ -196,3 +196,13 @@ def test_order_date_check_fails_without_ansi(spark):
     with pytest.raises(ValueError):
         restaurant.check_order_dates(lines)
     restaurant.check_order_dates(lines.filter("order_details_id = 1"))
+
+
+def test_busiest_origin_unknown_matches_nothing(spark):
+    df = _flights(spark, [(1, 6, 1.0, 0, None)]).withColumn("origin_airport", F.lit("10397"))
+    airports = spark.createDataFrame([("JFK", "J", "New York", "NY", "USA", 1.0, 2.0)],
+                                     "iata_code string, airport string, city string, state string, country string, latitude double, longitude double")
+    cities = flights.busiest_origin_city(df, airports)
+    assert cities == [None]
+    assert flights.cross_filter(df, airports.select("iata_code", F.lit("x").alias("airline")), airports,
+                                {"day_of_week": [6, 7]}, {"city": cities}).count() == 0
