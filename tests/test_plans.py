@@ -51,3 +51,24 @@ def test_unneeded_dimensions_not_joined(spark, sf_dir):
 def test_top_k_is_a_single_take_ordered(spark, sf_dir):
     text = plan(flights.run_top_cities(spark, sf_dir))
     assert "TakeOrderedAndProject" in text
+
+
+def _count(text: str, op: str) -> int:
+    return text.count(op)
+
+
+def test_enriched_model_broadcasts_both_dimensions_without_shuffle(spark, sf_dir):
+    text = plan(flights.run_enriched(spark, sf_dir))
+    assert _count(text, "BroadcastHashJoin") == 2
+    assert "Exchange hashpartitioning" not in text
+
+
+def test_golden_cross_has_one_shuffle(spark, sf_dir):
+    text = plan(quotes.run_golden_cross(spark, sf_dir))
+    assert _count(text, "Exchange hashpartitioning(symbol") == 1
+    assert _count(text, "Exchange") == 1
+
+
+def test_interval_join_is_an_equi_join_on_the_bin(spark, sf_dir):
+    text = plan(web_orders.run_promo_order_matches(spark, sf_dir))
+    assert "BroadcastHashJoin" in text and "__pbin" in text
