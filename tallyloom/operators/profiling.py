@@ -16,7 +16,8 @@ every value in a single task, so ranks are built in pieces instead:
    target index.
 
 The bucket bounds only balance the work; any monotone bucketing gives the same
-exact answer. ``approx_quantiles`` is the cheaper one-pass alternative.
+exact answer, provided every step sees the same bounds, so they are
+checkpointed once per call. ``approx_quantiles`` is the cheaper one-pass alternative.
 """
 
 from __future__ import annotations
@@ -77,6 +78,10 @@ def exact_quantiles(
         F.percentile_approx(value, probs, 1000).alias("__bounds"),
         F.sum("__cnt").alias("n"),
     )
+    # Materialise the bounds once (a reliable checkpoint in the shared folder):
+    # sketches merged in a different order could give slightly different
+    # bounds, and both the bucket counts and the ranks must see the same ones.
+    bounds = bounds.checkpoint(eager=True)
     bounds = F.broadcast(bounds) if few_keys else bounded_broadcast(bounds)
     bucketed = counts.join(bounds, keys).withColumn(
         "__bucket", F.size(F.filter("__bounds", lambda b: b < F.col(value)))
