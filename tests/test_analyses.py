@@ -206,3 +206,29 @@ def test_busiest_origin_unknown_matches_nothing(spark):
     assert cities == [None]
     assert flights.cross_filter(df, airports.select("iata_code", F.lit("x").alias("airline")), airports,
                                 {"day_of_week": [6, 7]}, {"city": cities}).count() == 0
+
+
+def test_merge_runs_matches_brute_force():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    def brute(days):
+        runs, prev = [], None
+        for d in sorted(days):
+            if prev is not None and d == prev + 1:
+                runs[-1][1] = d
+            else:
+                runs.append([d, d])
+            prev = d
+        return [r[0] for r in runs], [r[1] for r in runs]
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.lists(st.integers(0, 60), max_size=15), max_size=6))
+    def check(batches):
+        starts, ends, seen = [], [], set()
+        for days in batches:
+            starts, ends = merge_runs(starts, ends, days)
+            seen.update(days)
+        assert (starts, ends) == brute(seen)
+
+    check()

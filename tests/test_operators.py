@@ -275,3 +275,27 @@ def test_select_positions_and_unnest(spark):
     assert select_positions(df, [1]).columns == ["s"]
     flat = unnest(unnest(df, "s"), "c")
     assert flat.columns == ["a", "b", "d", "e"] and tuple(flat.first()) == (1, 2, 3, 4)
+
+
+def _python_scaled(value, decimals, prefix=""):
+    """The labelling rule stated in plain Python: divide by 1000 while the
+    magnitude is at least 1000, at most four times."""
+    if value is None:
+        return None
+    for unit in ["", "K", "M", "B", "T"]:
+        if abs(value) < 1000:
+            return f"{prefix}{value:.{decimals}f}{unit}"
+        value = value / 1000.0
+    return None
+
+
+def test_scaled_labels_match_the_rule_over_many_magnitudes(spark):
+    rnd = random.Random(11)
+    values = [rnd.choice([-1, 1]) * rnd.uniform(0, 10) * 10 ** rnd.randint(0, 16) for _ in range(400)]
+    values += [999.95, 999.949, 999950.0, 1e15, 999_999_999_999_999.0, 0.05, 0.15, 0.25, 2.5, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = {r.i: (r.a, r.b) for r in df.select(
+        "i", scaled_label(F.col("v"), 1, "$").alias("a"), scaled_label(F.col("v"), 2).alias("b")
+    ).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == (_python_scaled(v, 1, "$"), _python_scaled(v, 2)), v
