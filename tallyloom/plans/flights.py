@@ -278,52 +278,52 @@ def run_cross_filter(
     return cross_filter(flights, airlines, airports, level1, level2)
 
 
-def run_monthly_status(spark, data_dir, level1: Level = None, level2: Level = None) -> DataFrame:
+def run_monthly_status(spark: SparkSession, data_dir: str, level1: Level = None, level2: Level = None) -> DataFrame:
     return monthly_status(filtered_flights(*_inputs(spark, data_dir), level1, level2))
 
 
-def run_top_cities(spark, data_dir, level1: Level = None, k: int = 10) -> DataFrame:
+def run_top_cities(spark: SparkSession, data_dir: str, level1: Level = None, k: int = 10) -> DataFrame:
     return top_cities(filtered_flights(*_inputs(spark, data_dir), level1, attach=("city",)), k)
 
 
-def run_airline_delay_rate(spark, data_dir, level1: Level = None, k: int = 10) -> DataFrame:
+def run_airline_delay_rate(spark: SparkSession, data_dir: str, level1: Level = None, k: int = 10) -> DataFrame:
     rows_ = filtered_flights(*_inputs(spark, data_dir), level1, attach=("airline_name",))
     return airline_delay_rate(rows_, k)
 
 
-def run_cancel_by_weekday(spark, data_dir, level1: Level = None) -> DataFrame:
+def run_cancel_by_weekday(spark: SparkSession, data_dir: str, level1: Level = None) -> DataFrame:
     return cancel_by_weekday(filtered_flights(*_inputs(spark, data_dir), level1))
 
 
-def run_cancel_reasons(spark, data_dir, level1: Level = None, level2: Level = None) -> DataFrame:
+def run_cancel_reasons(spark: SparkSession, data_dir: str, level1: Level = None, level2: Level = None) -> DataFrame:
     return cancel_reasons(filtered_flights(*_inputs(spark, data_dir), level1, level2))
 
 
-def run_status_share(spark, data_dir, level1: Level = None, level2: Level = None) -> DataFrame:
+def run_status_share(spark: SparkSession, data_dir: str, level1: Level = None, level2: Level = None) -> DataFrame:
     return status_share(filtered_flights(*_inputs(spark, data_dir), level1, level2))
 
 
-def run_kpis(spark, data_dir, level1: Level = None, level2: Level = None) -> DataFrame:
+def run_kpis(spark: SparkSession, data_dir: str, level1: Level = None, level2: Level = None) -> DataFrame:
     return kpis(filtered_flights(*_inputs(spark, data_dir), level1, level2))
 
 
-def run_route_delays(spark, data_dir, level1: Level = None, level2: Level = None) -> DataFrame:
+def run_route_delays(spark: SparkSession, data_dir: str, level1: Level = None, level2: Level = None) -> DataFrame:
     return route_delays(filtered_flights(*_inputs(spark, data_dir), level1, level2))
 
 
-def run_kpi_labels(spark, data_dir) -> DataFrame:
+def run_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_labels(run_kpis(spark, data_dir))
 
 
-def run_slicer_options(spark, data_dir) -> DataFrame:
+def run_slicer_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return slicer_options(*_inputs(spark, data_dir))
 
 
-def run_profile(spark, data_dir) -> DataFrame:
+def run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_profile(read_table(spark, data_dir, "flights"))
 
 
-def run_delay_median_approx(spark, data_dir) -> DataFrame:
+def run_delay_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_median_approx(read_table(spark, data_dir, "flights"))
 
 

@@ -128,43 +128,43 @@ def _listings(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "listings")
 
 
-def run_profile(spark, data_dir, city: str = DEFAULT_CITY) -> DataFrame:
+def run_profile(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     return listings_profile(_listings(spark, data_dir), city)
 
 
-def run_zero_check(spark, data_dir, city: str = DEFAULT_CITY) -> DataFrame:
+def run_zero_check(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     return zero_check(_listings(spark, data_dir), city)
 
 
-def run_price_by_area(spark, data_dir, city: str = DEFAULT_CITY) -> DataFrame:
+def run_price_by_area(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     return price_by_area(_listings(spark, data_dir), city)
 
 
-def run_dearest_areas(spark, data_dir, city: str = DEFAULT_CITY, k: int = 5) -> DataFrame:
+def run_dearest_areas(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY, k: int = 5) -> DataFrame:
     return dearest_areas(_listings(spark, data_dir), city, k)
 
 
-def run_price_by_capacity(spark, data_dir, city: str = DEFAULT_CITY, area=None) -> DataFrame:
+def run_price_by_capacity(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY, area=None) -> DataFrame:
     return price_by_capacity(_listings(spark, data_dir), city, area)
 
 
-def run_by_host_year(spark, data_dir, city: str = DEFAULT_CITY) -> DataFrame:
+def run_by_host_year(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
     return by_host_year(_listings(spark, data_dir), city)
 
 
-def run_price_quartiles_approx(spark, data_dir) -> DataFrame:
+def run_price_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_quartiles_approx(_listings(spark, data_dir))
 
 
-def run_dedup(spark, data_dir) -> DataFrame:
+def run_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings_dedup(_listings(spark, data_dir))
 
 
-def run_host_portfolio(spark, data_dir) -> DataFrame:
+def run_host_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_portfolio(_listings(spark, data_dir))
 
 
-def run_area_prices_all_cities(spark, data_dir) -> DataFrame:
+def run_area_prices_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_prices_all_cities(_listings(spark, data_dir))
 
 
@@ -190,7 +190,7 @@ def listings_report(
     return spark.read.parquet(f"{out}/price_by_area")
 
 
-def run_report(spark, data_dir) -> DataFrame:
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings_report(spark, data_dir)
 
 

@@ -9,7 +9,7 @@ trading day, so its size is bounded by the calendar, not by the data volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.series import crosses_above, rolling_mean
@@ -53,15 +53,15 @@ def death_cross(quotes: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame
     )
 
 
-def run_death_cross(spark, data_dir) -> DataFrame:
+def run_death_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     return death_cross(read_table(spark, data_dir, "quotes"))
 
 
-def run_rolling_close_means(spark, data_dir) -> DataFrame:
+def run_rolling_close_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_close_means(read_table(spark, data_dir, "quotes"))
 
 
-def run_golden_cross(spark, data_dir) -> DataFrame:
+def run_golden_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     return golden_cross(read_table(spark, data_dir, "quotes"))
 
 

@@ -206,59 +206,59 @@ def _inputs(spark: SparkSession, data_dir: str):
     return read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "menu_items")
 
 
-def run_menu_profile(spark, data_dir, category: str | None = None) -> DataFrame:
+def run_menu_profile(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
     return menu_profile(read_table(spark, data_dir, "menu_items"), category)
 
 
-def run_menu_price_extremes(spark, data_dir, category: str | None = None) -> DataFrame:
+def run_menu_price_extremes(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
     return menu_price_extremes(read_table(spark, data_dir, "menu_items"), category)
 
 
-def run_menu_category_summary(spark, data_dir) -> DataFrame:
+def run_menu_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return menu_category_summary(read_table(spark, data_dir, "menu_items"))
 
 
-def run_order_log_overview(spark, data_dir) -> DataFrame:
+def run_order_log_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_log_overview(read_table(spark, data_dir, "order_lines"))
 
 
-def run_basket_sizes(spark, data_dir) -> DataFrame:
+def run_basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_sizes(read_table(spark, data_dir, "order_lines"))
 
 
-def run_basket_size_profile(spark, data_dir) -> DataFrame:
+def run_basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket_size_profile(read_table(spark, data_dir, "order_lines"))
 
 
-def run_large_baskets(spark, data_dir, above: int = 12) -> DataFrame:
+def run_large_baskets(spark: SparkSession, data_dir: str, above: int = 12) -> DataFrame:
     return large_baskets(read_table(spark, data_dir, "order_lines"), above)
 
 
-def run_item_popularity(spark, data_dir) -> DataFrame:
+def run_item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_popularity(*_inputs(spark, data_dir))
 
 
-def run_category_popularity(spark, data_dir) -> DataFrame:
+def run_category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_popularity(*_inputs(spark, data_dir))
 
 
-def run_orders_by_hour(spark, data_dir) -> DataFrame:
+def run_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_by_hour(*_inputs(spark, data_dir))
 
 
-def run_top_spend_orders(spark, data_dir, k: int = 5) -> DataFrame:
+def run_top_spend_orders(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return top_spend_orders(*_inputs(spark, data_dir), k)
 
 
-def run_top_order_lines(spark, data_dir, order_id: int | None = None) -> DataFrame:
+def run_top_order_lines(spark: SparkSession, data_dir: str, order_id: int | None = None) -> DataFrame:
     return top_order_lines(*_inputs(spark, data_dir), order_id)
 
 
-def run_top_orders_category_spend(spark, data_dir, k: int = 5) -> DataFrame:
+def run_top_orders_category_spend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return top_orders_category_spend(*_inputs(spark, data_dir), k)
 
 
-def run_top_orders_breakdown(spark, data_dir, k: int = 5) -> DataFrame:
+def run_top_orders_breakdown(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return top_orders_breakdown(*_inputs(spark, data_dir), k)
 
 
@@ -284,7 +284,7 @@ def order_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return spark.read.parquet(f"{out}/top_spend_orders")
 
 
-def run_order_report(spark, data_dir) -> DataFrame:
+def run_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_report(spark, data_dir)
 
 

@@ -320,57 +320,57 @@ def _model(spark, data_dir) -> DataFrame:
     return sales_model(*_inputs(spark, data_dir))
 
 
-def run_sales_model(spark, data_dir) -> DataFrame:
+def run_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_output(_model(spark, data_dir))
 
 
-def run_calendar(spark, data_dir) -> DataFrame:
+def run_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar(read_table(spark, data_dir, "toy_sales"))
 
 
-def run_totals(spark, data_dir) -> DataFrame:
+def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals(_model(spark, data_dir))
 
 
-def run_yoy_kpis(spark, data_dir, location: str | None = None, categories=None) -> DataFrame:
+def run_yoy_kpis(spark: SparkSession, data_dir: str, location: str | None = None, categories=None) -> DataFrame:
     return yoy_kpis(_model(spark, data_dir), location, categories)
 
 
-def run_monthly_summary(spark, data_dir, location: str | None = None, categories=None) -> DataFrame:
+def run_monthly_summary(spark: SparkSession, data_dir: str, location: str | None = None, categories=None) -> DataFrame:
     return monthly_summary(_model(spark, data_dir), location, categories)
 
 
-def run_orders_by_category(spark, data_dir) -> DataFrame:
+def run_orders_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, products, _ = _inputs(spark, data_dir)
     return orders_by_category(sales, products)
 
 
-def run_slicer_options(spark, data_dir) -> DataFrame:
+def run_slicer_options(spark: SparkSession, data_dir: str) -> DataFrame:
     _, products, stores = _inputs(spark, data_dir)
     return slicer_options(stores, products)
 
 
-def run_monthly_sales_change(spark, data_dir, store: str | None = None) -> DataFrame:
+def run_monthly_sales_change(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     return monthly_sales_change(_model(spark, data_dir), store)
 
 
-def run_location_kpis(spark, data_dir) -> DataFrame:
+def run_location_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_kpis(_model(spark, data_dir))
 
 
-def run_kpi_labels(spark, data_dir) -> DataFrame:
+def run_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_labels(run_yoy_kpis(spark, data_dir))
 
 
-def run_weekly_revenue(spark, data_dir) -> DataFrame:
+def run_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_revenue(_model(spark, data_dir))
 
 
-def run_store_revenue_golden_cross(spark, data_dir) -> DataFrame:
+def run_store_revenue_golden_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_revenue_golden_cross(*_inputs(spark, data_dir))
 
 
-def run_sales_dedup(spark, data_dir) -> DataFrame:
+def run_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_dedup(read_table(spark, data_dir, "toy_sales"))
 
 
@@ -383,7 +383,7 @@ def sales_quality_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stats
 
 
-def run_quality_check(spark, data_dir) -> DataFrame:
+def run_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_quality_job(spark, data_dir)
 
 
@@ -421,7 +421,7 @@ def kpi_report(
     return spark.read.parquet(f"{out}/kpis")
 
 
-def run_kpi_report(spark, data_dir) -> DataFrame:
+def run_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_report(spark, data_dir)
 
 

@@ -191,19 +191,19 @@ def flatten_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/lines")
 
 
-def run_flatten(spark, data_dir) -> DataFrame:
+def run_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_job(spark, data_dir)
 
 
-def run_online_sales_total(spark, data_dir, channel: str = "Online") -> DataFrame:
+def run_online_sales_total(spark: SparkSession, data_dir: str, channel: str = "Online") -> DataFrame:
     return channel_sales_total(_lines(spark, data_dir), channel)
 
 
-def run_product_monthly_sales_change(spark, data_dir) -> DataFrame:
+def run_product_monthly_sales_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_monthly_sales_change(_lines(spark, data_dir))
 
 
-def run_products_distinct_approx(spark, data_dir) -> DataFrame:
+def run_products_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return products_distinct_approx(_lines(spark, data_dir))
 
 
@@ -211,19 +211,19 @@ def _promos(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "promotions")
 
 
-def run_promo_tagged_orders(spark, data_dir) -> DataFrame:
+def run_promo_tagged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return promo_tagged_orders(_orders(spark, data_dir), _promos(spark, data_dir))
 
 
-def run_promo_order_matches(spark, data_dir) -> DataFrame:
+def run_promo_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return promo_order_matches(_orders(spark, data_dir), _promos(spark, data_dir))
 
 
-def run_promo_missed_orders(spark, data_dir) -> DataFrame:
+def run_promo_missed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return promo_missed_orders(_orders(spark, data_dir), _promos(spark, data_dir))
 
 
-def run_promo_sales_summary(spark, data_dir) -> DataFrame:
+def run_promo_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _orders(spark, data_dir)
     return promo_sales_summary(orders, _promos(spark, data_dir), flatten(orders)[0])
 
