@@ -241,6 +241,22 @@ def route_delays(rows_: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_hour(rows_: DataFrame) -> DataFrame:
+    """Per scheduled departure hour (0-23, from the ``hhmm`` time): flights,
+    delayed flights, their share and the mean departure delay of flights that
+    report one. One partial aggregation over at most 24 groups."""
+    hour = (F.col("scheduled_departure") / 100).cast("int")
+    counts = rows_.groupBy(hour.alias("hour")).agg(
+        rows().alias("flights"),
+        F.count_if(F.col("status") == DELAYED).alias("delayed"),
+        F.avg("departure_delay").alias("avg_departure_delay"),
+    )
+    return counts.select(
+        "hour", "flights", "delayed", safe_ratio("delayed", "flights").alias("pct_delayed"),
+        "avg_departure_delay",
+    )
+
+
 def busiest_origin_city(flights: DataFrame, airports: DataFrame) -> list[str]:
     """The city of the origin airport with most flights (ties: smaller code), as
     a one-element slicer list. If that airport is unknown the list holds a null
@@ -311,6 +327,12 @@ def run_route_delays(spark: SparkSession, data_dir: str, level1: Level = None, l
     return route_delays(filtered_flights(*_inputs(spark, data_dir), level1, level2))
 
 
+def run_delay_by_hour(
+    spark: SparkSession, data_dir: str, level1: Level = None, level2: Level = None
+) -> DataFrame:
+    return delay_by_hour(filtered_flights(*_inputs(spark, data_dir), level1, level2))
+
+
 def run_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_labels(run_kpis(spark, data_dir))
 
@@ -470,6 +492,14 @@ FROM (
 
 FLIGHTS_DELAY_REPORT_SQL = KPIS_SQL
 
+DELAY_BY_HOUR_SQL = f"""
+SELECT CAST(floor(SCHEDULED_DEPARTURE / 100) AS INTEGER) AS hour, count(*) AS flights,
+       count(*) FILTER (WHERE {STATUS_SQL} = 'Delayed') AS delayed,
+       count(*) FILTER (WHERE {STATUS_SQL} = 'Delayed') / count(*) AS pct_delayed,
+       avg(DEPARTURE_DELAY) AS avg_departure_delay
+FROM flights GROUP BY 1
+"""
+
 ROUTE_DELAYS_SQL = f"""
 SELECT ORIGIN_AIRPORT AS origin_airport, DESTINATION_AIRPORT AS destination_airport,
        count(*) AS flights, avg(ARRIVAL_DELAY) AS avg_arrival_delay,

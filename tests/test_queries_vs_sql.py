@@ -24,6 +24,7 @@ CASES = {
     "flights_profile": (flights.run_profile, flights.PROFILE_SQL),
     "flights_delay_report": (flights.run_delay_report, flights.FLIGHTS_DELAY_REPORT_SQL),
     "flights_route_delays": (flights.run_route_delays, flights.ROUTE_DELAYS_SQL),
+    "flights_delay_by_hour": (flights.run_delay_by_hour, flights.DELAY_BY_HOUR_SQL),
     "retail_sales_model": (retail.run_sales_model, retail.SALES_MODEL_SQL),
     "retail_calendar": (retail.run_calendar, retail.CALENDAR_SQL),
     "retail_totals": (retail.run_totals, retail.TOTALS_SQL),
