@@ -10,6 +10,7 @@ trading day, so its size is bounded by the calendar, not by the data volume.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.series import crosses_above, rolling_mean
@@ -53,6 +54,30 @@ def death_cross(quotes: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame
     )
 
 
+def max_drawdown(quotes: DataFrame) -> DataFrame:
+    """Per symbol: the largest fall from a running peak close to a later close
+    (``max_drawdown`` = close / peak - 1, 0 when the price never fell), the
+    earliest date it was reached, and the peak and trough closes. Null closes
+    are skipped. One window per symbol (a row per trading day) for the running
+    peak, then one aggregation per symbol."""
+    w = Window.partitionBy(*KEYS).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    with_peak = distinct_quotes(quotes).filter(F.col("close").isNotNull()).withColumn(
+        "peak", F.max("close").over(w)
+    ).withColumn("dd", F.try_divide(F.col("close"), F.col("peak")) - F.lit(1.0))
+    worst = F.min(F.when(F.col("dd").isNotNull(), F.struct("dd", "date", "peak", "close")))
+    return with_peak.groupBy("symbol").agg(worst.alias("w")).select(
+        "symbol",
+        F.col("w.dd").alias("max_drawdown"),
+        F.col("w.date").alias("trough_date"),
+        F.col("w.peak").alias("peak_close"),
+        F.col("w.close").alias("trough_close"),
+    )
+
+
+def run_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return max_drawdown(read_table(spark, data_dir, "quotes"))
+
+
 def run_death_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     return death_cross(read_table(spark, data_dir, "quotes"))
 
@@ -96,3 +121,18 @@ WITH m AS ({ROLLING_CLOSE_MEANS_SQL}), x AS (
 SELECT symbol, date, close, ma_50, ma_200, ma_50 AS death_cross FROM x
 WHERE ma_50 < ma_200 AND p50 >= p200
 """
+
+MAX_DRAWDOWN_SQL = """
+WITH q AS (SELECT DISTINCT symbol, date, close FROM quotes WHERE close IS NOT NULL),
+p AS (
+  SELECT *, max(close) OVER (PARTITION BY symbol ORDER BY date
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM q
+), d AS (
+  SELECT *, CASE WHEN peak <> 0 THEN close / peak - 1 END AS dd FROM p
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY dd ASC NULLS LAST, date ASC) AS i FROM d
+)
+SELECT symbol, dd AS max_drawdown, date AS trough_date, peak AS peak_close, close AS trough_close
+FROM r WHERE i = 1
+"""

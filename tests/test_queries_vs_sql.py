@@ -86,6 +86,7 @@ CASES = {
     "promo_sales_summary": (web_orders.run_promo_sales_summary, web_orders.PROMO_SALES_SUMMARY_SQL),
     "golden_cross": (quotes.run_golden_cross, quotes.GOLDEN_CROSS_SQL),
     "death_cross": (quotes.run_death_cross, quotes.DEATH_CROSS_SQL),
+    "quotes_max_drawdown": (quotes.run_max_drawdown, quotes.MAX_DRAWDOWN_SQL),
     "rolling_close_means": (quotes.run_rolling_close_means, quotes.ROLLING_CLOSE_MEANS_SQL),
 }
 
