@@ -182,6 +182,44 @@ def profile(
     return stats.join(F.broadcast(quart), "column_name", "left").select(*PROFILE_COLUMNS)
 
 
+def profile_by(
+    df: DataFrame, group: str, columns: Sequence[str], buckets: int = 64
+) -> DataFrame:
+    """``profile`` of numeric ``columns`` for every value of ``group``: one row
+    per group and column (``group, column_name, count, null_count, mean, std,
+    min, q25, q50, q75, max``). The statistics are one grouped aggregation;
+    quartiles use the bucketed exact ranks keyed by group and column."""
+    columns = list(columns)
+    aggs = []
+    for i, c in enumerate(columns):
+        x = F.col(c).cast("double")
+        aggs += [
+            F.count(c).alias(f"c{i}"), (F.count(F.lit(1)) - F.count(c)).alias(f"z{i}"),
+            F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
+            F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
+        ]
+    wide = df.groupBy(group).agg(*aggs)
+    entries = [
+        F.struct(
+            F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"),
+            F.col(f"z{i}").alias("null_count"), F.col(f"m{i}").alias("mean"),
+            F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"),
+        )
+        for i, c in enumerate(columns)
+    ]
+    stats = wide.select(group, F.explode(F.array(*entries)).alias("__e")).select(group, "__e.*")
+    items = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    )
+    values = (
+        df.select(group, F.explode(items).alias("__p"))
+        .select(group, "__p.column_name", "__p.value")
+        .filter(F.col("value").isNotNull())
+    )
+    quart = exact_quantiles(values, [group, "column_name"], buckets=buckets).drop("n")
+    return stats.join(quart, [group, "column_name"], "left").select(group, *PROFILE_COLUMNS)
+
+
 def distribution(df: DataFrame, column: str, buckets: int = 64) -> DataFrame:
     """One-row profile of a single numeric column without the name:
     ``count, mean, std, min, q25, q50, q75, max``."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import column_counts, rows
 from tallyloom.operators.joins import bounded_broadcast
-from tallyloom.operators.profiling import approx_quantiles, profile, profile_sql
+from tallyloom.operators.profiling import approx_quantiles, profile, profile_by, profile_sql
 from tallyloom.operators.ranking import asc, desc, top_k
 from tallyloom.session import fresh_dir, write_tables
 from tallyloom.sources import read_table
@@ -21,6 +21,12 @@ from tallyloom.sources import read_table
 DEFAULT_CITY = "Veloria"
 ANALYSED = ["host_since", "neighbourhood", "city", "accommodates", "price"]
 NUMERIC = ["accommodates", "price"]
+# Overall rating (0-100) and the six review-score columns (0-10).
+REVIEW_COLUMNS = [
+    "review_scores_rating", "review_scores_accuracy", "review_scores_cleanliness",
+    "review_scores_checkin", "review_scores_communication", "review_scores_location",
+    "review_scores_value",
+]
 DEDUP_COLUMNS = ["listing_id", "host_id", "city", "neighbourhood", "accommodates", "price", "host_since"]
 
 
@@ -72,6 +78,12 @@ def by_host_year(listings: DataFrame, city: str = DEFAULT_CITY) -> DataFrame:
     )
 
 
+def review_profile(listings: DataFrame) -> DataFrame:
+    """Per city, descriptive statistics of the rating and review-score columns
+    (unreviewed listings count as nulls), repeats included."""
+    return profile_by(listings, "city", REVIEW_COLUMNS)
+
+
 def price_quartiles_approx(listings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate price quartiles per city in one pass."""
     return approx_quantiles(listings, ["city"], "price", accuracy=accuracy)
@@ -152,6 +164,10 @@ def run_by_host_year(spark: SparkSession, data_dir: str, city: str = DEFAULT_CIT
     return by_host_year(_listings(spark, data_dir), city)
 
 
+def run_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_profile(_listings(spark, data_dir))
+
+
 def run_price_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_quartiles_approx(_listings(spark, data_dir))
 
@@ -246,3 +262,25 @@ SELECT listings, count(*) AS hosts, CASE WHEN sum(n) > 0 THEN sum(s) / sum(n) EN
        avg(sup) AS superhost_share
 FROM h GROUP BY listings
 """
+
+
+def _review_profile_sql(column: str) -> str:
+    x = f"CAST({column} AS DOUBLE)"
+    return f"""
+SELECT s.city, '{column}' AS column_name, s.cnt AS count, s.nulls AS null_count, s.mean, s.std,
+       s.lo AS min, q.q25, q.q50, q.q75, s.hi AS max
+FROM (SELECT city, count({column}) AS cnt, count(*) - count({column}) AS nulls, avg({x}) AS mean,
+             stddev_samp({x}) AS std, min({x}) AS lo, max({x}) AS hi FROM listings GROUP BY city) s
+LEFT JOIN (
+  SELECT city,
+         max(CASE WHEN i = floor((n - 1) * 0.25 + 0.5) THEN v END) AS q25,
+         max(CASE WHEN i = floor((n - 1) * 0.5 + 0.5) THEN v END) AS q50,
+         max(CASE WHEN i = floor((n - 1) * 0.75 + 0.5) THEN v END) AS q75
+  FROM (SELECT city, {x} AS v, row_number() OVER (PARTITION BY city ORDER BY {x}) - 1 AS i,
+               count(*) OVER (PARTITION BY city) AS n
+        FROM listings WHERE {column} IS NOT NULL) r
+  GROUP BY city
+) q ON q.city IS NOT DISTINCT FROM s.city"""
+
+
+LISTINGS_REVIEW_PROFILE_SQL = "\nUNION ALL\n".join(_review_profile_sql(c) for c in REVIEW_COLUMNS)

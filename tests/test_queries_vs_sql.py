@@ -75,6 +75,7 @@ CASES = {
     ),
     "listings_report": (listings.run_report, listings.LISTINGS_REPORT_SQL),
     "listings_host_portfolio": (listings.run_host_portfolio, listings.LISTINGS_HOST_PORTFOLIO_SQL),
+    "listings_review_profile": (listings.run_review_profile, listings.LISTINGS_REVIEW_PROFILE_SQL),
     "web_orders_flatten": (web_orders.run_flatten, web_orders.WEB_ORDERS_FLATTEN_SQL),
     "online_sales_total": (web_orders.run_online_sales_total, web_orders.ONLINE_SALES_TOTAL_SQL),
     "product_monthly_sales_change": (
