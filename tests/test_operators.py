@@ -299,3 +299,20 @@ def test_scaled_labels_match_the_rule_over_many_magnitudes(spark):
     ).collect()}
     for i, v in enumerate(values):
         assert got[i] == (_python_scaled(v, 1, "$"), _python_scaled(v, 2)), v
+
+
+def test_profile_by_groups_nulls_and_single_values(spark):
+    from tallyloom.operators.profiling import profile_by
+
+    df = spark.createDataFrame(
+        [("a", 1.0, 5), ("a", 2.0, 5), ("a", 3.0, None), ("a", 4.0, 7), ("b", None, 1), ("b", 9.0, None)],
+        "g string, x double, y int",
+    )
+    got = {(r.g, r.column_name): r for r in profile_by(df, "g", ["x", "y"]).collect()}
+    ax = got[("a", "x")]
+    assert (ax["count"], ax.null_count, ax.q25, ax.q50, ax.q75) == (4, 0, 2.0, 3.0, 3.0)
+    ay = got[("a", "y")]
+    assert (ay["count"], ay.null_count, ay.q25, ay.q50, ay["max"]) == (3, 1, 5.0, 5.0, 7.0)
+    bx = got[("b", "x")]
+    assert (bx["count"], bx.null_count, bx.std, bx.q50) == (1, 1, None, 9.0)
+    assert len(got) == 4
