@@ -316,3 +316,33 @@ def test_profile_by_groups_nulls_and_single_values(spark):
     bx = got[("b", "x")]
     assert (bx["count"], bx.null_count, bx.std, bx.q50) == (1, 1, None, 9.0)
     assert len(got) == 4
+
+
+def test_interval_join_property_against_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    base = D(2024, 1, 1)
+    day = st.one_of(st.none(), st.integers(0, 90).map(lambda n: base + dt.timedelta(days=n)))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.tuples(day, day), max_size=8), st.lists(day, max_size=25), st.sampled_from([1, 7, 30]))
+    def check(spans, points, bin_days):
+        sdf = spark.createDataFrame([(f"s{i}", a, b) for i, (a, b) in enumerate(spans)],
+                                    "sid string, start_date date, end_date date")
+        pdf = spark.createDataFrame([(i, d) for i, d in enumerate(points)], "pid long, d date")
+
+        def inside(d, a, b):
+            return d is not None and a is not None and b is not None and a <= d <= b
+
+        pairs = sorted((i, f"s{j}") for i, d in enumerate(points) for j, (a, b) in enumerate(spans) if inside(d, a, b))
+        got = interval_join(pdf, sdf, "d", "start_date", "end_date", "inner", bin_days=bin_days)
+        assert sorted((r.pid, r.sid) for r in got.collect()) == pairs
+        matched = {i for i, _ in pairs}
+        left = interval_join(pdf, sdf, "d", "start_date", "end_date", "left", bin_days=bin_days)
+        want_left = pairs + [(i, None) for i in range(len(points)) if i not in matched]
+        assert sorted((r.pid, r.sid) for r in left.collect()) == sorted(want_left, key=lambda t: (t[0], t[1] or ""))
+        anti = interval_join(pdf, sdf, "d", "start_date", "end_date", "left_anti", bin_days=bin_days)
+        assert sorted(r.pid for r in anti.collect()) == [i for i in range(len(points)) if i not in matched]
+
+    check()
