@@ -69,7 +69,7 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(SHUFFLE_ROUNDS - 1)), index, swap)
 
 
-def laid_out(sizes: DataFrame, bucket_rows: int = 20_000) -> DataFrame:
+def laid_out(sizes: DataFrame, bucket_rows: int = 2_000) -> DataFrame:
     """``sizes`` with ``start``, the document's word offset in its source, and
     ``bucket``, ``place``, which number the rows of a source.
 
@@ -100,7 +100,8 @@ def output_slots(targets: DataFrame, block_words: int, shard_slots: int = 4096)
     shards = F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_slots)
     plan = plan.withColumn("shards", shards).filter("slots > 0").select("source_no", "blocks", "slots", "shards")
     chunks = plan.withColumn("chunk", F.explode(F.expr(f"sequence(0L, (slots - 1) div {SLOT_CHUNK})")))
-    chunks = chunks.repartition("source_no", "chunk")
+    words = targets.agg(F.sum("target")).first()[0] or 0
+    chunks = chunks.repartition(int(words / block_words / SLOT_CHUNK) + 1, "source_no", "chunk")
     last = f"least(slots, (chunk + 1) * {SLOT_CHUNK}) - 1"
     slots = chunks.withColumn("slot", F.explode(F.expr(f"sequence(chunk * {SLOT_CHUNK}, {last})")))
     turn = F.expr("slot div blocks")
@@ -143,7 +144,7 @@ def mix_sources(
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
     end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     pieces = pieces.withColumn("first_word", begin - F.col("start")).withColumn("words", end - begin)
-    drawn = pieces.join(output_slots(targets, block_words), ["source_no", "block"], "left")
+    drawn = pieces.join(output_slots(targets, block_words).hint("merge"), ["source_no", "block"], "left")
     taken = F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("words"))), F.lit(0))
     same = [F.first(c).alias(c) for c in ("id", "size", "source", "source_size", "target")]
     per_row = drawn.groupBy("source_no", "bucket", "place").agg(*same, taken.alias("taken"))

@@ -31,12 +31,12 @@ from tallyloom.sources.tables import read_table
 SEED = 42
 
 
-def fingerprint(text: bytes, shingle_words: int = 3) -> int:
-    """64-bit SimHash of a UTF-8 text: A-Z lower-cased, word shingles with
-    repeats, XXH64. A text of fewer words is one shingle; no words give 0."""
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """XXH64 of every word shingle of a UTF-8 text, A-Z lower-cased, repeats
+    included. A text of fewer words is one shingle; no words give none."""
     words = text.lower().split()
     if not words:
-        return 0
+        return np.zeros(0, np.uint64)
     line = b" ".join(words)
     n = max(1, len(words) - shingle_words + 1)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -44,8 +44,12 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     starts = (ends - lengths)[:n].tolist()
     ends = ends[-n:].tolist()
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(line[a:b], SEED) for a, b in zip(starts, ends)), np.uint64, n)
-    return int(majority_bits(hashes))
+    return np.fromiter((digest(line[a:b], SEED) for a, b in zip(starts, ends)), np.uint64, n)
+
+
+def fingerprint(text: bytes, shingle_words: int = 3) -> int:
+    """64-bit SimHash of a UTF-8 text; 0 without words."""
+    return int(majority_bits(shingle_hashes(text, shingle_words)))
 
 
 def majority_bits(hashes: np.ndarray) -> np.uint64:
