@@ -97,7 +97,7 @@ def estimate_faults(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
     return 1 - posterior[0], rates
 
 
-def fit_linear(rows: Sequence[np.ndarray], target: np.ndarray, rounds: int = 300, rate: float = 0.3, penalty: float = 1e-5, least: int = 3) -> np.ndarray:
+def fit_linear(rows: Sequence[np.ndarray], target: np.ndarray, rounds: int = 300, rate: float = 0.3, penalty: float = 3e-4, least: int = 3) -> np.ndarray:
     """Logistic regression over feature sets by adaptive gradient steps; the
     bias comes last. Features of fewer than ``least`` texts stay at 0."""
     weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
@@ -117,7 +117,7 @@ def fit_linear(rows: Sequence[np.ndarray], target: np.ndarray, rounds: int = 300
     return weights
 
 
-def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int = 30_000, sure: float = 0.95, reject: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int = 50_000, sure: float = 0.95, reject: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``score`` (0 good to 1 bad), ``kept`` for every row of ``docs``.
 
     ``labels`` (``id``, ``poor``, ``toxic`` booleans) are people's votes; nulls
@@ -164,9 +164,8 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int
     bits = (counted["votes"].to_numpy(int)[:, None] >> np.arange(len(LABELLERS))) & 1
     counted["bad"], _ = estimate_faults(np.column_stack([bits, counted[people]]), counted["count"].to_numpy(float))
     known = dict(zip(counted[["votes", *people]].itertuples(index=False, name=None), counted["bad"]))
-    # Silent heuristics prove little: where people judged some texts, only those
-    # and the texts that a heuristic objects to can teach.
-    judged = F.lit(labels is None) | (F.col("votes") > 0) | (F.greatest(*people) >= 0)
+    # Silent heuristics prove little: where people judged texts, only those teach.
+    judged = F.greatest(*people) >= int(counted[people].max().max() >= 0) - 1 if len(counted) else F.lit(False)
     taught = voted.filter(F.col("chosen") & judged).select("features", "votes", *people).toPandas()
     truth = np.array([known[key] for key in taught[["votes", *people]].itertuples(index=False, name=None)], float)
     clear = np.maximum(truth, 1 - truth) >= sure

@@ -168,6 +168,22 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "
     return rows.mapInPandas(run, f"{kept}, spans {SPANS}")
 
 
+def redact(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[SECRET]", text_col: str = "text") -> DataFrame:
+    """``docs`` with every secret in the text replaced by ``mark``; overlapping
+    secrets share one mark. Other columns and null texts stay as they are."""
+    found = find_secrets(docs.withColumn("__none", F.lit(None).cast("int")), rules, "__none", text_col, docs.columns)
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("a"), s["end"].alias("b"))))
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+
+    def copy(done, span):
+        gap = F.substring(text_col, done["at"] + 1, F.greatest(span["a"] - done["at"], F.lit(0)))
+        text = F.when(span["a"] >= done["at"], F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"])
+        return F.struct(text.alias("text"), F.greatest(done["at"], span["b"]).alias("at"))
+
+    clean = F.aggregate(ordered, nothing, copy, lambda d: F.concat(d["text"], F.substr(text_col, d["at"] + 1)))
+    return found.withColumn(text_col, F.when(F.size("spans") > 0, clean).otherwise(F.col(text_col))).select(docs.columns)
+
+
 def run_find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and listing of the secrets in every document."""
     base = [rule.kind for rule in BASE_RULES]

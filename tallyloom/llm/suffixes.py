@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_ranks(codes: np.ndarray, ends: np.ndarray, depth: int | None = None) -> tuple[np.ndarray, list[np.ndarray]]:
+def suffix_ranks(codes: np.ndarray, ends: np.ndarray, depth: int | None = None, width: int = 1) -> tuple[np.ndarray, list[np.ndarray]]:
     """Order of all suffixes, and their ranks by the first 1, 2, 4, ... symbols.
 
     ``codes`` holds the symbols of all sequences laid end to end and
@@ -13,7 +13,8 @@ def suffix_ranks(codes: np.ndarray, ends: np.ndarray, depth: int | None = None)
     stops there. Equal ranks at level ``k`` mean equal prefixes of ``2**k``
     symbols, or of equal suffixes that are shorter. Only positions whose prefix
     is not yet unique are sorted again. ``depth`` ends the doubling once
-    prefixes of so many symbols are told apart.
+    prefixes of so many symbols are told apart. If every code already stands
+    for the ``width`` symbols from its position on, doubling starts there.
     """
     n = len(codes)
     order = np.argsort(codes, kind="stable")
@@ -21,7 +22,7 @@ def suffix_ranks(codes: np.ndarray, ends: np.ndarray, depth: int | None = None)
     new = np.ones(n, bool)
     new[1:] = codes[order[1:]] != codes[order[:-1]]
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    levels, width = [rank], 1
+    levels = [rank]
     slots = np.arange(n)
     while depth is None or width < depth:
         heads = rank[order[slots]]
