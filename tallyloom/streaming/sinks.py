@@ -2,11 +2,12 @@
 
 Each micro-batch is written by ``foreachBatch`` into a new folder,
 ``<output>/batch_id=<n>/attempt=<unique>``, and nothing is ever overwritten or
-deleted. The streaming checkpoint records a batch as done only after that write
-returns; after a crash the same batch (same input offsets, same state) is
-replayed and written again under a new attempt with the same content, so
-readers keep exactly one attempt per batch and nothing is lost or counted
-twice.
+deleted. When the write is complete, a one-row record of the attempt is added
+to the table ``<output>.finished``. A crash can leave an attempt with only some
+of its files, but then it has no record. The streaming checkpoint marks a batch
+as done only after both writes return, so the batch (same input offsets, same
+state) is replayed under a new attempt. Readers keep one recorded attempt per
+batch: nothing is lost or counted twice.
 
 Three kinds of tables are kept this way:
 
@@ -29,6 +30,7 @@ from tallyloom.operators.joins import bounded_broadcast
 
 BATCH = "batch_id"
 ATTEMPT = "attempt"
+RECORD = f"{BATCH} long, {ATTEMPT} string"
 
 
 def batch_writer(
@@ -40,36 +42,47 @@ def batch_writer(
         out = transform(batch) if transform is not None else batch
         attempt = "a" + uuid.uuid4().hex
         out.write.mode("errorifexists").parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={attempt}")
+        record = batch.sparkSession.createDataFrame([(batch_id, attempt)], RECORD)
+        record.coalesce(1).write.mode("append").parquet(finished_path(path))
 
     return write
 
 
-def _one_attempt(rows: DataFrame) -> DataFrame:
-    """Rows of a single attempt per batch (attempts of one batch are equal)."""
-    first = rows.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-    return rows.join(bounded_broadcast(first), [BATCH, ATTEMPT], "left_semi")
+def finished_path(path: str) -> str:
+    """Where the records of finished attempts are kept."""
+    return f"{path.rstrip('/')}.finished"
+
+
+def finished_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """One finished attempt per batch (finished attempts of a batch are equal)."""
+    records = spark.read.schema(RECORD).parquet(finished_path(path))
+    return records.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
+
+
+def _one_attempt(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a single finished attempt per batch."""
+    finished = bounded_broadcast(finished_attempts(spark, path))
+    return spark.read.parquet(path).join(finished, [BATCH, ATTEMPT], "left_semi")
 
 
 def appended_rows(spark: SparkSession, path: str) -> DataFrame:
     """All rows written by an appending job."""
-    return _one_attempt(spark.read.parquet(path)).drop(BATCH, ATTEMPT)
+    return _one_attempt(spark, path).drop(BATCH, ATTEMPT)
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete snapshot written by a running aggregate.
 
-    Only the batch and attempt names (partition values) are aggregated to find
-    the newest folder; then that one folder is read.
+    The records of finished attempts name the newest folder; only that one is
+    read.
     """
-    rows = spark.read.parquet(path)
-    newest = rows.agg(F.max(BATCH).alias("b")).first()["b"]
-    attempt = rows.filter(F.col(BATCH) == newest).agg(F.min(ATTEMPT).alias("a")).first()["a"]
-    return spark.read.parquet(f"{path}/{BATCH}={newest}/{ATTEMPT}={attempt}")
+    newest = finished_attempts(spark, path).orderBy(F.desc(BATCH)).first()
+    return spark.read.parquet(f"{path}/{BATCH}={newest[BATCH]}/{ATTEMPT}={newest[ATTEMPT]}")
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """For each key, the rows of the newest batch that emitted that key."""
-    rows = _one_attempt(spark.read.parquet(path))
+    rows = _one_attempt(spark, path)
     newest = rows.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
     return rows.join(newest, [*keys, BATCH], "left_semi").drop(BATCH, ATTEMPT)
 
