@@ -29,14 +29,20 @@ def decode_array(text: Column, element_schema: T.DataType) -> tuple[Column, Colu
     """Decode a JSON array column.
 
     Returns ``(parsed, valid)``. ``parsed`` is the decoded array (null for null
-    text); ``valid`` is false when the text is present but is not a JSON array
-    of values matching the schema (cut-off text, a bare object, scalars).
-    A null text is valid and decodes to null.
+    text); ``valid`` is false when the text is present but is not one JSON array
+    of values matching the schema (cut-off text, anything after the array, single
+    quotes, a bare object, scalars). A null text is valid and decodes to null.
+
+    The parser ignores what follows a complete value, so the text is parsed as
+    a member of an object, whose closing brace must follow; the array check
+    rules out text that adds members of its own.
     """
-    parsed = F.from_json(text, T.ArrayType(element_schema))
-    is_array = F.json_array_length(text).isNotNull()
-    valid = text.isNull() | (is_array & parsed.isNotNull())
-    return parsed, valid
+    member = T.StructType([T.StructField("v", T.ArrayType(element_schema)), T.StructField("broken", T.StringType())])
+    options = {"columnNameOfCorruptRecord": "broken", "allowSingleQuotes": "false"}
+    whole = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), member, options)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    valid = text.isNull() | (F.coalesce(alone, F.lit(False)) & whole["broken"].isNull() & whole["v"].isNotNull())
+    return whole["v"], valid
 
 
 def explode_outer_struct(df: DataFrame, array_col: str, alias: str = "_item") -> DataFrame:
