@@ -150,16 +150,17 @@ def kmeans_cluster(
     k: int = 4,
     seed: int = 7,
     max_iter: int = 300,
-    refine_iter: int = 100,
     keep: bool = False,
 ) -> DataFrame:
     """``key, cluster`` for each row, ``cluster`` in ``0 .. k-1``.
 
     ``features`` is an array column. MLlib's k-means (k-means|| start, zero
-    tolerance, so it runs until the centres stop moving) finds the centres;
-    Lloyd steps then confirm, or continue until, the assignment no longer changes,
-    so every centroid is exactly the mean of its members and every row sits in
-    the cluster of its nearest centroid. Clusters are numbered by ascending
+    tolerance, at most ``max_iter`` steps) finds the starting centres; Lloyd
+    steps then go on until the assignment no longer changes, so every centroid is
+    exactly the mean of its members and every row sits in the cluster of its
+    nearest centroid. A cluster that runs empty starts again at the row farthest
+    from its centre; there are fewer clusters only if there are fewer than ``k``
+    distinct vectors. Clusters are numbered by ascending
     first coordinate of their centroid. With ``keep`` every input column is
     returned beside ``cluster``; otherwise only ``key`` and ``cluster``. A
     row whose vector is null has no nearest centroid: it is kept, with a null
@@ -177,21 +178,33 @@ def kmeans_cluster(
             k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__v", predictionCol="__p"
         ).fit(points.select("__v"))
         centers = [[float(x) for x in c] for c in model.clusterCenters()]
-        for _ in range(refine_iter):
-            labelled = points.withColumn("__c", nearest_center(F.col("__a"), centers))
+        before, seen = None, set()
+        while True:
+            # One pass: the means under this assignment, and how many rows moved into it.
+            now = nearest_center(F.col("__a"), centers)
+            moved = F.lit(True) if before is None else now != nearest_center(F.col("__a"), before)
             stats = (
-                labelled.groupBy("__c")
-                .agg(vector_to_array(Summarizer.mean(F.col("__v"))).alias("m"))
+                points.groupBy(now.alias("__c"))
+                .agg(vector_to_array(Summarizer.mean(F.col("__v"))).alias("m"), F.count_if(moved).alias("moved"))
                 .collect()
             )
             means = {r["__c"]: [float(x) for x in r["m"]] for r in stats}
-            new = [means.get(i, centers[i]) for i in range(len(centers))]
-            moved = points.filter(
-                nearest_center(F.col("__a"), centers) != nearest_center(F.col("__a"), new)
-            ).limit(1).count()
-            centers = new
-            if moved == 0:
+            empty = [i for i in range(len(centers)) if i not in means]
+            if empty and means:
+                distance = F.least(*[_sq_dist(F.col("__a"), c) for c in centers], F.lit(float("inf")))
+                far = points.select(distance.alias("d"), "__a").orderBy(F.desc("d"), "__a").first()
+                before = None
+                if far["d"] > 0:
+                    centers[empty[0]] = [float(x) for x in far["__a"]]
+                else:
+                    centers = [c for i, c in enumerate(centers) if i in means]
+                continue
+            if not any(r["moved"] for r in stats):
                 break
+            before, centers = centers, [means[i] for i in range(len(centers))]
+            if tuple(map(tuple, centers)) in seen and centers != before:
+                raise RuntimeError("the clusters swing between assignments of equal quality")
+            seen.add(tuple(map(tuple, centers)))
     finally:
         points.unpersist()
     order = sorted(range(len(centers)), key=lambda i: (centers[i][0], i))
