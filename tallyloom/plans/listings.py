@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.aggregates import column_counts, rows
-from tallyloom.operators.joins import bounded_broadcast
 from tallyloom.operators.profiling import approx_quantiles, profile, profile_by, profile_sql
 from tallyloom.operators.ranking import asc, desc, top_k
 from tallyloom.session import fresh_dir, write_tables
@@ -63,7 +62,7 @@ def price_by_capacity(
     rows_ = city_rows(listings, city)
     if area is None:
         pick = dearest_areas(listings, city, 1).select("neighbourhood")
-        rows_ = rows_.join(bounded_broadcast(pick), "neighbourhood", "left_semi")
+        rows_ = rows_.join(F.broadcast(pick), "neighbourhood", "left_semi")
     else:
         rows_ = rows_.filter(F.col("neighbourhood") == F.lit(area))
     return rows_.groupBy("accommodates").agg(F.avg("price").alias("avg_price"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import coalesce_zero, parse_date
 from tallyloom.operators.aggregates import ordered_list, rows
 from tallyloom.operators.filters import extreme_rows
-from tallyloom.operators.joins import bounded_broadcast, lookup
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.profiling import distribution, profile, profile_sql
 from tallyloom.operators.ranking import asc, desc, top_k
 from tallyloom.session import fresh_dir, write_tables
@@ -135,22 +135,24 @@ def category_popularity(lines: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def order_spend(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """``order_id, order_rev``: sum of matched menu prices (0 if none match)."""
+    """``order_id, order_rev``: exact sum of matched menu prices (0 if none
+    match), so that equal baskets tie whatever the order of their lines."""
     return (
         lines_with_menu(lines.select("order_id", "item_id"), menu)
         .groupBy("order_id")
-        .agg(coalesce_zero(F.sum("price")).alias("order_rev"))
+        .agg(coalesce_zero(F.sum(F.col("price").cast("decimal(18,4)"))).alias("order_rev"))
     )
 
 
 def top_orders(lines: DataFrame, menu: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` orders with the highest spend (ties: smaller order id)."""
-    return top_k(order_spend(lines, menu), [desc("order_rev"), asc("order_id")], k)
+    best = top_k(order_spend(lines, menu), [desc("order_rev"), asc("order_id")], k)
+    return best.withColumn("order_rev", F.col("order_rev").cast("double"))
 
 
 def _lines_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    ids = bounded_broadcast(orders.select("order_id"))
-    return lines.join(ids, "order_id", "left_semi")
+    """Lines of a few chosen orders, which are few enough to broadcast."""
+    return lines.join(F.broadcast(orders.select("order_id")), "order_id", "left_semi")
 
 
 def top_spend_orders(lines: DataFrame, menu: DataFrame, k: int = 5) -> DataFrame:
@@ -340,8 +342,9 @@ SELECT category, count(*) AS category_freq FROM ({JOINED_SQL}) j GROUP BY catego
 """
 
 TOP_IDS_SQL = f"""
-SELECT order_id, coalesce(sum(price), 0) AS order_rev FROM ({JOINED_SQL}) j
-GROUP BY order_id ORDER BY order_rev DESC, order_id ASC LIMIT {{k}}
+SELECT order_id, CAST(exact AS DOUBLE) AS order_rev FROM (
+  SELECT order_id, coalesce(sum(CAST(price AS DECIMAL(18, 4))), 0) AS exact FROM ({JOINED_SQL}) j GROUP BY order_id
+) s ORDER BY exact DESC, order_id ASC LIMIT {{k}}
 """
 
 
