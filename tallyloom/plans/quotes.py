@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.series import crosses_above, rolling_mean
+from tallyloom.operators.series import crosses_above, rolling_mean, rolling_sum_exact
 from tallyloom.sources import read_table
 
 KEYS, ORDER = ["symbol"], ["date"]
@@ -34,24 +34,32 @@ def rolling_close_means(quotes: DataFrame, fast: int = 50, slow: int = 200) -> D
     )
 
 
+def _crossings(quotes: DataFrame, fast: int, slow: int, rising: bool) -> DataFrame:
+    """Rows on which one mean has passed the other since the symbol's previous
+    row. The means are compared as exact decimal sums: rounding of the printed
+    means makes no crossing where a price stays flat."""
+    marked = rolling_close_means(quotes, fast, slow).withColumn("__exact", F.col("close").cast("decimal(20,8)"))
+    marked = marked.withColumns(
+        {
+            "__fast": rolling_sum_exact("__exact", KEYS, ORDER, fast) * F.lit(slow),
+            "__slow": rolling_sum_exact("__exact", KEYS, ORDER, slow) * F.lit(fast),
+        }
+    )
+    sides = ("__fast", "__slow") if rising else ("__slow", "__fast")
+    marked = marked.withColumn("__cross", crosses_above(*sides, KEYS, ORDER))
+    return marked.filter(F.col("__cross")).select("symbol", "date", "close", "ma_50", "ma_200")
+
+
 def golden_cross(quotes: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
     """Rows where the fast mean rises above the slow one (it was at or below
     on the symbol's previous row)."""
-    means = rolling_close_means(quotes, fast, slow)
-    marked = means.withColumn("__cross", crosses_above("ma_50", "ma_200", KEYS, ORDER))
-    return marked.filter(F.col("__cross")).select(
-        "symbol", "date", "close", "ma_50", "ma_200", F.col("ma_50").alias("golden_cross")
-    )
+    return _crossings(quotes, fast, slow, rising=True).withColumn("golden_cross", F.col("ma_50"))
 
 
 def death_cross(quotes: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
     """Rows where the fast mean falls below the slow one (it was at or above
     on the symbol's previous row): the bearish counterpart of ``golden_cross``."""
-    means = rolling_close_means(quotes, fast, slow)
-    marked = means.withColumn("__cross", crosses_above("ma_200", "ma_50", KEYS, ORDER))
-    return marked.filter(F.col("__cross")).select(
-        "symbol", "date", "close", "ma_50", "ma_200", F.col("ma_50").alias("death_cross")
-    )
+    return _crossings(quotes, fast, slow, rising=False).withColumn("death_cross", F.col("ma_50"))
 
 
 def max_drawdown(quotes: DataFrame) -> DataFrame:
@@ -102,24 +110,28 @@ WINDOW f50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND C
        f200 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
 """
 
-GOLDEN_CROSS_SQL = f"""
-WITH m AS ({ROLLING_CLOSE_MEANS_SQL}), x AS (
-  SELECT *, lag(ma_50) OVER (PARTITION BY symbol ORDER BY date) AS p50,
-            lag(ma_200) OVER (PARTITION BY symbol ORDER BY date) AS p200
+CROSSINGS_SQL = f"""
+WITH m AS ({ROLLING_CLOSE_MEANS_SQL}), e AS (
+  SELECT *, 4 * sum(CAST(close AS DECIMAL(20, 8))) OVER (PARTITION BY symbol ORDER BY date
+                                                         ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS fast,
+            sum(CAST(close AS DECIMAL(20, 8))) OVER (PARTITION BY symbol ORDER BY date
+                                                     ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS slow
   FROM m
 )
-SELECT symbol, date, close, ma_50, ma_200, ma_50 AS golden_cross FROM x
-WHERE ma_50 > ma_200 AND p50 <= p200
+SELECT *, sign(fast - slow) AS side, lag(sign(fast - slow)) OVER (PARTITION BY symbol ORDER BY date) AS before,
+       lag(ma_200) OVER (PARTITION BY symbol ORDER BY date) AS p200,
+       lag(ma_50) OVER (PARTITION BY symbol ORDER BY date) AS p50
+FROM e
+"""
+
+GOLDEN_CROSS_SQL = f"""
+SELECT symbol, date, close, ma_50, ma_200, ma_50 AS golden_cross FROM ({CROSSINGS_SQL}) x
+WHERE side > 0 AND before <= 0 AND ma_50 + ma_200 + p50 + p200 IS NOT NULL
 """
 
 DEATH_CROSS_SQL = f"""
-WITH m AS ({ROLLING_CLOSE_MEANS_SQL}), x AS (
-  SELECT *, lag(ma_50) OVER (PARTITION BY symbol ORDER BY date) AS p50,
-            lag(ma_200) OVER (PARTITION BY symbol ORDER BY date) AS p200
-  FROM m
-)
-SELECT symbol, date, close, ma_50, ma_200, ma_50 AS death_cross FROM x
-WHERE ma_50 < ma_200 AND p50 >= p200
+SELECT symbol, date, close, ma_50, ma_200, ma_50 AS death_cross FROM ({CROSSINGS_SQL}) x
+WHERE side < 0 AND before >= 0 AND ma_50 + ma_200 + p50 + p200 IS NOT NULL
 """
 
 MAX_DRAWDOWN_SQL = """
