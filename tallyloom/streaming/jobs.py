@@ -45,15 +45,30 @@ def file_stream(spark: SparkSession, source: str, schema, max_files: int | None
     return lower_names(reader.parquet(source))
 
 
-def _start(df: DataFrame, mode: str, writer, checkpoint: str, trigger: dict | None, name: str):
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(writer)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .queryName(name)
-        .start()
-    )
+# State partitions of a new stream. A stream keeps the number it starts with
+# and runs that many tasks a batch, however many shuffles of stored tables use.
+STATE_PARTITIONS = 16
+PARTITIONS_CONF = "spark.sql.shuffle.partitions"
+
+
+def _start(
+    df: DataFrame, mode: str, writer, checkpoint: str, trigger: dict | None, name: str,
+    state_partitions: int = STATE_PARTITIONS,
+):
+    conf = df.sparkSession.conf
+    usual = conf.get(PARTITIONS_CONF)
+    conf.set(PARTITIONS_CONF, min(state_partitions, int(usual)))
+    try:
+        return (
+            df.writeStream.outputMode(mode)
+            .foreachBatch(writer)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW))
+            .queryName(name)
+            .start()
+        )
+    finally:
+        conf.set(PARTITIONS_CONF, usual)
 
 
 # ---------------------------------------------------------------- flights
