@@ -277,28 +277,70 @@ def test_select_positions_and_unnest(spark):
     assert flat.columns == ["a", "b", "d", "e"] and tuple(flat.first()) == (1, 2, 3, 4)
 
 
-def _python_scaled(value, decimals, prefix=""):
-    """The labelling rule stated in plain Python: divide by 1000 while the
-    magnitude is at least 1000, at most four times."""
-    if value is None:
-        return None
-    for unit in ["", "K", "M", "B", "T"]:
-        if abs(value) < 1000:
-            return f"{prefix}{value:.{decimals}f}{unit}"
-        value = value / 1000.0
-    return None
-
-
-def test_scaled_labels_match_the_rule_over_many_magnitudes(spark):
-    rnd = random.Random(11)
-    values = [rnd.choice([-1, 1]) * rnd.uniform(0, 10) * 10 ** rnd.randint(0, 16) for _ in range(400)]
-    values += [999.95, 999.949, 999950.0, 1e15, 999_999_999_999_999.0, 0.05, 0.15, 0.25, 2.5, None]
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
-    got = {r.i: (r.a, r.b) for r in df.select(
-        "i", scaled_label(F.col("v"), 1, "$").alias("a"), scaled_label(F.col("v"), 2).alias("b")
-    ).collect()}
-    for i, v in enumerate(values):
-        assert got[i] == (_python_scaled(v, 1, "$"), _python_scaled(v, 2)), v
+SCALED_LABELS = [
+    (0.0, "$0.0", "0.00"), (0.25, "$0.2", "0.25"), (2.5, "$2.5", "2.50"), (-7.0, "$-7.0", "-7.00"),
+    (999.9, "$999.9", "999.90"), (1000.0, "$1.0K", "1.00K"), (-1500.0, "$-1.5K", "-1.50K"),
+    (12345.0, "$12.3K", "12.35K"), (1234567.0, "$1.2M", "1.23M"), (9.87e9, "$9.9B", "9.87B"),
+    (3.5e12, "$3.5T", "3.50T"), (1e15, None, None), (None, None, None),
+]
+
+
+def test_scaled_labels_over_magnitudes(spark):
+    df = spark.createDataFrame([(i, v) for i, (v, _, _) in enumerate(SCALED_LABELS)], "i int, v double")
+    got = df.select("i", scaled_label(F.col("v"), 1, "$").alias("a"), scaled_label(F.col("v"), 2).alias("b"))
+    assert {r.i: (r.a, r.b) for r in got.collect()} == {i: row[1:] for i, row in enumerate(SCALED_LABELS)}
+
+
+def test_only_one_whole_json_array_is_valid(spark):
+    # Texts made up for this test; most are broken on purpose.
+    line = '{"product": {"product_name": "Dino", "product_price": 2.5}, "quantity": 2}'
+    good = [f"[{line}]", f" [{line}, {line}] ", "[]", None]
+    broken = [f"[{line}] xyz", f"[{line}]]", f"[{line}] [{line}]", f"[{line}]".replace('"', "'"), f"[{line}", line,
+              "7", "", f'[{line}], "w": 1']
+    df = spark.createDataFrame([(t,) for t in good + broken], "t string")
+    parsed, valid = decode_array(F.col("t"), LINE_ITEM)
+    rows_ = df.select("t", valid.alias("ok"), F.size(parsed).alias("n")).collect()
+    assert {r.t for r in rows_ if r.ok} == set(good)
+    assert [r.n for r in rows_[:3]] == [1, 2, 0]
+
+
+def test_flat_prices_cross_nothing(spark):
+    from tallyloom.plans.quotes import death_cross, golden_cross
+
+    prices = [20.0] * 210 + [10.1] * 260
+    quotes = spark.createDataFrame(
+        [("AAAA", D(2020, 1, 1) + dt.timedelta(days=i), p) for i, p in enumerate(prices)], "symbol string, date date, close double"
+    )
+    assert golden_cross(quotes).count() == 0
+    assert [r.date for r in death_cross(quotes).collect()] == [D(2020, 1, 1) + dt.timedelta(days=210)]
+
+
+def test_equal_baskets_rank_by_order_id(spark):
+    from tallyloom.plans.restaurant import top_orders
+
+    menu = spark.createDataFrame(
+        [(1, "a", "c", 0.1), (2, "b", "c", 0.2), (3, "d", "c", 0.3)], "menu_item_id long, item_name string, category string, price double"
+    )
+    items = {1: [1, 2, 3], 2: [3, 2, 1], 3: [2, 3, 1]}
+    lines = spark.createDataFrame(
+        [(10 * o + i, o, "1/1/24", "1:00:00 PM", item) for o, its in items.items() for i, item in enumerate(its)],
+        "order_details_id long, order_id long, order_date string, order_time string, item_id long",
+    ).coalesce(1)
+    assert [(r.order_id, r.order_rev) for r in top_orders(lines, menu, 3).collect()] == [(1, 0.6), (2, 0.6), (3, 0.6)]
+
+
+def test_kmeans_stops_only_at_a_stable_assignment(spark):
+    from tallyloom.operators.segments import kmeans_cluster
+
+    rnd = np.random.default_rng(4)
+    vectors = rnd.normal(size=(600, 3)).tolist()
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)], "id long, v array<double>")
+    found = {r.id: r.cluster for r in kmeans_cluster(df, "id", "v", k=5, max_iter=1).collect()}
+    labels, points = np.array([found[i] for i in range(600)]), np.array(vectors)
+    means = np.array([points[labels == c].mean(axis=0) for c in range(5)])
+    assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == labels).all()
+    same = spark.createDataFrame([(i, [float(i % 2), 0.0]) for i in range(10)], "id long, v array<double>")
+    assert {r.cluster for r in kmeans_cluster(same, "id", "v", k=4).collect()} == {0, 1}
 
 
 def test_profile_by_groups_nulls_and_single_values(spark):

@@ -4,6 +4,7 @@ arrivals; the final tables must equal the batch results."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -95,6 +96,8 @@ def test_retail_monthly_summary_takes_late_rows(spark):
         spark.createDataFrame(rows_, TOY_SALES).write.parquet(f"{base}/src/part-{i}")
         sinks.run_to_end(jobs.start_retail_monthly_summary(
             spark, f"{base}/src/*", products, stores, f"{base}/ckpt", f"{base}/out"))
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(os.listdir(f"{base}/ckpt/state/0")) - 1 == min(jobs.STATE_PARTITIONS, usual)  # and its metadata
     got = sinks.latest_snapshot(spark, f"{base}/out")
     model = retail.sales_model(lower_names(spark.createDataFrame(every, TOY_SALES)), products, stores)
     assert_same_rows(spark_rows(got), spark_rows(retail.monthly_summary(model)))
@@ -110,6 +113,10 @@ def test_replayed_batch_counts_once(spark):
     write(first, 0)
     write(first, 0)  # the same batch written again after a simulated crash
     write(second, 1)
+    # Attempts that a crash cut short, with names before and after all others.
+    for name in ("a0", "az"):
+        spark.createDataFrame([(1, "a")], "id long, v string").write.parquet(f"{base}/out/batch_id=0/attempt={name}")
+        spark.createDataFrame([], "id long, v string").write.parquet(f"{base}/out/batch_id=2/attempt={name}")
     got = sorted(tuple(r) for r in sinks.appended_rows(spark, f"{base}/out").collect())
     assert got == [(1, "a"), (2, "b"), (3, "c")]
     assert sorted(tuple(r) for r in sinks.latest_snapshot(spark, f"{base}/out").collect()) == [(3, "c")]
