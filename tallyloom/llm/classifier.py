@@ -117,7 +117,7 @@ def fit_linear(rows: Sequence[np.ndarray], target: np.ndarray, rounds: int = 300
     return weights
 
 
-def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int = 50_000, sure: float = 0.95, reject: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int = 25_000, sure: float = 0.95, reject: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``score`` (0 good to 1 bad), ``kept`` for every row of ``docs``.
 
     ``labels`` (``id``, ``poor``, ``toxic`` booleans) are people's votes; nulls

@@ -137,7 +137,7 @@ class Segment:
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """``id``, ``spans`` (kind, start, end in code points) for every row of
-    ``docs``, with the columns named in ``keep``.
+    ``docs``, with the columns named in ``keep`` (none of them ``id`` or ``spans``).
 
     Matches of one rule never overlap; those of different rules may. Null and
     empty texts have no spans.
@@ -171,17 +171,21 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "
 def redact(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[SECRET]", text_col: str = "text") -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mark``; overlapping
     secrets share one mark. Other columns and null texts stay as they are."""
-    found = find_secrets(docs.withColumn("__none", F.lit(None).cast("int")), rules, "__none", text_col, docs.columns)
+    # Numbered names, as the columns of ``docs`` may clash with those of the spans.
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    column = numbered.columns[[c.lower() for c in docs.columns].index(text_col.lower())]
+    found = find_secrets(numbered.withColumn("none", F.lit(0)), rules, "none", column, numbered.columns)
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("a"), s["end"].alias("b"))))
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def copy(done, span):
-        gap = F.substring(text_col, done["at"] + 1, F.greatest(span["a"] - done["at"], F.lit(0)))
+        gap = F.substring(column, done["at"] + 1, F.greatest(span["a"] - done["at"], F.lit(0)))
         text = F.when(span["a"] >= done["at"], F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"])
         return F.struct(text.alias("text"), F.greatest(done["at"], span["b"]).alias("at"))
 
-    clean = F.aggregate(ordered, nothing, copy, lambda d: F.concat(d["text"], F.substr(text_col, d["at"] + 1)))
-    return found.withColumn(text_col, F.when(F.size("spans") > 0, clean).otherwise(F.col(text_col))).select(docs.columns)
+    clean = F.aggregate(ordered, nothing, copy, lambda d: F.concat(d["text"], F.substr(column, d["at"] + 1)))
+    found = found.withColumn(column, F.when(F.size("spans") > 0, clean).otherwise(F.col(column)))
+    return found.select(numbered.columns).toDF(*docs.columns)
 
 
 def run_find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
