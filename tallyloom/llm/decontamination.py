@@ -106,7 +106,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, si
     found = None
     for part in range(parts):
         some = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).toPandas()
-        some = some[some["text"].map(lambda t: bool(t.split()))]
+        some = some[some["text"].map(lambda t: bool(t.split())).astype(bool)]
         known = Benchmark(some["item_id"].tolist(), some["text"].tolist(), shingle_words, radius)
         rows = docs.select(F.col(id_col).cast("long").alias("id"), text_bytes(text_col).alias("text"))
         leaks = rows.mapInPandas(_searcher(docs.sparkSession.sparkContext.broadcast(known), similarity), MATCHES)
