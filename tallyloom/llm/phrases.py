@@ -25,17 +25,34 @@ def mixed(values: np.ndarray) -> np.ndarray:
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-def rolling_hashes(data: np.ndarray, doublings: int) -> list[np.ndarray]:
-    """Polynomial hashes of all grams of 1, 2, 4, ... bytes, by their start."""
-    levels, base = [BYTE_CODES[data]], BASE
-    for k in range(doublings):
-        low, width = levels[-1], 1 << k
-        levels.append(low[:-width] * np.uint64(base) + low[width:] if len(low) > width else low[:0])
-        base = base * base % (1 << 64)
+def doubled(hashes: np.ndarray, level: int) -> np.ndarray:
+    """Polynomial hashes of all grams of ``2**(level + 1)`` bytes, by their
+    start, from those of ``2**level`` bytes."""
+    width = 1 << level
+    if len(hashes) <= width:
+        return hashes[:0]
+    return hashes[:-width] * np.uint64(pow(BASE, width, 1 << 64)) + hashes[width:]
+
+
+def gram_hashes(data: bytes) -> np.ndarray:
+    """Rolling hashes of all grams of ``2**GRAM_LEVEL`` bytes."""
+    grams = BYTE_CODES[np.frombuffer(data, np.uint8)]
+    for level in range(GRAM_LEVEL):
+        grams = doubled(grams, level)
+    return grams
+
+
+def wide_hashes(grams: np.ndarray, window: int) -> dict[int, np.ndarray]:
+    """Hashes by level, as ``range_hashes`` needs them for ``window`` to twice as many bytes."""
+    levels = {}
+    for level in range(GRAM_LEVEL, (2 * window).bit_length()):
+        if level >= window.bit_length() - 1:
+            levels[level] = grams
+        grams = doubled(grams, level)
     return levels
 
 
-def range_hashes(levels: list[np.ndarray], start: np.ndarray, length: np.ndarray) -> np.ndarray:
+def range_hashes(levels: dict[int, np.ndarray], start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Hash of each ``data[start:start+length]``, from two overlapping grams."""
     out = np.empty(len(start), np.uint64)
     level = np.frexp(length.astype(float))[1] - 1
