@@ -10,25 +10,20 @@ everything present and stop, which suits scheduled runs; pass
 ``trigger={"processingTime": "1 minute"}`` to keep one running.
 
 State stays bounded by the result size: the aggregates keep one row per
-month, and the activity job keeps, per user, only the start and end of each
-run (not the events).
+month, and the activity job keeps, per user, the distinct active days (not the
+events).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tallyloom.functions.columns import coalesce_zero
 from tallyloom.operators.aggregates import rows, status_counts, with_rates
 from tallyloom.plans.flights import STATUS_COUNTS, flights_model
 from tallyloom.plans.retail import sales_model
-from tallyloom.plans.streaks import RUN_COLUMNS
+from tallyloom.plans.streaks import activity_streaks
 from tallyloom.plans.web_orders import flatten
 from tallyloom.sources.schemas import FLIGHTS, TOY_SALES, WEB_ORDERS
 from tallyloom.sources.tables import lower_names
@@ -152,69 +147,19 @@ def start_web_orders_flatten(
 
 # ---------------------------------------------------------------- activity runs
 
-RUN_SCHEMA = "user_id long, user_name string, streak long, streak_len long, start date, end date"
-RUN_STATE = "user_name string, starts array<int>, ends array<int>"
-EPOCH = dt.date(1970, 1, 1)
-
+def active_days(activity: DataFrame) -> DataFrame:
+    """Each user's distinct active days, kept current in streaming state.
 
-def merge_runs(starts: list[int], ends: list[int], days) -> tuple[list[int], list[int]]:
-    """Merge day numbers into sorted, non-overlapping runs of consecutive days.
-
-    A new day may extend a run at either end, fall inside one, or join two
-    runs separated by exactly that day.
+    ``activity`` is a streaming frame with ``user_id, user_name, date``; rows
+    without a user or date are ignored. A user known by several names keeps the
+    first in text order.
     """
-    spans = sorted(list(zip(starts, ends)) + [(d, d) for d in set(days)])
-    out_s: list[int] = []
-    out_e: list[int] = []
-    for s, e in spans:
-        if out_e and s <= out_e[-1] + 1:
-            out_e[-1] = max(out_e[-1], e)
-        else:
-            out_s.append(s)
-            out_e.append(e)
-    return out_s, out_e
-
-
-def _update_user_runs(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (user_id,) = key
-    days: set[int] = set()
-    name = None
-    for pdf in batches:
-        days.update(int(d) for d in pdf["day"])
-        if name is None and len(pdf):
-            name = pdf["user_name"].iloc[0]
-    if state.exists:
-        old_name, starts, ends = state.get
-        name = old_name if old_name is not None else name
-        starts, ends = list(starts), list(ends)
-    else:
-        starts, ends = [], []
-    starts, ends = merge_runs(starts, ends, days)
-    state.update((name, starts, ends))
-    yield pd.DataFrame(
-        {
-            "user_id": [user_id] * len(starts),
-            "user_name": [name] * len(starts),
-            "streak": list(range(1, len(starts) + 1)),
-            "streak_len": [e - s + 1 for s, e in zip(starts, ends)],
-            "start": [EPOCH + dt.timedelta(days=s) for s in starts],
-            "end": [EPOCH + dt.timedelta(days=e) for e in ends],
-        }
-    )
+    known = activity.filter(F.col("user_id").isNotNull() & F.col("date").isNotNull())
+    return known.groupBy("user_id").agg(F.min("user_name").alias("user_name"), F.collect_set("date").alias("days"))
 
 
-def activity_runs_stream(activity: DataFrame) -> DataFrame:
-    """Per-user runs of consecutive active days, kept in streaming state.
-
-    ``activity`` is a streaming frame with ``user_id, user_name, date``. Each
-    batch emits the full current run list of every user it touched.
-    """
-    days = activity.filter(F.col("user_id").isNotNull() & F.col("date").isNotNull()).select(
-        "user_id", "user_name", F.unix_date("date").alias("day")
-    )
-    return days.groupBy("user_id").applyInPandasWithState(
-        _update_user_runs, RUN_SCHEMA, RUN_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+def _runs_of_days(users: DataFrame) -> DataFrame:
+    return activity_streaks(users.select("user_id", "user_name", F.explode("days").alias("date")))
 
 
 def start_activity_runs(
@@ -222,5 +167,5 @@ def start_activity_runs(
 ):
     """Maintain activity runs from a streaming activity frame; read the current
     run table with ``latest_per_key(spark, output, ['user_id'])``."""
-    runs = activity_runs_stream(activity).select(*RUN_COLUMNS)
-    return _start(runs, "update", batch_writer(output), checkpoint, trigger, "activity_runs")
+    days = active_days(activity)
+    return _start(days, "update", batch_writer(output, _runs_of_days), checkpoint, trigger, "activity_runs")

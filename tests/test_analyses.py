@@ -12,7 +12,6 @@ from tallyloom.operators.segments import gaussian_jitter, kmeans_cluster, pca_fi
 from tallyloom.plans import flights, restaurant, retail, streaks, viewing, web_orders
 from tallyloom.sources.schemas import FLIGHTS
 from tallyloom.sources.tables import lower_names
-from tallyloom.streaming.jobs import merge_runs
 
 D = dt.date
 
@@ -70,13 +69,6 @@ def test_streaks_repeats_count_once(spark):
     assert [(r.streak, r.streak_len) for r in board] == [(2, 1)]
 
 
-def test_merge_runs_joins_and_extends():
-    starts, ends = merge_runs([], [], [1, 2, 5])
-    assert (starts, ends) == ([1, 5], [2, 5])
-    assert merge_runs(starts, ends, [3, 4]) == ([1], [5])
-    assert merge_runs([1], [5], [7, 3]) == ([1, 7], [5, 7])
-
-
 def test_monthly_sales_change_rule(spark):
     sales = spark.createDataFrame(
         [(1, D(2023, 11, 3), 1, 1, 10), (2, D(2023, 12, 3), 1, 1, 15), (3, D(2024, 2, 3), 1, 1, 12)],
@@ -208,27 +200,21 @@ def test_busiest_origin_unknown_matches_nothing(spark):
                                 {"day_of_week": [6, 7]}, {"city": cities}).count() == 0
 
 
-def test_merge_runs_matches_brute_force():
-    from hypothesis import given, settings
-    from hypothesis import strategies as st
+def test_runs_match_brute_force(spark):
+    import random
 
-    def brute(days):
-        runs, prev = [], None
-        for d in sorted(days):
-            if prev is not None and d == prev + 1:
+    rnd = random.Random(11)
+    first = D(2024, 2, 20)
+    days = {u: [rnd.randint(0, 60) for _ in range(rnd.randint(1, 60))] for u in range(300)}
+    log = [(u, "n", first + dt.timedelta(d)) for u, seen in days.items() for d in seen]
+    want = set()
+    for user, seen in days.items():
+        runs = []
+        for d in sorted(set(seen)):
+            if runs and d == runs[-1][1] + 1:
                 runs[-1][1] = d
             else:
                 runs.append([d, d])
-            prev = d
-        return [r[0] for r in runs], [r[1] for r in runs]
-
-    @settings(max_examples=300, deadline=None)
-    @given(st.lists(st.lists(st.integers(0, 60), max_size=15), max_size=6))
-    def check(batches):
-        starts, ends, seen = [], [], set()
-        for days in batches:
-            starts, ends = merge_runs(starts, ends, days)
-            seen.update(days)
-        assert (starts, ends) == brute(seen)
-
-    check()
+        want |= {(user, i + 1, b - a + 1, a, b) for i, (a, b) in enumerate(runs)}
+    found = streaks.activity_streaks(spark.createDataFrame(log, "user_id long, user_name string, date date")).collect()
+    assert {(r.user_id, r.streak, r.streak_len, (r.start - first).days, (r.end - first).days) for r in found} == want
