@@ -284,7 +284,8 @@ def quality_check(
 ) -> tuple[DataFrame, DataFrame]:
     """``(stats, quarantine)``: one row of counts (rows, distinct sale ids,
     repeated rows, rows with an unknown product or store; a null id is
-    unknown) and the rows whose product or store is unknown."""
+    unknown) and the rows whose product or store is unknown. The rows are
+    shuffled once, by sale id; equal rows and equal ids then meet in place."""
     known_p = bounded_broadcast(products.select(F.col("product_id").alias("__pid"), F.lit(True).alias("__p_ok")))
     known_s = bounded_broadcast(stores.select(F.col("store_id").alias("__sid"), F.lit(True).alias("__s_ok")))
     flagged = (
@@ -293,13 +294,18 @@ def quality_check(
         .withColumns({"unknown_product": F.col("__p_ok").isNull(), "unknown_store": F.col("__s_ok").isNull()})
         .drop("__pid", "__sid", "__p_ok", "__s_ok")
     )
-    whole = F.struct(*[F.col(c) for c in sales.columns])
-    stats = flagged.agg(
-        rows().alias("row_count"),
-        F.count_distinct("sale_id").alias("distinct_sale_ids"),
-        (rows() - F.count_distinct(whole)).alias("repeat_rows"),
-        F.count_if("unknown_product").alias("unknown_product_rows"),
-        F.count_if("unknown_store").alias("unknown_store_rows"),
+    unknown = ["unknown_product", "unknown_store"]
+    per_row = flagged.repartition("sale_id").groupBy(*sales.columns).agg(
+        rows().alias("n"), *[F.count_if(c).alias(c) for c in unknown]
+    )
+    per_sale = per_row.groupBy("sale_id").agg(
+        F.sum("n").alias("n"), (F.sum("n") - rows()).alias("repeats"), *[F.sum(c).alias(c) for c in unknown]
+    )
+    stats = per_sale.agg(
+        coalesce_zero(F.sum("n")).alias("row_count"),
+        F.count("sale_id").alias("distinct_sale_ids"),
+        coalesce_zero(F.sum("repeats")).alias("repeat_rows"),
+        *[coalesce_zero(F.sum(c)).alias(f"{c}_rows") for c in unknown],
     )
     quarantine = flagged.filter(F.col("unknown_product") | F.col("unknown_store"))
     return stats, quarantine
