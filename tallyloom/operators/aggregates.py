@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from tallyloom.functions.columns import safe_ratio
 
 
-def rows() -> Column:
-    """Row count, nulls included."""
-    return F.count(F.lit(1))
+def rows(weight: str | None = None) -> Column:
+    """Row count, nulls included. Where each row already stands for several,
+    ``weight`` names the column that says how many."""
+    return F.coalesce(F.sum(weight), F.lit(0)) if weight else F.count(F.lit(1))
+
+
+def rows_where(test: Column, weight: str | None = None) -> Column:
+    """Number of rows that pass ``test``, counted like ``rows``."""
+    return F.coalesce(F.sum(F.when(test, F.col(weight))), F.lit(0)) if weight else F.count_if(test)
 
 
 def status_counts(
@@ -27,14 +33,15 @@ def status_counts(
     column: str,
     values: Mapping[str, str],
     total: str = "total",
+    weight: str | None = None,
 ) -> DataFrame:
     """Total rows plus one filtered count per value, in one aggregation.
 
     ``values`` maps an output column name to the value it counts. With no keys
     the result is exactly one row, also for empty input.
     """
-    aggs = [rows().alias(total)]
-    aggs += [F.count_if(F.col(column) == F.lit(v)).alias(name) for name, v in values.items()]
+    aggs = [rows(weight).alias(total)]
+    aggs += [rows_where(F.col(column) == F.lit(v), weight).alias(name) for name, v in values.items()]
     grouped = df.groupBy(*keys) if keys else df
     return grouped.agg(*aggs)
 

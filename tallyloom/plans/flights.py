@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import classify, safe_ratio
 from tallyloom.functions.labels import percent_label, scaled_label
-from tallyloom.operators.aggregates import rows, share_of_total, status_counts, with_rates
+from tallyloom.operators.aggregates import rows, rows_where, share_of_total, status_counts, with_rates
 from tallyloom.operators.filters import apply_tests, merge_slicers
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.profiling import approx_quantiles, profile, profile_sql
@@ -60,6 +60,10 @@ KPI_COLUMNS = [
 ]
 
 
+# What the summaries group by and the slicers filter on.
+SUMMARY_KEYS = ["month", "day_of_week", "city", "airline_name", "status", "cancelled", "cancellation_description"]
+
+
 def flight_status() -> F.Column:
     """'Canceled' if cancelled = 1, else 'Delayed' if the departure delay is
     positive, else 'On-Time' (a null delay is on time; no grace period)."""
@@ -123,59 +127,61 @@ def cross_filter(
     ).select(*CROSS_FILTER_COLUMNS)
 
 
-def monthly_status(rows_: DataFrame) -> DataFrame:
+# The summaries count flights. They take flight rows, or rows that each stand
+# for the number of flights in the column ``weight``.
+def monthly_status(rows_: DataFrame, weight: str | None = None) -> DataFrame:
     """Per month: total, per-status counts and their rates."""
-    counts = status_counts(rows_, ["month"], "status", STATUS_COUNTS)
+    counts = status_counts(rows_, ["month"], "status", STATUS_COUNTS, weight=weight)
     return with_rates(counts, list(STATUS_COUNTS), "total").select(
         "month", "total", "ontime", "delayed", "canceled",
         "pct_ontime", "pct_delayed", "pct_canceled",
     )
 
 
-def top_cities(rows_: DataFrame, k: int = 10) -> DataFrame:
+def top_cities(rows_: DataFrame, k: int = 10, weight: str | None = None) -> DataFrame:
     """The ``k`` origin cities with most flights; unmatched origins are left out
     and same-named cities in different states merge."""
-    counts = rows_.filter(F.col("city").isNotNull()).groupBy("city").agg(rows().alias("total"))
+    counts = rows_.filter(F.col("city").isNotNull()).groupBy("city").agg(rows(weight).alias("total"))
     return top_k(counts, [desc("total"), asc("city")], k)
 
 
-def airline_delay_rate(rows_: DataFrame, k: int = 10) -> DataFrame:
+def airline_delay_rate(rows_: DataFrame, k: int = 10, weight: str | None = None) -> DataFrame:
     """The ``k`` carriers with the highest delayed share; cancelled flights count
     in the total, and codes with no carrier form one null-named group."""
     counts = rows_.groupBy("airline_name").agg(
-        rows().alias("total"), F.count_if(F.col("status") == DELAYED).alias("delayed")
+        rows(weight).alias("total"), rows_where(F.col("status") == DELAYED, weight).alias("delayed")
     )
     rated = counts.withColumn("pct_delayed", safe_ratio("delayed", "total"))
     return top_k(rated, [desc("pct_delayed"), asc("airline_name")], k)
 
 
-def cancel_by_weekday(rows_: DataFrame) -> DataFrame:
+def cancel_by_weekday(rows_: DataFrame, weight: str | None = None) -> DataFrame:
     counts = (
-        rows_.filter(F.col("cancelled") == 1).groupBy("day_of_week").agg(rows().alias("canceled"))
+        rows_.filter(F.col("cancelled") == 1).groupBy("day_of_week").agg(rows(weight).alias("canceled"))
     )
     return share_of_total(counts, "canceled", "pct_total")
 
 
-def cancel_reasons(rows_: DataFrame) -> DataFrame:
+def cancel_reasons(rows_: DataFrame, weight: str | None = None) -> DataFrame:
     """Count and share per cancellation description; rows with no known reason
     are left out (the test is on the reason, not on the status)."""
     counts = (
         rows_.filter(F.col("cancellation_description").isNotNull())
         .groupBy("cancellation_description")
-        .agg(rows().alias("canceled"))
+        .agg(rows(weight).alias("canceled"))
     )
     return share_of_total(counts, "canceled", "pct_total")
 
 
-def status_share(rows_: DataFrame) -> DataFrame:
-    counts = rows_.groupBy("status").agg(rows().alias("total"))
+def status_share(rows_: DataFrame, weight: str | None = None) -> DataFrame:
+    counts = rows_.groupBy("status").agg(rows(weight).alias("total"))
     return share_of_total(counts, "total", "pct_of_total")
 
 
-def kpis(rows_: DataFrame) -> DataFrame:
+def kpis(rows_: DataFrame, weight: str | None = None) -> DataFrame:
     """Exactly one row (also for empty input): total, per-status counts, rates
     (null when the total is 0)."""
-    counts = status_counts(rows_, [], "status", STATUS_COUNTS)
+    counts = status_counts(rows_, [], "status", STATUS_COUNTS, weight=weight)
     return with_rates(counts, list(STATUS_COUNTS), "total").select(*KPI_COLUMNS)
 
 
@@ -333,6 +339,36 @@ def run_delay_by_hour(
     return delay_by_hour(filtered_flights(*_inputs(spark, data_dir), level1, level2))
 
 
+def knock_on_delays(flights: DataFrame) -> DataFrame:
+    """Per carrier: how many flights had an aircraft that came in late or on
+    time, and the share of each that left late.
+
+    The inbound flight is the aircraft's latest one scheduled earlier on the same
+    day whose arrival delay is known; flights without one, cancelled flights and
+    flights of unknown aircraft are left out. Exact repeats count once. Rows are
+    shuffled once, by aircraft and day.
+    """
+    aircraft_day = ["tail_number", "year", "month", "day"]
+    flown = flights.filter("tail_number IS NOT NULL AND cancelled != 1").repartition(*aircraft_day).distinct()
+    earlier = Window.partitionBy(*aircraft_day).orderBy("scheduled_departure").rangeBetween(Window.unboundedPreceding, -1)
+    arrived = F.when(F.col("arrival_delay").isNotNull(), F.struct("scheduled_departure", "arrival_delay"))
+    paired = flown.withColumn("inbound", F.max(arrived).over(earlier)).filter("inbound IS NOT NULL")
+    late, left_late = F.col("inbound.arrival_delay") > 0, F.coalesce(F.col("departure_delay") > 0, F.lit(False))
+    counts = paired.groupBy("airline").agg(
+        F.count_if(late).alias("after_late"), F.count_if(late & left_late).alias("late_late"),
+        F.count_if(~late).alias("after_ontime"), F.count_if(~late & left_late).alias("ontime_late"),
+    )
+    return counts.select(
+        "airline",
+        "after_late", safe_ratio("late_late", "after_late").alias("pct_delayed_after_late"),
+        "after_ontime", safe_ratio("ontime_late", "after_ontime").alias("pct_delayed_after_ontime"),
+    )
+
+
+def run_knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return knock_on_delays(read_table(spark, data_dir, "flights"))
+
+
 def run_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_labels(run_kpis(spark, data_dir))
 
@@ -358,9 +394,9 @@ def delay_report(
 ) -> DataFrame:
     """The whole dashboard job.
 
-    Writes the enriched model once, then computes every summary from that
-    written table (so the joins run once and later stages read only the
-    columns they need), writes the six summary tables and the KPI row under
+    Writes the enriched model once, counts its flights once by everything that
+    a summary or slicer looks at, computes every summary from those counts, and
+    writes them, the six summary tables and the KPI row under
     ``out_dir`` (a new folder under the shared folder by default), and returns
     the KPI row as read back from its table.
     """
@@ -370,16 +406,18 @@ def delay_report(
         f"{out}/enriched"
     )
     model = spark.read.parquet(f"{out}/enriched")
-    level1_rows = apply_tests(model, merge_slicers(level1))
-    both = apply_tests(model, merge_slicers(level1, level2))
+    model.groupBy(*SUMMARY_KEYS).agg(rows().alias("flights")).write.parquet(f"{out}/flight_counts")
+    counts = spark.read.parquet(f"{out}/flight_counts")
+    level1_rows = apply_tests(counts, merge_slicers(level1))
+    both = apply_tests(counts, merge_slicers(level1, level2))
     tables = {
-        "monthly_status": monthly_status(both),
-        "top_cities": top_cities(level1_rows),
-        "airline_delay_rate": airline_delay_rate(level1_rows),
-        "cancel_by_weekday": cancel_by_weekday(level1_rows),
-        "cancel_reasons": cancel_reasons(both),
-        "status_share": status_share(both),
-        "kpis": kpis(both),
+        "monthly_status": monthly_status(both, weight="flights"),
+        "top_cities": top_cities(level1_rows, weight="flights"),
+        "airline_delay_rate": airline_delay_rate(level1_rows, weight="flights"),
+        "cancel_by_weekday": cancel_by_weekday(level1_rows, weight="flights"),
+        "cancel_reasons": cancel_reasons(both, weight="flights"),
+        "status_share": status_share(both, weight="flights"),
+        "kpis": kpis(both, weight="flights"),
     }
     write_tables(tables, out)
     return spark.read.parquet(f"{out}/kpis")
@@ -390,6 +428,20 @@ def run_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- oracles
+
+KNOCK_ON_DELAYS_SQL = """
+WITH flown AS (
+  SELECT row_number() OVER () AS id, * FROM (SELECT DISTINCT * FROM flights WHERE TAIL_NUMBER IS NOT NULL AND CANCELLED <> 1)
+), paired AS (
+  SELECT a.AIRLINE AS airline, coalesce(a.DEPARTURE_DELAY > 0, false) AS left_late, b.ARRIVAL_DELAY > 0 AS late
+  FROM flown a JOIN flown b ON a.TAIL_NUMBER = b.TAIL_NUMBER AND a.YEAR = b.YEAR AND a.MONTH = b.MONTH AND a.DAY = b.DAY
+   AND b.SCHEDULED_DEPARTURE < a.SCHEDULED_DEPARTURE AND b.ARRIVAL_DELAY IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY b.SCHEDULED_DEPARTURE DESC, b.ARRIVAL_DELAY DESC) = 1
+)
+SELECT airline, count(*) FILTER (late) AS after_late, avg(left_late::INT) FILTER (late) AS pct_delayed_after_late,
+       count(*) FILTER (NOT late) AS after_ontime, avg(left_late::INT) FILTER (NOT late) AS pct_delayed_after_ontime
+FROM paired GROUP BY airline
+"""
 # DuckDB SQL over the raw tables (registered under their names), stating what
 # each query returns.
 

@@ -34,17 +34,22 @@ def rolling_close_means(quotes: DataFrame, fast: int = 50, slow: int = 200) -> D
     )
 
 
-def _crossings(quotes: DataFrame, fast: int, slow: int, rising: bool) -> DataFrame:
-    """Rows on which one mean has passed the other since the symbol's previous
-    row. The means are compared as exact decimal sums: rounding of the printed
-    means makes no crossing where a price stays flat."""
+def _with_exact_means(quotes: DataFrame, fast: int, slow: int) -> DataFrame:
+    """The rolling means, and beside them exact decimal sums ``__fast`` and
+    ``__slow`` on one scale. Comparing those, rounding of the printed means
+    makes no crossing where a price stays flat."""
     marked = rolling_close_means(quotes, fast, slow).withColumn("__exact", F.col("close").cast("decimal(20,8)"))
-    marked = marked.withColumns(
+    return marked.withColumns(
         {
             "__fast": rolling_sum_exact("__exact", KEYS, ORDER, fast) * F.lit(slow),
             "__slow": rolling_sum_exact("__exact", KEYS, ORDER, slow) * F.lit(fast),
         }
     )
+
+
+def _crossings(quotes: DataFrame, fast: int, slow: int, rising: bool) -> DataFrame:
+    """Rows on which one mean has passed the other since the symbol's previous row."""
+    marked = _with_exact_means(quotes, fast, slow)
     sides = ("__fast", "__slow") if rising else ("__slow", "__fast")
     marked = marked.withColumn("__cross", crosses_above(*sides, KEYS, ORDER))
     return marked.filter(F.col("__cross")).select("symbol", "date", "close", "ma_50", "ma_200")
@@ -62,6 +67,31 @@ def death_cross(quotes: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame
     return _crossings(quotes, fast, slow, rising=False).withColumn("death_cross", F.col("ma_50"))
 
 
+def crossover_backtest(quotes: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
+    """What trading on crossings would have earned: one row per golden cross.
+
+    A symbol is bought at the close of a golden cross and sold at that of its
+    first later row on which the fast mean is no longer above the slow one.
+    Sale and return are null while no such row exists; the return is also null
+    for a purchase at 0.
+    """
+    marked = _with_exact_means(quotes, fast, slow)
+    below = F.col("ma_50").isNotNull() & F.col("ma_200").isNotNull() & (F.col("__fast") <= F.col("__slow"))
+    # Latest row first, so that the last one seen is the nearest later row.
+    later = Window.partitionBy(*KEYS).orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    marked = marked.withColumn("__cross", crosses_above("__fast", "__slow", KEYS, ORDER)).withColumn(
+        "__sale", F.last(F.when(below, F.struct("date", "close")), ignorenulls=True).over(later)
+    )
+    return marked.filter("__cross").select(
+        "symbol",
+        F.col("date").alias("buy_date"),
+        F.col("close").alias("buy_close"),
+        F.col("__sale.date").alias("sell_date"),
+        F.col("__sale.close").alias("sell_close"),
+        (F.try_divide("__sale.close", "close") - F.lit(1.0)).alias("trade_return"),
+    )
+
+
 def max_drawdown(quotes: DataFrame) -> DataFrame:
     """Per symbol: the largest fall from a running peak close to a later close
     (``max_drawdown`` = close / peak - 1, 0 when the price never fell), the
@@ -86,6 +116,10 @@ def run_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return max_drawdown(read_table(spark, data_dir, "quotes"))
 
 
+def run_crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crossover_backtest(read_table(spark, data_dir, "quotes"))
+
+
 def run_death_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     return death_cross(read_table(spark, data_dir, "quotes"))
 
@@ -100,6 +134,27 @@ def run_golden_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- oracles
 
+CROSSOVER_BACKTEST_SQL = """
+WITH q AS (SELECT DISTINCT symbol, date, close, CAST(close AS DECIMAL(20,8)) AS exact FROM quotes),
+sums AS (
+  SELECT symbol, date, close,
+    CASE WHEN count(exact) OVER f50 = 50 THEN 4 * sum(exact) OVER f50 END AS fast,
+    CASE WHEN count(exact) OVER f200 = 200 THEN sum(exact) OVER f200 END AS slow
+  FROM q
+  WINDOW f50 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+         f200 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)
+), steps AS (
+  SELECT *, lag(fast) OVER s AS fast_before, lag(slow) OVER s AS slow_before
+  FROM sums WINDOW s AS (PARTITION BY symbol ORDER BY date)
+), trades AS (
+  SELECT b.symbol, b.date AS buy_date, b.close AS buy_close,
+         (SELECT min(date) FROM sums s WHERE s.symbol = b.symbol AND s.date > b.date AND s.fast <= s.slow) AS sell_date
+  FROM steps b WHERE b.fast > b.slow AND b.fast_before <= b.slow_before
+)
+SELECT t.*, s.close AS sell_close, s.close / nullif(t.buy_close, 0) - 1 AS trade_return
+FROM trades t LEFT JOIN sums s ON s.symbol = t.symbol AND s.date = t.sell_date
+"""
+
 ROLLING_CLOSE_MEANS_SQL = """
 WITH q AS (SELECT DISTINCT symbol, date, close FROM quotes)
 SELECT symbol, date, close,

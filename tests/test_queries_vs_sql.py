@@ -18,6 +18,8 @@ CASES = {
     "flights_cancel_by_weekday": (flights.run_cancel_by_weekday, flights.CANCEL_BY_WEEKDAY_SQL),
     "flights_cancel_reasons": (flights.run_cancel_reasons, flights.CANCEL_REASONS_SQL),
     "flights_status_share": (flights.run_status_share, flights.STATUS_SHARE_SQL),
+    "flights_knock_on_delays": (flights.run_knock_on_delays, flights.KNOCK_ON_DELAYS_SQL),
+    "crossover_backtest": (quotes.run_crossover_backtest, quotes.CROSSOVER_BACKTEST_SQL),
     "flights_kpis": (flights.run_kpis, flights.KPIS_SQL),
     "flights_kpi_labels": (flights.run_kpi_labels, flights.KPI_LABELS_SQL),
     "flights_slicer_options": (flights.run_slicer_options, flights.SLICER_OPTIONS_SQL),
