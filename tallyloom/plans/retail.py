@@ -311,9 +311,60 @@ def quality_check(
     return stats, quarantine
 
 
+def stock_cover(
+    inventory: DataFrame, sales: DataFrame, products: DataFrame, stores: DataFrame, days: int = 30
+) -> DataFrame:
+    """Stock on hand, its exact value and the months it lasts, per store and product.
+
+    Recent sales are those of the ``days`` days up to the latest sale date, that
+    day included. There is a row for everything in stock or recently sold,
+    unknown ids too. Copies of an inventory row count once. Cover is null without
+    a stock count or recent sales, the value without a stock count or cost.
+    """
+    keys = ["store_id", "product_id"]
+    last_day = sales.agg(F.max("date")).first()[0]
+    recent = sales.filter(F.col("date") > F.date_sub(F.lit(last_day).cast("date"), days))
+    sold = recent.groupBy(*keys).agg(coalesce_zero(F.sum("units")).alias("recent_units"))
+    stock = inventory.dropDuplicates(keys).join(sold, keys, "full")
+    stock = lookup(stock, product_dim(products), "product_id", "product_id", ["product_name", "cost_exact"])
+    stock = lookup(stock, stores, "store_id", "store_id", ["store_name"])
+    return stock.select(
+        *keys, "store_name", "product_name", "stock_on_hand",
+        coalesce_zero("recent_units").alias("recent_units"),
+        F.try_divide("stock_on_hand", F.col("recent_units").cast("double")).alias("months_cover"),
+        (F.col("stock_on_hand") * F.col("cost_exact")).alias("value_exact"),
+    )
+
+
+def stock_by_store(stock: DataFrame) -> DataFrame:
+    """Per store: the value of its stock, and how many products are sold out
+    though they sold recently."""
+    return stock.groupBy("store_id").agg(
+        F.sum("value_exact").cast("double").alias("stock_value"),
+        F.count_if((F.col("stock_on_hand") == 0) & (F.col("recent_units") > 0)).alias("sold_out_products"),
+    )
+
+
+def stock_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole stock job: fails on bad money text, writes the tables ``stock``
+    and ``stores`` under ``out_dir`` (a new folder under the shared folder by
+    default) and returns the stock table as written."""
+    out = out_dir or fresh_dir(spark, "toy_stock_report")
+    sales, products, stores = _inputs(spark, data_dir)
+    check_money(products)
+    stock_cover(read_table(spark, data_dir, "inventory"), sales, products, stores).write.parquet(f"{out}/stock")
+    stock = spark.read.parquet(f"{out}/stock")
+    stock_by_store(stock).write.parquet(f"{out}/stores")
+    return stock.withColumn("stock_value", F.col("value_exact").cast("double")).drop("value_exact")
+
+
 # ---------------------------------------------------------------- runners
 
 
+def run_stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_report(spark, data_dir)
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return (
         read_table(spark, data_dir, "toy_sales"),
@@ -433,6 +484,20 @@ def run_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- oracles
 
+TOY_STOCK_REPORT_SQL = """
+WITH sold AS (
+  SELECT Store_ID, Product_ID, sum(Units) AS units FROM toy_sales
+  WHERE Date > (SELECT max(Date) FROM toy_sales) - 30 GROUP BY ALL
+), stock AS (
+  SELECT coalesce(i.Store_ID, s.Store_ID) AS store_id, coalesce(i.Product_ID, s.Product_ID) AS product_id,
+         i.Stock_On_Hand AS stock_on_hand, CAST(coalesce(s.units, 0) AS BIGINT) AS recent_units
+  FROM (SELECT DISTINCT * FROM inventory) i FULL JOIN sold s ON i.Store_ID = s.Store_ID AND i.Product_ID = s.Product_ID
+)
+SELECT k.store_id, k.product_id, st.Store_Name AS store_name, p.Product_Name AS product_name, stock_on_hand, recent_units,
+       stock_on_hand / nullif(recent_units, 0) AS months_cover,
+       CAST(stock_on_hand * CAST(replace(replace(p.Product_Cost, '$', ''), ' ', '') AS DECIMAL(18,4)) AS DOUBLE) AS stock_value
+FROM stock k LEFT JOIN stores st ON st.Store_ID = k.store_id LEFT JOIN products p ON p.Product_ID = k.product_id
+"""
 MONEY_SQL = "CAST(replace(replace({c}, '$', ''), ' ', '') AS DECIMAL(18,4))"
 MODEL_SQL = f"""
 SELECT s.Sale_ID AS sale_id, s.Date AS date, s.Units AS units, p.Product_Name AS product_name,

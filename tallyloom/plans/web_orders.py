@@ -191,6 +191,35 @@ def flatten_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/lines")
 
 
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, however rare.
+
+    A basket is an order with its distinct product names. ``share_a`` and
+    ``share_b`` are the parts of each product's baskets that hold both; ``lift``
+    says how much oftener the pair occurs than it would by chance. Baskets are
+    built with one shuffle and kept in the shared folder for the three counts.
+    """
+    named = lines.filter(F.col("product_name").isNotNull())
+    baskets = named.groupBy("order_id").agg(F.array_sort(F.collect_set("product_name")).alias("names")).checkpoint()
+    total = baskets.count()
+    first = baskets.select("names", F.posexplode("names").alias("at", "product_a"))
+    pairs = first.select("product_a", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(rows().alias("orders"))
+    single = baskets.select(F.explode("names").alias("name")).groupBy("name").agg(rows().alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("name").alias(f"product_{side}"), F.col("n").alias(f"n_{side}")), f"product_{side}")
+    both = F.col("orders").cast("double")
+    return pairs.select(
+        "product_a", "product_b", "orders",
+        (both / F.col("n_a")).alias("share_a"), (both / F.col("n_b")).alias("share_b"),
+        (both * F.lit(total) / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+    )
+
+
+def run_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bought_together(flatten(read_table(spark, data_dir, "web_orders"))[0])
+
+
 def run_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_job(spark, data_dir)
 
@@ -300,3 +329,15 @@ SELECT p.promo_id, p.promo_name, p.start_date, p.end_date,
           FROM ({FLAT_SQL}) f WHERE f.order_date BETWEEN p.start_date AND p.end_date) AS sales
 FROM promotions p
 """
+
+WEB_PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH items AS (SELECT DISTINCT order_id, product_name AS p FROM ({WEB_ORDERS_FLATTEN_SQL}) WHERE product_name IS NOT NULL),
+single AS (SELECT p, count(*) AS n FROM items GROUP BY p),
+pairs AS (
+  SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.p < b.p GROUP BY ALL
+)
+SELECT product_a, product_b, orders, orders / a.n AS share_a, orders / b.n AS share_b,
+       orders * (SELECT count(DISTINCT order_id) FROM items) / (a.n * b.n) AS lift
+FROM pairs JOIN single a ON a.p = product_a JOIN single b ON b.p = product_b
+"""

@@ -20,6 +20,8 @@ CASES = {
     "flights_status_share": (flights.run_status_share, flights.STATUS_SHARE_SQL),
     "flights_knock_on_delays": (flights.run_knock_on_delays, flights.KNOCK_ON_DELAYS_SQL),
     "crossover_backtest": (quotes.run_crossover_backtest, quotes.CROSSOVER_BACKTEST_SQL),
+    "toy_stock_report": (retail.run_stock_report, retail.TOY_STOCK_REPORT_SQL),
+    "web_products_bought_together": (web_orders.run_bought_together, web_orders.WEB_PRODUCTS_BOUGHT_TOGETHER_SQL),
     "flights_kpis": (flights.run_kpis, flights.KPIS_SQL),
     "flights_kpi_labels": (flights.run_kpi_labels, flights.KPI_LABELS_SQL),
     "flights_slicer_options": (flights.run_slicer_options, flights.SLICER_OPTIONS_SQL),
