@@ -72,3 +72,15 @@ def test_golden_cross_has_one_shuffle(spark, sf_dir):
 def test_interval_join_is_an_equi_join_on_the_bin(spark, sf_dir):
     text = plan(web_orders.run_promo_order_matches(spark, sf_dir))
     assert "BroadcastHashJoin" in text and "__pbin" in text
+
+
+def test_quality_check_shuffles_the_rows_once(spark, sf_dir):
+    tables = [read_table(spark, sf_dir, name) for name in ("toy_sales", "products", "stores")]
+    text = plan(retail.quality_check(*tables)[0])
+    assert "Expand" not in text and _count(text, "Exchange hashpartitioning") == 1
+
+
+def test_knock_on_delays_shuffle_the_flights_once(spark, sf_dir):
+    text = plan(flights.run_knock_on_delays(spark, sf_dir))
+    assert _count(text, "Exchange hashpartitioning(tail_number") == 1
+    assert _count(text, "Exchange hashpartitioning") == 2
