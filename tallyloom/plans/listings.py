@@ -8,9 +8,11 @@ prices and capacities stay in every result; they are reported, not dropped.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.columns import coalesce_zero
 from tallyloom.operators.aggregates import column_counts, rows
 from tallyloom.operators.profiling import approx_quantiles, profile, profile_by, profile_sql
 from tallyloom.operators.ranking import asc, desc, top_k
@@ -101,6 +103,63 @@ def area_prices_all_cities(listings: DataFrame) -> DataFrame:
     )
 
 
+def price_factor_columns() -> dict[str, F.Column]:
+    """What may move a listing's price beside its location."""
+    def flag(column: str, value: str) -> F.Column:
+        return F.coalesce((F.col(column) == value).cast("double"), F.lit(0.0))
+
+    return {
+        "capacity": F.ln("accommodates"),
+        "private_room": flag("room_type", "Private room"),
+        "shared_room": flag("room_type", "Shared room"),
+        "superhost": flag("host_is_superhost", "t"),
+        "instant_bookable": flag("instant_bookable", "t"),
+    }
+
+
+def price_factors(listings: DataFrame) -> DataFrame:
+    """``factor, coefficient, listings``: a linear fit of the log price on the
+    factors, with a constant of its own for every neighbourhood.
+
+    Such constants drop out when everything is measured from its neighbourhood's
+    mean, so each neighbourhood only adds its covariances to one small matrix,
+    which is solved here. Repeated scrapes count once; listings without a price
+    or capacity above 0 are left out. Coefficients are null when the factors
+    can't be told apart.
+    """
+    factors = price_factor_columns()
+    used = listings.filter("price > 0 and accommodates > 0").select(
+        "listing_id", "city", "neighbourhood", F.ln("price").alias("price"), *[c.alias(n) for n, c in factors.items()]
+    ).dropDuplicates(["listing_id"])
+    names = [*factors, "price"]
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    areas = used.groupBy("city", "neighbourhood").agg(
+        rows().alias("n"), *[F.covar_pop(a, b).alias(f"{a}:{b}") for a, b in pairs]
+    )
+    total = areas.agg(
+        coalesce_zero(F.sum("n")).alias("n"), *[coalesce_zero(F.sum(F.col("n") * F.col(f"`{a}:{b}`"))).alias(f"{a}:{b}") for a, b in pairs]
+    ).first()
+    spread = np.zeros((len(names), len(names)))
+    for a, b in pairs:
+        i, j = names.index(a), names.index(b)
+        spread[i, j] = spread[j, i] = total[f"{a}:{b}"]
+    weights = solve_scaled(spread[:-1, :-1], spread[:-1, -1])
+    values = [(name, None if weights is None else float(w), total["n"]) for name, w in zip(factors, weights if weights is not None else factors)]
+    return listings.sparkSession.createDataFrame(values, "factor string, coefficient double, listings long")
+
+
+def solve_scaled(matrix: np.ndarray, right: np.ndarray, tolerance: float = 1e-9) -> np.ndarray | None:
+    """Solution of normal equations, or None if it isn't unique. Columns are
+    scaled to unit length first, so the test doesn't depend on units."""
+    scale = np.sqrt(np.diag(matrix))
+    if not scale.all():
+        return None
+    correlation = matrix / np.outer(scale, scale)
+    if np.linalg.eigvalsh(correlation)[0] < tolerance:
+        return None
+    return np.linalg.solve(correlation, right / scale) / scale
+
+
 def host_portfolio(listings: DataFrame) -> DataFrame:
     """Hosts grouped by how many distinct listings they have: ``listings``
     (per host), ``hosts``, the mean price over those hosts' listings and the
@@ -171,6 +230,10 @@ def run_price_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_quartiles_approx(_listings(spark, data_dir))
 
 
+def run_price_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_factors(read_table(spark, data_dir, "listings"))
+
+
 def run_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings_dedup(_listings(spark, data_dir))
 

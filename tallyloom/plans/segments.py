@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.segments import (
@@ -67,6 +67,22 @@ def product_segments(
     )
 
 
+def recommend(
+    items: DataFrame, key: str, features: Sequence[str], score: str, picks: int = 3, k: int = 4
+) -> DataFrame:
+    """Every item with its component scores and its cluster of taste; ``pick``
+    numbers the best items of the ``picks`` best clusters, so that no two come
+    from the same one. Equal scores go to the smaller key."""
+    scored = pca_project(items, pca_fit(items, features, 2), [key, score])
+    points = scored.withColumn("point", F.array("pca0", "pca1"))
+    clustered = kmeans_cluster(points, key, "point", k=k, keep=True).drop("point")
+    best = clustered.groupBy("cluster").agg(F.min(F.struct((-F.col(score)).alias("low"), F.col(key))).alias("best"))
+    # One row per cluster is left, so the numbering window is small.
+    place = F.row_number().over(Window.orderBy("best"))
+    chosen = best.select(F.col(f"best.{key}").alias(key), place.alias("pick")).filter(F.col("pick") <= picks)
+    return clustered.join(F.broadcast(chosen), key, "left").select(key, score, "pca0", "pca1", "cluster", "pick")
+
+
 def embedding_clusters(embeddings: DataFrame, k: int = 4) -> DataFrame:
     """``vec_id, cluster`` for every embedding vector."""
     return kmeans_cluster(embeddings, "vec_id", "embedding", k=k)

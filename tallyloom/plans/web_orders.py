@@ -19,10 +19,10 @@ in which partitions are combined.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import coalesce_zero, month_start
+from tallyloom.functions.columns import coalesce_zero, month_start, pct_change, safe_ratio
 from tallyloom.functions.json import LINE_ITEM, decode_array
 from tallyloom.operators.aggregates import rows
 from tallyloom.operators.joins import interval_join
@@ -164,6 +164,31 @@ def promo_sales_summary(orders: DataFrame, promotions: DataFrame, lines: DataFra
     )
 
 
+def promo_lift(orders: DataFrame, promotions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per promotion: its days within the period of ``orders``, their sales and
+    sales a day, and the lift over a day without any promotion.
+
+    Lines are summed to one exact figure a day first; promotions are then
+    matched with the days of the calendar, so days without orders count.
+    """
+    period = orders.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
+    daily = lines.groupBy("order_date").agg(F.sum(exact_sales()).alias("s"))
+    days = period.select(F.explode(F.sequence("lo", "hi")).alias("order_date")).join(daily, "order_date", "left")
+    matched = interval_join(days, _spans(promotions), "order_date", "start_date", "end_date", "left")
+    per = matched.groupBy("promo_id").agg(
+        rows().alias("days"), coalesce_zero(F.sum("s")).cast("double").alias("sales")
+    )
+    # Days in no promotion are the one row without a promotion, which survives the full join.
+    free = F.max(F.when(F.col("promo_id").isNull(), safe_ratio("sales", "days"))).over(Window.partitionBy())
+    found = promotions.select("promo_id", "promo_name").join(per, "promo_id", "full").withColumn("normal_per_day", free)
+    return found.filter("promo_id is not null").select(
+        "promo_id", "promo_name",
+        coalesce_zero("days").alias("days"), coalesce_zero("sales").cast("double").alias("sales"),
+        safe_ratio("sales", "days").alias("sales_per_day"), "normal_per_day",
+        pct_change(safe_ratio("sales", "days"), "normal_per_day").alias("lift"),
+    )
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -191,6 +216,24 @@ def flatten_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out}/lines")
 
 
+def promo_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole promotion job: writes invalid orders to ``quarantine``, the
+    flattened ``lines``, the ``tagged_orders`` and the ``promotions`` table with
+    each promotion's lift under ``out_dir`` (a new folder under the shared
+    folder by default); returns the promotions read back from their table."""
+    out = out_dir or fresh_dir(spark, "web_promo_report")
+    lines = flatten_job(spark, data_dir, out)
+    promotions = read_table(spark, data_dir, "promotions")
+    promo_tagged_orders(_orders(spark, data_dir), promotions).write.parquet(f"{out}/tagged_orders")
+    tagged = spark.read.parquet(f"{out}/tagged_orders")
+    promo_lift(tagged, promotions, lines).write.parquet(f"{out}/promotions")
+    return spark.read.parquet(f"{out}/promotions")
+
+
+def run_promo_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promo_report(spark, data_dir)
+
+
 def bought_together(lines: DataFrame) -> DataFrame:
     """Every pair of products that share an order, however rare.
 
@@ -330,6 +373,25 @@ SELECT p.promo_id, p.promo_name, p.start_date, p.end_date,
 FROM promotions p
 """
 
+WEB_PROMO_REPORT_SQL = f"""
+WITH days AS (
+  SELECT CAST(unnest(generate_series(min(order_date)::TIMESTAMP, max(order_date)::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS d
+  FROM web_orders
+), daily AS (
+  SELECT d, coalesce((SELECT sum(CAST(f.product_price AS DECIMAL(20,6)) * f.quantity) FROM ({FLAT_SQL}) f WHERE f.order_date = d), 0) AS s
+  FROM days
+), free AS (
+  SELECT CAST(sum(s) AS DOUBLE) / count(*) AS normal FROM daily
+  WHERE NOT EXISTS (SELECT 1 FROM promotions p WHERE d BETWEEN p.start_date AND p.end_date)
+), per AS (
+  SELECT p.promo_id, p.promo_name, count(d) AS days, CAST(coalesce(sum(s), 0) AS DOUBLE) AS sales
+  FROM promotions p LEFT JOIN daily ON d BETWEEN p.start_date AND p.end_date GROUP BY ALL
+)
+SELECT per.*, sales / nullif(days, 0) AS sales_per_day, normal AS normal_per_day,
+       sales / nullif(days, 0) / nullif(normal, 0) - 1 AS lift
+FROM per CROSS JOIN free
+"""
+
 WEB_PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
 WITH items AS (SELECT DISTINCT order_id, product_name AS p FROM ({WEB_ORDERS_FLATTEN_SQL}) WHERE product_name IS NOT NULL),
 single AS (SELECT p, count(*) AS n FROM items GROUP BY p),

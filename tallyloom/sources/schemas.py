@@ -66,6 +66,8 @@ LISTINGS = _schema(
 
 QUOTES = _schema(("symbol", S), ("date", DT), ("close", D))
 
+ORG_CHART = _schema(("employee_id", L), ("employee_name", S), ("manager_id", L))
+
 EVENTS = _schema(
     ("event_id", L), ("ts", TS), ("user_id", L), ("event_type", S), ("value", D), ("props", S)
 )
@@ -91,6 +93,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "promotions": PROMOTIONS,
     "listings": LISTINGS,
     "quotes": QUOTES,
+    "org_chart": ORG_CHART,
     "events": EVENTS,
     "customer": CUSTOMER,
     "orders": ORDERS,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators.segments import gaussian_jitter, kmeans_cluster, pca_fit, pca_project
-from tallyloom.plans import flights, restaurant, retail, streaks, viewing, web_orders
+from tallyloom.plans import flights, listings, org_chart, restaurant, retail, streaks, viewing, web_orders
 from tallyloom.sources.schemas import FLIGHTS
 from tallyloom.sources.tables import lower_names
 
@@ -218,3 +218,67 @@ def test_runs_match_brute_force(spark):
         want |= {(user, i + 1, b - a + 1, a, b) for i, (a, b) in enumerate(runs)}
     found = streaks.activity_streaks(spark.createDataFrame(log, "user_id long, user_name string, date date")).collect()
     assert {(r.user_id, r.streak, r.streak_len, (r.start - first).days, (r.end - first).days) for r in found} == want
+
+
+def test_reporting_lines_set_broken_ones_aside(spark):
+    deep = [(i, f"E{i}", i - 1) for i in range(2, 41)]
+    broken = [(50, "lost", 99), (51, "below lost", 50), (60, "self", 60), (70, "a", 71), (71, "b", 70), (72, "c", 70)]
+    chart = spark.createDataFrame([(1, "E1", None), (100, "E1", None), *deep, *broken],
+                                  "employee_id long, employee_name string, manager_id long")
+    placed, quarantine = org_chart.reporting_lines(chart)
+    got = {r.employee_id: r for r in placed.collect()}
+    assert {r.employee_id for r in quarantine.collect()} == {b[0] for b in broken}
+    assert set(got) == {*range(1, 41), 100}
+    for i in range(1, 41):
+        assert got[i].chain == list(range(1, i)) and got[i].level == i
+        assert (got[i].direct_reports, got[i].all_reports) == (int(i < 40), 40 - i)
+    assert (got[100].level, got[100].chain, got[100].all_reports) == (1, [], 0)
+
+
+def test_reporting_lines_without_a_head(spark):
+    chart = spark.createDataFrame([(1, "a", 2), (2, "b", 1)], "employee_id long, employee_name string, manager_id long")
+    placed, quarantine = org_chart.reporting_lines(chart)
+    assert placed.count() == 0 and quarantine.count() == 2
+
+
+LISTING = "listing_id long, city string, neighbourhood string, room_type string, host_is_superhost string, instant_bookable string, accommodates int, price double"
+
+
+def _listings(rng, n):
+    kinds, flags = ["Private room", "Shared room", "Entire place", None], ["t", "f", None]
+    return [(i, "AB"[i % 2], [None, "x", "y"][i % 3], kinds[rng.integers(4)], flags[rng.integers(3)], flags[rng.integers(3)],
+             int(rng.integers(0, 7)), float(rng.integers(0, 200))) for i in range(n)]
+
+
+def test_price_factors_match_a_fit_with_one_constant_per_area(spark):
+    data = _listings(np.random.default_rng(1), 400)
+    used = [r for r in data if r[6] > 0 and r[7] > 0]
+    areas = sorted({r[1:3] for r in used}, key=str)
+    x = np.array([[np.log(r[6]), r[3] == "Private room", r[3] == "Shared room", r[4] == "t", r[5] == "t",
+                   *[r[1:3] == a for a in areas]] for r in used], float)
+    want = np.linalg.lstsq(x, np.log([r[7] for r in used]), rcond=None)[0][:5]
+    got = listings.price_factors(spark.createDataFrame(data + data[:50], LISTING)).collect()
+    assert [r.factor for r in got] == ["capacity", "private_room", "shared_room", "superhost", "instant_bookable"]
+    assert np.allclose([r.coefficient for r in got], want, atol=1e-9) and {r.listings for r in got} == {len(used)}
+
+
+def test_price_factors_without_a_unique_fit(spark):
+    same = [(i, "A", "x", "Private room", "t", "f", 2, 50.0 + i) for i in range(9)]
+    for data in (same, []):
+        got = listings.price_factors(spark.createDataFrame(data, LISTING)).collect()
+        assert [r.coefficient for r in got] == [None] * 5 and {r.listings for r in got} == {len(data)}
+
+
+def test_promotion_lift_counts_quiet_days(spark):
+    orders = spark.createDataFrame([(1, D(2024, 1, 1)), (2, D(2024, 1, 4)), (3, D(2024, 1, 10))], "order_id long, order_date date")
+    lines = spark.createDataFrame([(D(2024, 1, 1), 10.0, 1), (D(2024, 1, 4), 30.0, 2), (D(2024, 1, 4), None, 1)],
+                                  "order_date date, product_price double, quantity long")
+    promotions = spark.createDataFrame(
+        [("a", "A", D(2024, 1, 3), D(2024, 1, 5)), ("b", "B", D(2024, 1, 4), D(2024, 1, 5)), ("c", "C", D(2025, 1, 1), D(2025, 1, 2))],
+        "promo_id string, promo_name string, start_date date, end_date date")
+    got = {r.promo_id: r for r in web_orders.promo_lift(orders, promotions, lines).collect()}
+    normal = 10 / 7
+    assert (got["a"].days, got["a"].sales, got["a"].sales_per_day) == (3, 60.0, 20.0)
+    assert got["b"].days == 2 and abs(got["b"].lift - (30 / normal - 1)) < 1e-12
+    assert (got["c"].days, got["c"].sales, got["c"].sales_per_day, got["c"].lift) == (0, 0.0, None, None)
+    assert {r.normal_per_day for r in got.values()} == {normal}

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyloom.plans import flights, listings, quotes, restaurant, retail, web_orders
+from tallyloom.plans import flights, listings, org_chart, quotes, restaurant, retail, web_orders
 
 from tablecheck import assert_same_rows, duckdb_rows, spark_rows
 
@@ -89,6 +89,8 @@ CASES = {
     "promo_order_matches": (web_orders.run_promo_order_matches, web_orders.PROMO_ORDER_MATCHES_SQL),
     "promo_missed_orders": (web_orders.run_promo_missed_orders, web_orders.PROMO_MISSED_ORDERS_SQL),
     "promo_sales_summary": (web_orders.run_promo_sales_summary, web_orders.PROMO_SALES_SUMMARY_SQL),
+    "web_promo_report": (web_orders.run_promo_report, web_orders.WEB_PROMO_REPORT_SQL),
+    "org_chart_overhaul": (org_chart.run_overhaul, org_chart.OVERHAUL_SQL),
     "golden_cross": (quotes.run_golden_cross, quotes.GOLDEN_CROSS_SQL),
     "death_cross": (quotes.run_death_cross, quotes.DEATH_CROSS_SQL),
     "quotes_max_drawdown": (quotes.run_max_drawdown, quotes.MAX_DRAWDOWN_SQL),
@@ -102,7 +104,9 @@ def test_matches_sql(spark, sf_dir, name):
     assert_same_rows(spark_rows(run(spark, sf_dir)), duckdb_rows(sf_dir, sql))
 
 
-@pytest.mark.parametrize("name", ["flights_monthly_status", "top_spend_orders", "promo_tagged_orders"])
+@pytest.mark.parametrize("name", [
+    "flights_monthly_status", "top_spend_orders", "promo_tagged_orders", "web_promo_report", "org_chart_overhaul",
+])
 def test_odd_rows_match_sql(spark, data_root, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     odd = f"{data_root}/odd"
