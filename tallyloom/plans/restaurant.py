@@ -11,7 +11,7 @@ merge, never a global sort), and only then gather the item lists of those
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import coalesce_zero, parse_date
@@ -59,21 +59,41 @@ def lines_with_menu(lines: DataFrame, menu: DataFrame) -> DataFrame:
     return lookup(lines, menu, "item_id", "menu_item_id", ["item_name", "category", "price"])
 
 
-def order_log_overview(lines: DataFrame) -> DataFrame:
-    """One row: first and last order date (parsed strictly), distinct orders,
-    lines and null counts."""
-    day = parse_date("order_date", ORDER_DATE_FORMAT)
-    return lines.agg(
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date"),
-        F.count_distinct("order_id").alias("distinct_orders"),
-        rows().alias("line_count"),
-        (rows() - F.count("order_date")).alias("null_order_date"),
-        (rows() - F.count("order_time")).alias("null_order_time"),
-        (rows() - F.count("item_id")).alias("null_item_id"),
+def order_day() -> Column:
+    """The order date. Text that is not month/day/two-digit year fails the job,
+    whatever the session's ANSI setting."""
+    text = F.col("order_date")
+    day = F.try_to_timestamp(text, F.lit(ORDER_DATE_FORMAT)).cast("date")
+    bad = F.raise_error(F.concat(F.lit("unparseable order date: "), text)).cast("date")
+    return F.when(text.isNull() | day.isNotNull(), day).otherwise(bad)
+
+
+def order_log(lines: DataFrame, *more: Column) -> DataFrame:
+    """One row per order: lines, first and last date, missing values and the
+    aggregates in ``more``."""
+    return lines.groupBy("order_id").agg(
+        rows().alias("num_items"), F.min(order_day()).alias("first_date"), F.max(order_day()).alias("last_date"),
+        *[(rows() - F.count(c)).alias(f"null_{c}") for c in ("order_date", "order_time", "item_id")],
+        *more,
     )
 
 
+def log_overview(orders: DataFrame) -> DataFrame:
+    """One row over an ``order_log``: first and last order date, distinct
+    orders, lines and null counts."""
+    return orders.agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.count("order_id").alias("distinct_orders"),
+        rows("num_items").alias("line_count"),
+        *[rows(c).alias(c) for c in ("null_order_date", "null_order_time", "null_item_id")],
+    )
+
+
+def order_log_overview(lines: DataFrame) -> DataFrame:
+    """The overview of the orders in ``lines``."""
+    return log_overview(order_log(lines))
+
+
 # Order times are 12-hour clock text such as 1:05:09 PM.
 ORDER_TIME_FORMAT = "h:mm:ss a"
 
@@ -91,17 +111,6 @@ def orders_by_hour(lines: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def check_order_dates(lines: DataFrame) -> None:
-    """Fail when an order date text does not parse as month/day/two-digit year
-    (independent of the session's ANSI setting)."""
-    parsed = F.try_to_timestamp(F.col("order_date"), F.lit(ORDER_DATE_FORMAT))
-    bad = lines.filter(F.col("order_date").isNotNull() & parsed.isNull()).select(
-        "order_details_id", "order_date"
-    ).take(5)
-    if bad:
-        raise ValueError(f"unparseable order dates: {bad}")
-
-
 def basket_sizes(lines: DataFrame) -> DataFrame:
     """Lines per order, null and unknown items included."""
     return lines.groupBy("order_id").agg(rows().alias("num_items"))
@@ -116,40 +125,51 @@ def large_baskets(lines: DataFrame, above: int = 12) -> DataFrame:
     return basket_sizes(lines).filter(F.col("num_items") > above)
 
 
-def item_popularity(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """Lines per item name with its (smallest) category; unmatched lines form
-    one null-named group. Lines are counted per item id first, so the menu join
-    runs on one row per id rather than on every line."""
-    per_id = lines.groupBy("item_id").agg(rows().alias("n"))
-    joined = lines_with_menu(per_id, menu)
-    return joined.groupBy("item_name").agg(
+def item_counts(lines: DataFrame) -> DataFrame:
+    """Lines per item id, so that the menu is joined to one row per id rather
+    than to every line."""
+    return lines.groupBy("item_id").agg(rows().alias("n"))
+
+
+def popular_items(counts: DataFrame, menu: DataFrame) -> DataFrame:
+    """Lines per item name with its (smallest) category, from ``item_counts``;
+    unmatched lines form one null-named group."""
+    return lines_with_menu(counts, menu).groupBy("item_name").agg(
         F.sum("n").alias("item_freq"), F.min("category").alias("category")
     )
 
 
+def popular_categories(counts: DataFrame, menu: DataFrame) -> DataFrame:
+    """Lines per menu category, from ``item_counts``; unmatched lines form one null group."""
+    return lines_with_menu(counts, menu).groupBy("category").agg(F.sum("n").alias("category_freq"))
+
+
+def item_popularity(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    return popular_items(item_counts(lines), menu)
+
+
 def category_popularity(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """Lines per menu category; unmatched lines form one null group."""
-    per_id = lines.groupBy("item_id").agg(rows().alias("n"))
-    joined = lines_with_menu(per_id, menu)
-    return joined.groupBy("category").agg(F.sum("n").alias("category_freq"))
-
-
-def order_spend(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """``order_id, order_rev``: exact sum of matched menu prices (0 if none
-    match), so that equal baskets tie whatever the order of their lines."""
-    return (
-        lines_with_menu(lines.select("order_id", "item_id"), menu)
-        .groupBy("order_id")
-        .agg(coalesce_zero(F.sum(F.col("price").cast("decimal(18,4)"))).alias("order_rev"))
-    )
+    return popular_categories(item_counts(lines), menu)
 
 
-def top_orders(lines: DataFrame, menu: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` orders with the highest spend (ties: smaller order id)."""
-    best = top_k(order_spend(lines, menu), [desc("order_rev"), asc("order_id")], k)
+def spend() -> Column:
+    """Exact sum of matched menu prices (0 if none match), so that equal baskets
+    tie whatever the order of their lines."""
+    return coalesce_zero(F.sum(F.col("price").cast("decimal(18,4)"))).alias("order_rev")
+
+
+def best_orders(orders: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows with the highest ``order_rev`` (ties: smaller order id)."""
+    best = top_k(orders.select("order_id", "order_rev"), [desc("order_rev"), asc("order_id")], k)
     return best.withColumn("order_rev", F.col("order_rev").cast("double"))
 
 
+def top_orders(lines: DataFrame, menu: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` orders with the highest spend."""
+    priced = lines_with_menu(lines.select("order_id", "item_id"), menu)
+    return best_orders(priced.groupBy("order_id").agg(spend()), k)
+
+
 def _lines_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines of a few chosen orders, which are few enough to broadcast."""
     return lines.join(F.broadcast(orders.select("order_id")), "order_id", "left_semi")
@@ -265,22 +285,29 @@ def run_top_orders_breakdown(spark: SparkSession, data_dir: str, k: int = 5) ->
 
 
 def order_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
-    """The whole restaurant job: writes the menu summary, order-log check
-    (which parses every order date strictly, failing on bad text), basket
-    sizes, item and category popularity and the top-order breakdown under
-    ``out_dir`` (a new folder under the shared folder by default), and returns
-    the top-spend orders read back from their table."""
+    """The whole restaurant job.
+
+    Reads the order lines three times: for one row per order, for the lines per
+    item, and for the lines of the ``k`` orders that spent most. The menu
+    summary, order-log check, basket sizes, item and category popularity and
+    the top-order tables are derived from those and written under ``out_dir``
+    (a new folder under the shared folder by default). An order date that does
+    not parse fails the job. Returns the top-spend orders read back.
+    """
     out = out_dir or fresh_dir(spark, "restaurant_order_report")
     lines, menu = _inputs(spark, data_dir)
-    check_order_dates(lines)
+    write_tables({"orders": order_log(lines_with_menu(lines, menu), spend()), "item_counts": item_counts(lines)}, out)
+    orders, counts = spark.read.parquet(f"{out}/orders"), spark.read.parquet(f"{out}/item_counts")
+    _lines_of(lines, best_orders(orders, k)).write.parquet(f"{out}/top_lines")
+    top_lines = spark.read.parquet(f"{out}/top_lines")
     tables = {
         "menu_category_summary": menu_category_summary(menu),
-        "order_log_overview": order_log_overview(lines),
-        "basket_sizes": basket_sizes(lines),
-        "item_popularity": item_popularity(lines, menu),
-        "category_popularity": category_popularity(lines, menu),
-        "top_orders_breakdown": top_orders_breakdown(lines, menu, k),
-        "top_spend_orders": top_spend_orders(lines, menu, k),
+        "order_log_overview": log_overview(orders),
+        "basket_sizes": orders.select("order_id", "num_items"),
+        "item_popularity": popular_items(counts, menu),
+        "category_popularity": popular_categories(counts, menu),
+        "top_orders_breakdown": top_orders_breakdown(top_lines, menu, k),
+        "top_spend_orders": top_spend_orders(top_lines, menu, k),
     }
     write_tables(tables, out)
     return spark.read.parquet(f"{out}/top_spend_orders")

@@ -112,9 +112,18 @@ def _as_double(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def totals(model: DataFrame) -> DataFrame:
+def monthly_cells(model: DataFrame) -> DataFrame:
+    """The model summed by month, store location and product category: few rows
+    from which every summary by these columns follows exactly."""
+    return model.groupBy("start_month", "store_location", "product_category").agg(
+        rows().alias("orders"), F.count("sale_id").alias("sale_ids"), *_money_sums()
+    )
+
+
+def totals(model: DataFrame, weight: str | None = None) -> DataFrame:
     """One row: sale rows with a sale id, total revenue and profit (0 if none)."""
-    out = model.agg(F.count("sale_id").alias("orders"), *_money_sums())
+    sales = F.count("sale_id") if weight is None else rows(weight)
+    out = model.agg(sales.alias("orders"), *_money_sums())
     return out.select(
         "orders",
         F.col("revenue_exact").cast("double").alias("revenue"),
@@ -122,14 +131,14 @@ def totals(model: DataFrame) -> DataFrame:
     )
 
 
-def period_summary(model: DataFrame, period: str) -> DataFrame:
+def period_summary(model: DataFrame, period: str, weight: str | None = None) -> DataFrame:
     """Orders (rows), revenue and profit per ``period`` column value."""
-    out = model.groupBy(period).agg(rows().alias("orders"), *_money_sums())
+    out = model.groupBy(period).agg(rows(weight).alias("orders"), *_money_sums())
     return _as_double(out, period)
 
 
-def monthly_summary(model: DataFrame, location=None, categories=None) -> DataFrame:
-    return period_summary(filter_model(model, location, categories), "start_month")
+def monthly_summary(model: DataFrame, location=None, categories=None, weight: str | None = None) -> DataFrame:
+    return period_summary(filter_model(model, location, categories), "start_month", weight)
 
 
 def weekly_revenue(model: DataFrame) -> DataFrame:
@@ -137,7 +146,7 @@ def weekly_revenue(model: DataFrame) -> DataFrame:
 
 
 def yoy_kpis(
-    model: DataFrame, location=None, categories=None, by: Sequence[str] = ()
+    model: DataFrame, location=None, categories=None, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The latest month's orders, revenue and profit, each with its change on
     the same month a year earlier (null when that month is missing or zero).
@@ -152,7 +161,7 @@ def yoy_kpis(
     monthly = (
         filter_model(model, location, categories)
         .groupBy(*by, "start_month")
-        .agg(rows().alias("orders"), *_money_sums())
+        .agg(rows(weight).alias("orders"), *_money_sums())
         .withColumn("__latest", F.max("start_month").over(Window.partitionBy(*by)))
     )
     cur = F.col("start_month") == F.col("__latest")
@@ -453,9 +462,9 @@ def kpi_report(
 ) -> DataFrame:
     """The whole toy-store report job.
 
-    Validates money text (failing on bad values), writes the sales model once,
-    computes totals, the monthly summary, category counts and the KPI row from
-    the written model, writes them under ``out_dir`` (a new folder under the
+    Validates money text (failing on bad values), writes the sales model once
+    and sums it up once; computes totals, the monthly summary, category counts
+    and the KPI row from those sums, writes them under ``out_dir`` (a new folder under the
     shared folder by default) and returns the KPI row read back from its table.
     """
     out = out_dir or fresh_dir(spark, "toy_store_kpi_report")
@@ -468,11 +477,13 @@ def kpi_report(
             "profit_exact": F.col("profit").cast("decimal(38,4)"),
         }
     )
+    monthly_cells(written).write.parquet(f"{out}/monthly_cells")
+    cells = spark.read.parquet(f"{out}/monthly_cells")
     tables = {
-        "totals": totals(written),
-        "monthly_summary": monthly_summary(written, location, categories),
-        "orders_by_category": written.groupBy("product_category").agg(rows().alias("orders")),
-        "kpis": yoy_kpis(written, location, categories),
+        "totals": totals(cells, weight="sale_ids"),
+        "monthly_summary": monthly_summary(cells, location, categories, weight="orders"),
+        "orders_by_category": cells.groupBy("product_category").agg(rows("orders").alias("orders")),
+        "kpis": yoy_kpis(cells, location, categories, weight="orders"),
     }
     write_tables(tables, out)
     return spark.read.parquet(f"{out}/kpis")

@@ -182,12 +182,17 @@ def test_jitter_is_small_and_repeatable(spark):
     assert len({r.s_jitter - r.s for r in a}) > 100
 
 
-def test_order_date_check_fails_without_ansi(spark):
+def test_bad_order_date_fails_without_ansi(spark):
     lines = spark.createDataFrame([(1, 1, "3/7/24", "9:00:00 AM", 1), (2, 1, "7-3-2024", "9:00:00 AM", 1)],
                                   "order_details_id long, order_id long, order_date string, order_time string, item_id long")
-    with pytest.raises(ValueError):
-        restaurant.check_order_dates(lines)
-    restaurant.check_order_dates(lines.filter("order_details_id = 1"))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="unparseable order date: 7-3-2024"):
+            restaurant.order_log_overview(lines).collect()
+        good = restaurant.order_log_overview(lines.filter("order_details_id = 1")).first()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert good.first_date == good.last_date == D(2024, 3, 7)
 
 
 def test_busiest_origin_unknown_matches_nothing(spark):
