@@ -15,7 +15,7 @@ import argparse
 import os
 import sys
 
-from tallyloom.plans import flights, listings, restaurant, retail, web_orders
+from tallyloom.plans import flights, listings, org_chart, restaurant, retail, web_orders
 from tallyloom.session import cluster_session, local_session
 
 JOBS = {
@@ -24,6 +24,8 @@ JOBS = {
     "restaurant-report": (restaurant.order_report, "restaurant menu, basket and top-order tables"),
     "listings-report": (listings.listings_report, "one city's listing checks and price tables"),
     "web-orders-flatten": (web_orders.flatten_job, "flattened web-order lines and the quarantine"),
+    "web-promo-report": (web_orders.promo_report, "flattened lines, tagged orders and each promotion's lift"),
+    "org-chart": (org_chart.overhaul, "levels, chains and report counts of all employees, and the quarantine"),
     "toy-sales-quality": (retail.sales_quality_job, "toy-sale checks and quarantined rows"),
 }
 

@@ -18,7 +18,6 @@ in which partitions are combined.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from tallyloom.functions.json import LINE_ITEM, decode_array
 from tallyloom.operators.aggregates import rows
 from tallyloom.operators.joins import interval_join
 from tallyloom.operators.series import lag_diff
-from tallyloom.session import fresh_dir
+from tallyloom.session import fresh_dir, write_tables
 from tallyloom.sources import read_table
 
 FLAT_COLUMNS = [
@@ -206,13 +205,8 @@ def flatten_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     ``out_dir`` (a new folder under the shared folder by default); return the
     lines read back from their table."""
     out = out_dir or fresh_dir(spark, "web_orders_flatten")
-    orders = _orders(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lines, quarantine = flatten(orders)
-        quarantine.write.parquet(f"{out}/quarantine")
-        lines.write.parquet(f"{out}/lines")
-    finally:
-        orders.unpersist()
+    lines, quarantine = flatten(_orders(spark, data_dir))
+    write_tables({"lines": lines, "quarantine": quarantine}, out)
     return spark.read.parquet(f"{out}/lines")
 
 
