@@ -4,12 +4,16 @@ Several heuristics vote on every text, and human labels vote where there are
 any. Expectation-maximisation over the counts of all vote patterns estimates
 how often each labeller is right, without knowing the truth, and so how likely
 a text is bad. Texts on which that is clear teach a linear scorer over hashed
-word beginnings, which also finds bad texts that no heuristic knows.
+words, word beginnings and how often these occur, which also finds bad texts
+that no heuristic knows. In scripts without spaces, short runs of characters
+stand in for words.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from operator import eq
 
@@ -32,9 +36,15 @@ LABELLERS = {
 }
 # What people may have marked, where they looked.
 PEOPLE = {"poor": ("markup", "shouting", "repetition"), "toxic": ("abuse",)}
-FEATURES = 1 << 18
+FEATURES = 1 << 20
 # Characters of a word's beginning that make a feature.
 STEM = 4
+# A beginning seen this often in a text makes a further feature.
+REPEATS = (2, 3)
+# Thai to Myanmar, Khmer, kana and Chinese put no spaces between words; every
+# run of so many characters counts as a beginning there.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+WINDOWS = (2, 4)
 
 
 def votes(text: str, lower: str) -> list[bool]:
@@ -52,22 +62,30 @@ def votes(text: str, lower: str) -> list[bool]:
 
 
 class Hasher:
-    """Feature numbers of a text: its distinct word beginnings and the
-    heuristics that fired."""
+    """Feature numbers of a text: its distinct words and word beginnings, the
+    beginnings that are repeated, and the heuristics that fired."""
 
     def __init__(self):
         self.known: dict[str, int] = {}
 
     def __call__(self, lower: str, fired: Sequence[bool]) -> np.ndarray:
-        marks = {w[:STEM] for w in lower.split()}
+        words = lower.split()
+        starts = Counter([w[:STEM] for w in words])
+        for run in [] if lower.isascii() else UNSPACED.findall(lower):
+            for size in WINDOWS:
+                starts.update([run[i : i + size] for i in range(len(run) - size + 1)])
+        marks = {*words, *starts}
+        marks |= {f"{least} {start}" for start, n in starts.items() if n > 1 for least in REPEATS if n >= least}
         marks |= {"vote " + name for name, on in zip(LABELLERS, fired) if on}
-        if len(self.known) > 1 << 20:
+        if len(self.known) > 1 << 19:
             self.known.clear()
         out = []
         for mark in marks:
             number = self.known.get(mark)
             if number is None:
-                number = self.known[mark] = zlib.crc32(mark.encode("utf-8", "replace")) % FEATURES
+                number = zlib.crc32(mark.encode("utf-8", "replace")) % FEATURES
+                if len(mark) <= 32:
+                    self.known[mark] = number
             out.append(number)
         return np.array(out, np.int32)
 
@@ -99,21 +117,36 @@ def estimate_faults(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
 
 def fit_linear(rows: Sequence[np.ndarray], target: np.ndarray, rounds: int = 300, rate: float = 0.3, penalty: float = 3e-4, least: int = 3) -> np.ndarray:
     """Logistic regression over feature sets by adaptive gradient steps; the
-    bias comes last. Features of fewer than ``least`` texts stay at 0."""
-    weights, squares = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-8)
+    bias comes last.
+
+    Each feature is scaled by its log odds between bad and good texts, less two
+    standard errors: a rare but telling one gets its full say, while those that
+    may differ by chance, or have fewer than ``least`` texts, stay at 0.
+    """
+    weights = np.zeros(FEATURES + 1)
     if not len(rows) or target.min() > 0.5 or target.max() < 0.5:
         weights[-1] = 0.0 if not len(rows) else 9.0 if target.min() > 0.5 else -9.0
         return weights
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     columns = np.concatenate(rows)
-    seen = np.bincount(columns, minlength=FEATURES) >= least
-    owner, columns = owner[seen[columns]], columns[seen[columns]]
+    texts = np.bincount(columns, minlength=FEATURES)
+    bad = np.bincount(columns, target[owner], FEATURES) + 1
+    good = texts + 2 - bad
+    odds = np.log(bad / (target.sum() + 2)) - np.log(good / (len(rows) - target.sum() + 2))
+    scale = np.where(texts >= least, np.maximum(np.abs(odds) - 2 * np.sqrt(1 / bad + 1 / good), 0), 0)
+    used = np.flatnonzero(scale)
+    kept = scale[columns] > 0
+    owner, columns = owner[kept], np.searchsorted(used, columns[kept])
+    scale = np.append(scale[used], 1.0)
+    found, squares = np.zeros(len(scale)), np.full(len(scale), 1e-8)
     for _ in range(rounds):
-        score = np.bincount(owner, weights[columns], len(rows)) + weights[-1]
+        scaled = found * scale
+        score = np.bincount(owner, scaled[columns], len(rows)) + scaled[-1]
         error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - target) / len(rows)
-        slope = np.append(np.bincount(columns, error[owner], FEATURES), error.sum()) + penalty * weights
+        slope = np.append(np.bincount(columns, error[owner], len(used)), error.sum()) * scale + penalty * found
         squares += slope**2
-        weights -= rate * slope / np.sqrt(squares)
+        found -= rate * slope / np.sqrt(squares)
+    weights[np.append(used, FEATURES)] = found * scale
     return weights
 
 
@@ -163,6 +196,8 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int
     counted = voted.groupBy("votes", *people).count().toPandas()
     bits = (counted["votes"].to_numpy(int)[:, None] >> np.arange(len(LABELLERS))) & 1
     counted["bad"], _ = estimate_faults(np.column_stack([bits, counted[people]]), counted["count"].to_numpy(float))
+    # The heuristics know few faults and one language, so their silence can't outvote people who found a fault.
+    counted.loc[counted[people].max(axis=1) == 1, "bad"] = 1.0
     known = dict(zip(counted[["votes", *people]].itertuples(index=False, name=None), counted["bad"]))
     # Silent heuristics prove little: where people judged texts, only those teach.
     judged = F.greatest(*people) >= int(counted[people].max().max() >= 0) - 1 if len(counted) else F.lit(False)
