@@ -115,35 +115,48 @@ def estimate_faults(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
     return 1 - posterior[0], rates
 
 
-def fit_linear(rows: Sequence[np.ndarray], target: np.ndarray, rounds: int = 300, rate: float = 0.3, penalty: float = 3e-4, least: int = 3) -> np.ndarray:
-    """Logistic regression over feature sets by adaptive gradient steps; the
-    bias comes last.
+def feature_scales(lessons: DataFrame, least: int = 3) -> np.ndarray:
+    """How much each feature may say, from ``features`` and ``target`` of texts.
 
-    Each feature is scaled by its log odds between bad and good texts, less two
-    standard errors: a rare but telling one gets its full say, while those that
-    may differ by chance, or have fewer than ``least`` texts, stay at 0.
+    That is its log odds between bad and good texts, less two standard errors:
+    a rare but telling feature gets its full say, while those that may differ by
+    chance, or have fewer than ``least`` texts, stay at 0.
     """
+    texts, bad = lessons.agg(F.count("target"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
+    seen = lessons.select(F.explode("features").alias("feature"), "target").groupBy("feature")
+    seen = seen.agg(F.count("target").alias("texts"), F.sum("target").alias("bad")).filter(F.col("texts") >= least).toPandas()
+    with_bad, with_good = seen["bad"] + 1, seen["texts"] - seen["bad"] + 1
+    odds = np.log(with_bad / (bad + 2)) - np.log(with_good / (texts - bad + 2))
+    scales = np.zeros(FEATURES)
+    scales[seen["feature"].to_numpy(int)] = np.maximum(np.abs(odds) - 2 * np.sqrt(1 / with_bad + 1 / with_good), 0)
+    return scales
+
+
+def fit_linear(rows: Sequence[np.ndarray], target: np.ndarray, scales: np.ndarray, rounds: int = 300, rate: float = 0.3, penalty: float = 3e-4) -> np.ndarray:
+    """Logistic regression over sets of scaled features by adaptive gradient
+    steps; the bias comes last."""
     weights = np.zeros(FEATURES + 1)
     if not len(rows) or target.min() > 0.5 or target.max() < 0.5:
         weights[-1] = 0.0 if not len(rows) else 9.0 if target.min() > 0.5 else -9.0
         return weights
-    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
-    columns = np.concatenate(rows)
-    texts = np.bincount(columns, minlength=FEATURES)
-    bad = np.bincount(columns, target[owner], FEATURES) + 1
-    good = texts + 2 - bad
-    odds = np.log(bad / (target.sum() + 2)) - np.log(good / (len(rows) - target.sum() + 2))
-    scale = np.where(texts >= least, np.maximum(np.abs(odds) - 2 * np.sqrt(1 / bad + 1 / good), 0), 0)
-    used = np.flatnonzero(scale)
-    kept = scale[columns] > 0
-    owner, columns = owner[kept], np.searchsorted(used, columns[kept])
-    scale = np.append(scale[used], 1.0)
+    used = np.flatnonzero(scales)
+    # Slices keep the working memory of a step small.
+    slices = []
+    for at in range(0, len(rows), 1000):
+        some = rows[at : at + 1000]
+        owner = np.repeat(np.arange(len(some), dtype=np.int32), [len(r) for r in some])
+        slices.append((target[at : at + 1000], owner, np.searchsorted(used, np.concatenate(some)).astype(np.int32)))
+    scale = np.append(scales[used], 1.0)
     found, squares = np.zeros(len(scale)), np.full(len(scale), 1e-8)
     for _ in range(rounds):
         scaled = found * scale
-        score = np.bincount(owner, scaled[columns], len(rows)) + scaled[-1]
-        error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - target) / len(rows)
-        slope = np.append(np.bincount(columns, error[owner], len(used)), error.sum()) * scale + penalty * found
+        slope = np.zeros(len(scale))
+        for truth, owner, columns in slices:
+            score = np.bincount(owner, scaled[columns], len(truth)) + scaled[-1]
+            error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - truth) / len(rows)
+            slope[:-1] += np.bincount(columns, error[owner], len(used))
+            slope[-1] += error.sum()
+        slope = slope * scale + penalty * found
         squares += slope**2
         found -= rate * slope / np.sqrt(squares)
     weights[np.append(used, FEATURES)] = found * scale
@@ -155,12 +168,20 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int
 
     ``labels`` (``id``, ``poor``, ``toxic`` booleans) are people's votes; nulls
     are none. Accuracies come from the votes on all texts. The scorer learns
-    from about ``sample_docs`` hashed-out texts, on those that are bad or good
+    from about ``sample_docs`` texts, drawn from those that people judged or, if
+    there are none, from all; of these it takes the ones that are bad or good
     with a probability of at least ``sure``. Null and empty texts have no
-    features, so they score the bias alone.
+    features, so they score the bias alone. Rows that share an id share its
+    votes, and one of them teaches; rows without an id have no votes of people.
     """
-    total = docs.count()
-    share = min(1.0, sample_docs / max(total, 1))
+    people = list(PEOPLE)
+    ids = docs.select(F.col(id_col).cast("long").alias("id"))
+    judged = 0
+    if labels is not None:
+        marks = labels.groupBy("id").agg(*[F.max(F.col(p).cast("int")).alias(p) for p in people])
+        pool = marks.filter(F.greatest(*people).isNotNull()).select("id").join(ids, "id", "left_semi")
+        judged = pool.count()
+    share = min(1.0, sample_docs / max(judged or ids.count(), 1))
 
     def vote(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
@@ -182,15 +203,19 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int
             frame["score"] = 1 / (1 + np.exp(-np.clip(np.array(out, float), -50, 50)))
             yield frame
 
-    chosen = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
     text = text_bytes(text_col).alias("text")
-    voted = docs.select(F.col(id_col).cast("long").alias("id"), chosen.alias("chosen"), text)
-    voted = voted.mapInPandas(vote, "id long, chosen boolean, votes int, features array<int>")
-    people = list(PEOPLE)
+    voted = docs.select(F.col(id_col).cast("long").alias("id"), text)
+    if judged:
+        # At most about ``sample_docs`` ids, whatever the size of the labels.
+        part = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1 << 40)) < int(share * (1 << 40))
+        drawn = F.broadcast(pool.filter(part).withColumn("chosen", F.lit(True)))
+        voted = voted.join(drawn, "id", "left").fillna(False, ["chosen"])
+    else:
+        voted = voted.withColumn("chosen", F.rand(7) < share)
+    voted = voted.select("id", "chosen", "text").mapInPandas(vote, "id long, chosen boolean, votes int, features array<int>")
     if labels is None:
         voted = voted.withColumns({p: F.lit(-1) for p in people})
     else:
-        marks = labels.groupBy("id").agg(*[F.max(F.col(p).cast("int")).alias(p) for p in people])
         voted = voted.join(marks, "id", "left").fillna(-1, people)
     voted = voted.checkpoint()
     counted = voted.groupBy("votes", *people).count().toPandas()
@@ -198,13 +223,22 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int
     counted["bad"], _ = estimate_faults(np.column_stack([bits, counted[people]]), counted["count"].to_numpy(float))
     # The heuristics know few faults and one language, so their silence can't outvote people who found a fault.
     counted.loc[counted[people].max(axis=1) == 1, "bad"] = 1.0
-    known = dict(zip(counted[["votes", *people]].itertuples(index=False, name=None), counted["bad"]))
+    clear = counted[np.maximum(counted["bad"], 1 - counted["bad"]) >= sure]
+    truth = docs.sparkSession.createDataFrame(clear[["votes", *people, "bad"]], "votes int, poor int, toxic int, target double")
     # Silent heuristics prove little: where people judged texts, only those teach.
-    judged = F.greatest(*people) >= int(counted[people].max().max() >= 0) - 1 if len(counted) else F.lit(False)
-    taught = voted.filter(F.col("chosen") & judged).select("features", "votes", *people).toPandas()
-    truth = np.array([known[key] for key in taught[["votes", *people]].itertuples(index=False, name=None)], float)
-    clear = np.maximum(truth, 1 - truth) >= sure
-    weights = fit_linear([np.asarray(f) for f in taught["features"][clear]], truth[clear])
+    taught = voted.filter("chosen")
+    if judged:
+        taught = taught.dropDuplicates(["id"])
+    lessons = taught.join(F.broadcast(truth), ["votes", *people]).select("features", "target")
+    scales = docs.sparkSession.sparkContext.broadcast(feature_scales(lessons))
+
+    def telling(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            frame["features"] = [f[scales.value[f] > 0] for f in frame["features"]]
+            yield frame
+
+    lessons = lessons.mapInPandas(telling, "features array<int>, target double").toPandas()
+    weights = fit_linear(lessons["features"].tolist(), lessons["target"].to_numpy(float), scales.value)
     model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
     scored = docs.select(F.col(id_col).cast("long").alias("id"), text).mapInPandas(score, "id long, score double")
     return scored.withColumn("kept", F.col("score") < reject)
