@@ -51,6 +51,14 @@ class Benchmark:
     """Shingles, fingerprints and block index of a set of items."""
 
     def __init__(self, ids: list[int], texts: list[bytes], shingle_words: int, radius: int):
+        # Items shorter than a shingle, by their number of words and their hash.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        sizes = [len(t.split()) for t in texts]
+        for item, text, size in zip(ids, texts, sizes):
+            if size < shingle_words:
+                self.short.setdefault(size, {}).setdefault(int(shingle_hashes(text, size)[0]), []).append(item)
+        ids = [i for i, size in zip(ids, sizes) if size >= shingle_words]
+        texts = [t for t, size in zip(texts, sizes) if size >= shingle_words]
         self.ids, self.shingle_words = ids, shingle_words
         hashes = [shingle_hashes(t, shingle_words) for t in texts]
         self.weights = [Counter(h.tolist()) for h in hashes]
@@ -63,6 +71,12 @@ class Benchmark:
 
     def leaks(self, text: bytes, least: float) -> Iterator[tuple[int, float, int, int]]:
         """Each item that some window of the text resembles, with its best window."""
+        for size, items in self.short.items():
+            marks = shingle_hashes(text, size)
+            same, first = np.unique(marks, return_index=True)
+            for at in first[np.isin(same, np.array(list(items), np.uint64))].tolist():
+                for item in items[int(marks[at])]:
+                    yield item, 1.0, at, size
         hashes = shingle_hashes(text, self.shingle_words)
         left = np.searchsorted(self.shingles, hashes)
         hits = np.flatnonzero(self.shingles[np.minimum(left, len(self.shingles) - 1)] == hashes) if len(self.shingles) else []
@@ -99,7 +113,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, si
     over ``docs`` per block. Items and documents without words never match, nor
     do items without an id. An item whose copy still has the wanted similarity
     but a fingerprint beyond ``radius`` is missed; at 16 of 64 bits that is
-    about one in a hundred at similarity 0.8 and none for plain copies.
+    about one in a hundred at similarity 0.8 and none for plain copies. Items
+    of fewer than ``shingle_words`` words are found wherever all their words
+    stand in a row.
     """
     items = benchmark.filter("item_id is not null").select(F.col("item_id").cast("long"), text_bytes("text").alias("text"))
     parts = items.count() // block_items + 1
