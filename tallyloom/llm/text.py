@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,15 @@ def slices(frames: Iterable[pd.DataFrame], column: str = "text", max_bytes: int
             yield frame.iloc[a:b].reset_index(drop=True)
 
 
+def batch_slices(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same for Arrow batches; an empty batch gives none."""
+    for batch in batches:
+        if batch.num_rows:
+            at = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False).astype(np.int64)) // max_bytes
+            edges = [0, *(np.flatnonzero(np.diff(at)) + 1).tolist(), batch.num_rows]
+            yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]))
+
+
 # Bytes that continue a character in UTF-8.
 CONTINUATION = bytes(range(0x80, 0xC0))
 
