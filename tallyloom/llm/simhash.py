@@ -4,14 +4,18 @@ A fingerprint has one bit for every bit position that is set in over half of
 the text's shingle hashes. Two documents are linked when their fingerprints
 differ in few bits, and a group is everything reachable over links.
 
-The search space is cut into shards by a vantage-point tree that is fitted on
-a bounded sample: each node splits fingerprints by their Hamming distance to
-one vantage point. By the triangle inequality a neighbour within ``radius``
-can only lie on the other side when the distance is within ``radius`` of the
-split, so a fingerprint is stored in one shard and asked for in every shard
-its boundary overlaps. The sample only balances the shards: any tree gives the
-same links. Each shard goes on splitting in the same way in memory and reports
-one link per fingerprint to its local group, never all pairs.
+Two fingerprints within ``radius`` bits agree in all bits of at least one of
+``radius + 1`` bands. So for every band there is a vantage-point tree that cuts
+the space into shards by the Hamming distance of the band's bits, fitted on a
+bounded sample: each fingerprint is sent to one shard a band, however many there
+are, and any close pair meets in one of them. The sample only balances the
+shards: any tree gives the same links.
+
+Within a shard a second tree splits by the distance of all bits. By the triangle
+inequality a neighbour can only lie on the other side when the distance to the
+vantage point is within ``radius`` of the split, so only overlapping parts are
+searched. A shard reports one link per fingerprint to its local group, never all
+pairs.
 """
 
 from __future__ import annotations
@@ -109,23 +113,25 @@ def fit_tree(sample: np.ndarray, shards: int) -> tuple[Tree, int]:
     return grow(sample, shards, 0)
 
 
-def route(tree: Tree, points: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each shard: the positions of the points to send there, and whether
-    the shard is their home."""
+def route(tree: Tree, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the positions of its points; equal points share one."""
 
-    def go(node: Tree, at: np.ndarray, home: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        if not len(at):
-            return
+    def go(node: Tree, at: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         if isinstance(node, int):
-            yield node, at, home
-            return
-        vantage, cut, near, far = node
-        away = distance(points[at], vantage).astype(np.int16)
-        inside, outside = away <= cut + radius, away > cut - radius
-        yield from go(near, at[inside], (home & (away <= cut))[inside])
-        yield from go(far, at[outside], (home & (away > cut))[outside])
+            yield node, at
+        elif len(at):
+            vantage, cut, near, far = node
+            inside = distance(points[at], vantage) <= cut
+            yield from go(near, at[inside])
+            yield from go(far, at[~inside])
 
-    yield from go(tree, np.arange(len(points)), np.ones(len(points), bool))
+    yield from go(tree, np.arange(len(points)))
+
+
+def bands(count: int) -> list[np.uint64]:
+    """Masks that deal the 64 bits into ``count`` runs of about equal length."""
+    edges = [64 * i // count for i in range(count + 1)]
+    return [np.uint64((1 << high) - (1 << low)) for low, high in zip(edges, edges[1:])]
 
 
 class Links:
@@ -171,32 +177,33 @@ def near_links(points: DataFrame, radius: int, shard_points: int = 20_000, sampl
     """Links ``u``, ``v`` that join the distinct fingerprints in ``points``
     within ``radius`` bits into the right groups.
 
-    ``sample_points`` bounds what the driver sees to fit the tree;
-    ``shard_points`` is the intended number of fingerprints stored in a shard.
+    ``sample_points`` bounds what the driver sees to fit the trees;
+    ``shard_points`` is the intended number of fingerprints in a shard.
     """
-    total = points.count()
-    shards = max(1, -(-total // shard_points))
-    tree: Tree = 0
+    shards = max(1, -(-points.count() // shard_points))
+    masks, trees = bands(min(radius, 63) + 1) if shards > 1 else [np.uint64(2**64 - 1)], []
     if shards > 1:
         sample = points.select("fingerprint").orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample_points)
-        tree, shards = fit_tree(sample.toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64), shards)
+        sample = sample.toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)
+        trees = [fit_tree(sample & mask, shards)[0] for mask in masks]
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             bits = frame["fingerprint"].to_numpy(np.int64).view(np.uint64)
-            for shard, at, home in route(tree, bits, radius):
-                yield pd.DataFrame({"shard": shard, "fingerprint": bits[at].view(np.int64), "home": home})
+            for band, (mask, tree) in enumerate(zip(masks, trees or [0])):
+                for shard, at in route(tree, bits & mask):
+                    yield pd.DataFrame({"shard": band * shards + shard, "fingerprint": bits[at].view(np.int64)})
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
         bits = frame["fingerprint"].to_numpy(np.int64).view(np.uint64)
         every = np.arange(len(bits))
         links = Links(len(bits))
-        link_within(bits, np.flatnonzero(frame["home"].to_numpy()), every, radius, links)
+        link_within(bits, every, every, radius, links)
         root = links.roots(every)
         linked = root != every
         return pd.DataFrame({"u": bits[linked].view(np.int64), "v": bits[root[linked]].view(np.int64)})
 
-    sent = points.select("fingerprint").mapInPandas(send, "shard int, fingerprint long, home boolean")
+    sent = points.select("fingerprint").mapInPandas(send, "shard int, fingerprint long")
     return sent.groupBy("shard").applyInPandas(search, "u long, v long")
 
 
