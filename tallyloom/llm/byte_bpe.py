@@ -31,7 +31,7 @@ from tallyloom.sources.tables import read_table
 
 NEVER = 1 << 62
 # Entries that a worker remembers before it starts anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -51,8 +51,11 @@ class Vocabulary:
         # Every ending of a token, and whether it is a token that merging can make.
         self.endings = {token[i:]: False for token in ranks for i in range(len(token))}
         self.made: dict[bytes, list[tuple[int, int, int]] | None] = {}
-        self.neighbours: dict[tuple[bytes, bytes], bool] = {}
         self.endings |= {token: True for token in ranks if self.merges(token) is not None}
+        self.made.clear()
+        # For each token, those that were tried after it.
+        self.after: dict[bytes, dict[bytes, bool]] = {token: {} for token in (b"", *ranks)}
+        self.tried = 0
 
     def merges(self, token: bytes) -> list[tuple[int, int, int]] | None:
         """The merges that make ``token`` of its bytes, in order: the rank, and
@@ -73,11 +76,12 @@ class Vocabulary:
     def side_by_side(self, left: bytes, right: bytes) -> bool:
         """Whether the bytes of both tokens encode to just these two tokens;
         any token can follow the empty beginning."""
-        known = self.neighbours.get((left, right))
+        known = self.after[left].get(right)
         if known is None:
-            if len(self.neighbours) > REMEMBERED:
-                self.neighbours.clear()
-            known = self.neighbours[left, right] = self._stay_apart(left, right)
+            if self.tried == REMEMBERED:
+                self.after, self.tried = {token: {} for token in self.after}, 0
+            known = self.after[left][right] = self._stay_apart(left, right)
+            self.tried += 1
         return known
 
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
@@ -109,7 +113,7 @@ class LastTokens:
     def append(self, more: bytes) -> None:
         """Add bytes at the end; earlier entries stay as they are."""
         data = self.data = self.data + more
-        last, endings, fits = self.last, self.vocabulary.endings, self.vocabulary.side_by_side
+        last, endings, words = self.last, self.vocabulary.endings, self.vocabulary
         for end in range(len(last), len(data) + 1):
             found, start = [], end - 1
             while start >= 0:
@@ -120,15 +124,21 @@ class LastTokens:
                 if whole:
                     found.append(part)
                 start -= 1
-            while not fits(last[end - len(found[-1])], found[-1]):
-                found.pop()
-            last.append(found[-1])
+            token = found.pop()
+            while not words.side_by_side(last[end - len(token)], token):
+                token = found.pop()
+            last.append(token)
+
+    def cut(self, end: int) -> None:
+        """Keep the first ``end`` bytes."""
+        self.data = self.data[:end]
+        del self.last[end + 1 :]
 
     def replace(self, start: int, end: int, data: bytes) -> int:
         """Put ``data`` in place of the bytes from ``start`` to ``end``.
         Returns how many entries were worked out anew."""
         rest, old, reach = self.data[end:], self.last[end + 1 :], self.vocabulary.longest
-        self.data, self.last = self.data[:start], self.last[: start + 1]
+        self.cut(start)
         self.append(data)
         done = 0
         while done < len(rest):
@@ -152,21 +162,30 @@ class LastTokens:
 
 
 class Pieces(dict):
-    """Ids of the pieces met so far; a new piece is encoded when asked for."""
+    """Ids of the pieces met so far."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
 
-    def __missing__(self, piece: str) -> list[int]:
-        data = piece.encode()
-        # A piece that is itself a token is taken whole, even if merging would not make it.
-        whole = self.vocabulary.ranks.get(data)
-        ids = LastTokens(self.vocabulary, data).ids() if whole is None else [whole]
+    def learn(self, pieces: set[str]) -> None:
+        """Encode the pieces that are new. In sorted order each of them only
+        adds to the table what it doesn't share with the one before."""
         if len(self) > REMEMBERED:
             self.clear()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        table, ranks = LastTokens(self.vocabulary), self.vocabulary.ranks
+        for data in sorted(piece.encode() for piece in pieces - self.keys()):
+            # A piece that is itself a token is taken whole, even if merging would not make it.
+            whole = ranks.get(data)
+            if whole is None:
+                same = len(os.path.commonprefix((table.data, data)))
+                table.cut(same)
+                table.append(data[same:])
+            self[data.decode()] = table.ids() if whole is None else [whole]
+
+    def encode(self, texts: list[list[str]]) -> list[list[int]]:
+        """The ids of texts that are split into pieces."""
+        self.learn(set(chain.from_iterable(texts)))
+        return [list(chain.from_iterable(map(self.__getitem__, pieces))) for pieces in texts]
 
 
 @lru_cache(maxsize=1)
@@ -175,6 +194,11 @@ def _pieces(ranks: bytes) -> Pieces:
     return Pieces(Vocabulary(read_ranks(ranks)))
 
 
+@lru_cache(maxsize=1)
+def _token_bytes(ranks: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(ranks).items()}
+
+
 def _rank_file(path: str) -> bytes:
     if os.path.getsize(path) > MAX_VOCABULARY:
         raise ValueError(f"{path} is larger than {MAX_VOCABULARY} bytes")
@@ -198,8 +222,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         ranks, unknown = shared.value
         split, pieces = Splitter(unknown), _pieces(ranks)
         for frame in slices(frames):
-            texts = (text.decode("utf-8", "replace") for text in frame["text"])
-            tokens = [list(chain.from_iterable(map(pieces.__getitem__, split(text)))) for text in texts]
+            tokens = pieces.encode([split(text.decode("utf-8", "replace")) for text in frame["text"]])
             yield pd.DataFrame({"id": frame["id"], "tokens": tokens})
 
     rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
@@ -212,7 +235,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(_rank_file(vocabulary))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token_of = {rank: token for token, rank in read_ranks(shared.value).items()}.__getitem__
+        token_of = _token_bytes(shared.value).__getitem__
         for frame in frames:
             frame["decoded"] = [None if ids is None else b"".join(map(token_of, ids.tolist())) for ids in frame["tokens"]]
             yield frame

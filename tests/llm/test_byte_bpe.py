@@ -61,7 +61,7 @@ def test_last_tokens_on_random_vocabularies():
         encode = tiktoken.Encoding("random", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         for _ in range(40):
             text = "".join(rnd.choice("abc") for _ in range(rnd.randint(1, 60)))
-            assert Pieces(words)[text] == encode(text)
+            assert Pieces(words).encode([[text], [text[:9], text]]) == [encode(text), encode(text[:9]) + encode(text)]
             table = LastTokens(words, text.encode())
             end = rnd.randint(0, len(text))
             if text[:end].encode() not in ranks:
