@@ -92,9 +92,8 @@ def links(a: np.ndarray, b: np.ndarray, groups: list[tuple[int, int, int, int]])
         codes.append((ids_a[:, None] << 32 | ids_b).ravel())
         times.append((many_a[:, None] * many_b).ravel())
     pairs, place = np.unique(np.concatenate(codes), return_inverse=True)
-    total = np.zeros(len(pairs), np.int64)
-    np.add.at(total, place, np.concatenate(times))
-    return pairs >> 32, pairs & 0xFFFFFFFF, total
+    total = np.bincount(place, np.concatenate(times), len(pairs))
+    return pairs >> 32, pairs & 0xFFFFFFFF, total.astype(np.int64)
 
 
 def byte_level_characters() -> dict[str, int]:
@@ -109,18 +108,20 @@ class ByteLevel(dict):
     """Ids of text pieces by a byte-level vocabulary of the tokenizers library."""
 
     def __init__(self, model: bytes):
+        # Spark already keeps all cores busy.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.model = Tokenizer.from_buffer(model)
         self.model.encode_special_tokens = True
         code = byte_level_characters()
         self.bytes = {i: bytes(map(code.__getitem__, t)) for t, i in self.model.get_vocab(with_added_tokens=False).items() if set(t) <= code.keys()}
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self.model.encode(piece, add_special_tokens=False).ids
+    def encode(self, texts: list[list[str]]) -> list[list[int]]:
+        """The ids of texts that are split into pieces."""
         if len(self) > REMEMBERED:
             self.clear()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        new = list(set(chain.from_iterable(texts)) - self.keys())
+        self.update(zip(new, (e.ids for e in self.model.encode_batch_fast(new, add_special_tokens=False))))
+        return [list(chain.from_iterable(map(self.__getitem__, pieces))) for pieces in texts]
 
 
 def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> dict[int, bytes]:
@@ -159,15 +160,12 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
         bytes_a = words.bytes
         digits = list(map(str, range(max(*bytes_a, *bytes_b) + 1))).__getitem__
         for batch in batch_slices(batches):
-            rows = []
-            for data in batch.column("text"):
-                data = data.as_py()
-                text = data.decode("utf-8", "replace")
-                a, b = [], []
-                if text:
-                    a, b = list(chain.from_iterable(map(words.__getitem__, split(" " + text)))), model.encode(text)
+            rows, datas = [], batch.column("text").to_pylist()
+            texts = [data.decode("utf-8", "replace") for data in datas]
+            encoded = words.encode([split(" " + text) if text else [] for text in texts]), model.encode(texts, num_threads=1)
+            for data, a, b in zip(datas, *encoded):
                 of_a, of_b = list(map(bytes_a.get, a)), list(map(bytes_b.get, b))
-                if b"".join(of_b) != b" " + data or b"".join(of_a) != b" " + data:
+                if not data or b"".join(of_b) != b" " + data or b"".join(of_a) != b" " + data:
                     a, b, of_a, of_b = [], [], [], []
                 found = irregular_groups(list(accumulate(map(len, of_a))), list(accumulate(map(len, of_b))))
                 merged = sum(i1 - i0 - 1 for i0, i1, _, _ in found)
