@@ -1,7 +1,8 @@
 """A quality classifier taught by weak labels.
 
 Several heuristics vote on every text, and human labels vote where there are
-any. Expectation-maximisation over the counts of all vote patterns estimates
+any; a heuristic that does not know a text's language abstains.
+Expectation-maximisation over the counts of all vote patterns estimates
 how often each labeller is right, without knowing the truth, and so how likely
 a text is bad. Texts on which that is clear teach a linear scorer over hashed
 words, word beginnings and how often these occur, which also finds bad texts
@@ -27,6 +28,8 @@ from tallyloom.sources.tables import read_table
 
 # Words of abuse that the heuristic for insults looks for.
 INSULTS = "clown disgusting dumb idiot jerk loser moron pathetic scum stupid trash worthless".split()
+# Words that stand in nearly every text of the insults' language.
+LANGUAGE = {"the", "The", "and", "of"}
 SYMBOLS = "#$%&*|<>"
 FAULTS = ("abuse", "markup", "shouting", "repetition")
 # Each heuristic and the fault it looks for.
@@ -47,17 +50,18 @@ UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u34
 WINDOWS = (2, 4)
 
 
-def votes(text: str, lower: str) -> list[bool]:
-    """Which heuristics call the text bad, in the order of ``LABELLERS``."""
+def votes(text: str, lower: str) -> list[int]:
+    """How each of the ``LABELLERS`` votes: 1 (bad), 0 (good) or -1 (abstains)."""
     words = text.split()
     tenth = len(words) / 10
+    insulted = any(insult in lower for insult in INSULTS)
     return [
-        any(insult in lower for insult in INSULTS),
-        sum(map(text.count, SYMBOLS)) > tenth,
-        words.count("|") > tenth,
-        sum(map(str.isupper, words)) > 5 * tenth,
-        text.count("!!") > tenth,
-        sum(map(eq, words, words[1:])) > tenth,
+        -1 if not insulted and LANGUAGE.isdisjoint(words) else int(insulted),
+        int(sum(map(text.count, SYMBOLS)) > tenth),
+        int(words.count("|") > tenth),
+        int(sum(map(str.isupper, words)) > 5 * tenth),
+        int(text.count("!!") > tenth),
+        int(sum(map(eq, words, words[1:])) > tenth),
     ]
 
 
@@ -68,7 +72,7 @@ class Hasher:
     def __init__(self):
         self.known: dict[str, int] = {}
 
-    def __call__(self, lower: str, fired: Sequence[bool]) -> np.ndarray:
+    def __call__(self, lower: str, found: Sequence[int]) -> np.ndarray:
         words = lower.split()
         starts = Counter([w[:STEM] for w in words])
         for run in [] if lower.isascii() else UNSPACED.findall(lower):
@@ -76,7 +80,7 @@ class Hasher:
                 starts.update([run[i : i + size] for i in range(len(run) - size + 1)])
         marks = {*words, *starts}
         marks |= {f"{least} {start}" for start, n in starts.items() if n > 1 for least in REPEATS if n >= least}
-        marks |= {"vote " + name for name, on in zip(LABELLERS, fired) if on}
+        marks |= {"vote " + name for name, vote in zip(LABELLERS, found) if vote == 1}
         if len(self.known) > 1 << 19:
             self.known.clear()
         out = []
@@ -95,13 +99,16 @@ def estimate_faults(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
 
     ``patterns`` has a row per vote pattern and a column per labeller, the
     heuristics before the people: 1 (bad), 0 (good) or -1 (no vote). A text is
-    good or has one fault; labellers start out as likely to see their own fault.
+    good or has one fault; labellers start out as likely to see their own fault,
+    people more so.
     Returns each pattern's probability of any fault, and for good texts and
     each fault (rows) how often each labeller calls such a text bad.
     """
     voted, bad = patterns >= 0, patterns == 1
     claims = [*LABELLERS.values(), *PEOPLE.values()]
-    rates = np.array([[0.02] * len(claims)] + [[0.7 if fault in c else 0.02 for c in claims] for fault in FAULTS])
+    trust = [(0.02, 0.7)] * len(LABELLERS) + [(0.001, 0.95)] * len(PEOPLE)
+    start = np.array([[t[fault in c] for c, t in zip(claims, trust)] for fault in ("", *FAULTS)])
+    rates = start
     prior = np.array([0.8] + [0.2 / len(FAULTS)] * len(FAULTS))
     for _ in range(rounds):
         chance = np.array([np.log(np.where(bad, r, 1 - r)).sum(axis=1, where=voted) for r in rates])
@@ -109,8 +116,8 @@ def estimate_faults(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
         posterior = np.exp(chance - chance.max(axis=0, initial=-np.inf))
         posterior /= posterior.sum(axis=0)
         shares = posterior * counts
-        # One imagined vote each way keeps rates off 0 and 1.
-        rates = (shares @ bad + 1) / (shares @ voted + 2)
+        # One imagined vote at the first rate settles what the votes leave open.
+        rates = (shares @ bad + start) / (shares @ voted + 1)
         prior = (shares.sum(axis=1) + 1) / (counts.sum() + len(prior))
     return 1 - posterior[0], rates
 
@@ -132,35 +139,27 @@ def feature_scales(lessons: DataFrame, least: int = 3) -> np.ndarray:
     return scales
 
 
-def fit_linear(rows: Sequence[np.ndarray], target: np.ndarray, scales: np.ndarray, rounds: int = 300, rate: float = 0.3, penalty: float = 3e-4) -> np.ndarray:
+def fit_linear(rows: Sequence[np.ndarray], target: np.ndarray, scales: np.ndarray, rounds: int = 100, rate: float = 0.3, penalty: float = 3e-4) -> tuple[np.ndarray, np.ndarray]:
     """Logistic regression over sets of scaled features by adaptive gradient
-    steps; the bias comes last."""
-    weights = np.zeros(FEATURES + 1)
+    steps. Returns the features used and their weights; the bias comes last, as
+    feature number ``FEATURES``. Texts of one kind only are all of that kind, and
+    without any texts every text is good."""
     if not len(rows) or target.min() > 0.5 or target.max() < 0.5:
-        weights[-1] = 0.0 if not len(rows) else 9.0 if target.min() > 0.5 else -9.0
-        return weights
+        return np.array([FEATURES]), np.array([9.0 if len(rows) and target.min() > 0.5 else -9.0])
     used = np.flatnonzero(scales)
-    # Slices keep the working memory of a step small.
-    slices = []
-    for at in range(0, len(rows), 1000):
-        some = rows[at : at + 1000]
-        owner = np.repeat(np.arange(len(some), dtype=np.int32), [len(r) for r in some])
-        slices.append((target[at : at + 1000], owner, np.searchsorted(used, np.concatenate(some)).astype(np.int32)))
+    telling = [row[scales[row] > 0] for row in rows]
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in telling])
+    columns = np.searchsorted(used, np.concatenate(telling)).astype(np.int32)
     scale = np.append(scales[used], 1.0)
     found, squares = np.zeros(len(scale)), np.full(len(scale), 1e-8)
     for _ in range(rounds):
         scaled = found * scale
-        slope = np.zeros(len(scale))
-        for truth, owner, columns in slices:
-            score = np.bincount(owner, scaled[columns], len(truth)) + scaled[-1]
-            error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - truth) / len(rows)
-            slope[:-1] += np.bincount(columns, error[owner], len(used))
-            slope[-1] += error.sum()
-        slope = slope * scale + penalty * found
+        score = np.bincount(owner, scaled[columns], len(rows)) + scaled[-1]
+        error = (1 / (1 + np.exp(-np.clip(score, -50, 50))) - target) / len(rows)
+        slope = np.append(np.bincount(columns, error[owner], len(used)), error.sum()) * scale + penalty * found
         squares += slope**2
         found -= rate * slope / np.sqrt(squares)
-    weights[np.append(used, FEATURES)] = found * scale
-    return weights
+    return np.append(used, FEATURES), found * scale
 
 
 def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int = 25_000, sure: float = 0.95, reject: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -188,7 +187,7 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int
         for frame in frames:
             texts = [t.decode("utf-8", "replace") for t in frame.pop("text")]
             found = [votes(t, t.lower()) for t in texts]
-            frame["votes"] = [sum(on << i for i, on in enumerate(v)) for v in found]
+            frame["votes"] = [sum((vote + 1) * 3**i for i, vote in enumerate(v)) for v in found]
             frame["features"] = [hasher(t.lower(), v) if c else None for t, v, c in zip(texts, found, frame["chosen"])]
             yield frame
 
@@ -219,10 +218,12 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int
         voted = voted.join(marks, "id", "left").fillna(-1, people)
     voted = voted.checkpoint()
     counted = voted.groupBy("votes", *people).count().toPandas()
-    bits = (counted["votes"].to_numpy(int)[:, None] >> np.arange(len(LABELLERS))) & 1
-    counted["bad"], _ = estimate_faults(np.column_stack([bits, counted[people]]), counted["count"].to_numpy(float))
-    # The heuristics know few faults and one language, so their silence can't outvote people who found a fault.
-    counted.loc[counted[people].max(axis=1) == 1, "bad"] = 1.0
+    heard = counted["votes"].to_numpy(int)[:, None] // 3 ** np.arange(len(LABELLERS)) % 3 - 1
+    weight, by_people = counted["count"].to_numpy(float), counted[people].max(axis=1).to_numpy() >= 0
+    if by_people.any() and not by_people.all():
+        # Texts that nobody judged say how heuristics agree, but must not drown the others.
+        weight[~by_people] *= min(1.0, weight[by_people].sum() / weight[~by_people].sum())
+    counted["bad"], _ = estimate_faults(np.column_stack([heard, counted[people]]), weight)
     clear = counted[np.maximum(counted["bad"], 1 - counted["bad"]) >= sure]
     truth = docs.sparkSession.createDataFrame(clear[["votes", *people, "bad"]], "votes int, poor int, toxic int, target double")
     # Silent heuristics prove little: where people judged texts, only those teach.
@@ -230,15 +231,18 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, sample_docs: int
     if judged:
         taught = taught.dropDuplicates(["id"])
     lessons = taught.join(F.broadcast(truth), ["votes", *people]).select("features", "target")
+    lessons = lessons.checkpoint()
     scales = docs.sparkSession.sparkContext.broadcast(feature_scales(lessons))
 
-    def telling(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame["features"] = [f[scales.value[f] > 0] for f in frame["features"]]
-            yield frame
+    def fit(frame: pd.DataFrame) -> pd.DataFrame:
+        feature, weight = fit_linear(frame["features"].tolist(), frame["target"].to_numpy(float), scales.value)
+        return pd.DataFrame({"feature": feature, "weight": weight})
 
-    lessons = lessons.mapInPandas(telling, "features array<int>, target double").toPandas()
-    weights = fit_linear(lessons["features"].tolist(), lessons["target"].to_numpy(float), scales.value)
+    # One task fits the bounded sample; only the weights reach the driver.
+    fitted = lessons.groupBy().applyInPandas(fit, "feature int, weight double").toPandas()
+    weights = np.zeros(FEATURES + 1)
+    weights[-1] = -9.0
+    weights[fitted["feature"].to_numpy(int)] = fitted["weight"]
     model = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
     scored = docs.select(F.col(id_col).cast("long").alias("id"), text).mapInPandas(score, "id long, score double")
     return scored.withColumn("kept", F.col("score") < reject)
