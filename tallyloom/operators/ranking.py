@@ -37,3 +37,18 @@ def tail_k(df: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     """
     reverse = [F.col(c).desc_nulls_last() for c in order]
     return df.orderBy(*reverse).limit(k).orderBy(*[asc(c) for c in order])
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "number") -> DataFrame:
+    """``df`` with its rows numbered from 0 in ``order``, without gathering them
+    in one task: the sorted partitions are written, and each starts where the
+    counts of those before it end."""
+    placed = df.orderBy(*order).withColumn("__at", F.monotonically_increasing_id()).checkpoint()
+    # The upper bits of the id are the partition, the lower 33 the place in it.
+    partition = F.shiftright("__at", 33).cast("int")
+    start, starts = 0, []
+    for row in placed.groupBy(partition.alias("part")).count().orderBy("part").collect():
+        starts += [F.lit(row["part"]), F.lit(start)]
+        start += row["count"]
+    offset = F.create_map(*starts)[partition] if starts else F.lit(0)
+    return placed.withColumn(name, (offset + F.col("__at").bitwiseAND((1 << 33) - 1)).cast("long")).drop("__at")

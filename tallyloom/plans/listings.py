@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import coalesce_zero
 from tallyloom.operators.aggregates import column_counts, rows
+from tallyloom.operators.nearby import nearby_median
 from tallyloom.operators.profiling import approx_quantiles, profile, profile_by, profile_sql
 from tallyloom.operators.ranking import asc, desc, top_k
 from tallyloom.session import fresh_dir, write_tables
@@ -346,3 +347,40 @@ LEFT JOIN (
 
 
 LISTINGS_REVIEW_PROFILE_SQL = "\nUNION ALL\n".join(_review_profile_sql(c) for c in REVIEW_COLUMNS)
+
+
+# ---------------------------------------------------------------- nearby prices
+
+
+def nearby_prices(listings: DataFrame, metres: float = 500) -> DataFrame:
+    """Each listing's price beside the median price of the other listings of its
+    city within ``metres``; the ratio is null without neighbours or if their
+    median is 0. Repeated scrapes count once."""
+    once = listings.select("listing_id", "city", "latitude", "longitude", "price").dropDuplicates(["listing_id"]).checkpoint()
+    around = nearby_median(once, "listing_id", "city", "latitude", "longitude", "price", metres)
+    ratio = F.when(F.col("median") != 0, F.col("price") / F.col("median"))
+    return once.select("listing_id", "price").join(around, "listing_id").select(
+        "listing_id", "price", "neighbours", F.col("median").alias("median_nearby"), ratio.alias("price_ratio")
+    )
+
+
+def run_nearby_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearby_prices(read_table(spark, data_dir, "listings"))
+
+
+LISTINGS_NEARBY_PRICES_SQL = """
+WITH once AS (
+  SELECT listing_id, any_value(city) AS city, any_value(radians(latitude)) AS lat, any_value(radians(longitude)) AS lon,
+         any_value(price) AS price
+  FROM listings GROUP BY listing_id
+), around AS (
+  SELECT a.listing_id, count(*) AS neighbours, median(b.price) AS median_nearby
+  FROM once a JOIN once b ON a.city = b.city AND a.listing_id <> b.listing_id
+   AND 2 * 6371000 * asin(sqrt(sin((a.lat - b.lat) / 2) ** 2
+                               + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2)) <= 500
+  GROUP BY a.listing_id
+)
+SELECT listing_id, price, coalesce(neighbours, 0) AS neighbours, median_nearby,
+       CASE WHEN median_nearby <> 0 THEN price / median_nearby END AS price_ratio
+FROM once LEFT JOIN around USING (listing_id)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.asof import asof_join
 from tallyloom.operators.series import crosses_above, rolling_mean, rolling_sum_exact
 from tallyloom.sources import read_table
 
@@ -112,6 +113,13 @@ def max_drawdown(quotes: DataFrame) -> DataFrame:
     )
 
 
+def last_close(rows: DataFrame, quotes: DataFrame, at: str) -> DataFrame:
+    """``rows`` (with ``symbol``) and the symbol's last close on or before the
+    date ``at``, as ``close_date`` and ``close``: weekends, holidays and days
+    without a close take an earlier day's."""
+    return asof_join(rows, quotes, "symbol", at, "date", "close", ("close_date", "close"))
+
+
 def run_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return max_drawdown(read_table(spark, data_dir, "quotes"))
 
