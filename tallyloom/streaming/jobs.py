@@ -1,5 +1,5 @@
 """Streaming versions of the monthly flight status, the monthly toy-store
-summary, the web-order flattening and the activity runs.
+summary, the web-order flattening, the activity runs and users' visits.
 
 Every job reads files from a folder as they arrive (declared schema, no
 inference), keeps its progress and state in ``checkpoint`` (a folder under
@@ -16,8 +16,13 @@ events).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyloom.functions.columns import coalesce_zero
 from tallyloom.operators.aggregates import rows, status_counts, with_rates
@@ -43,6 +48,8 @@ def file_stream(spark: SparkSession, source: str, schema, max_files: int | None
 # State partitions of a new stream. A stream keeps the number it starts with
 # and runs that many tasks a batch, however many shuffles of stored tables use.
 STATE_PARTITIONS = 16
+# The same for state that is kept per user.
+USER_STATE_PARTITIONS = 2000
 PARTITIONS_CONF = "spark.sql.shuffle.partitions"
 
 
@@ -163,9 +170,75 @@ def _runs_of_days(users: DataFrame) -> DataFrame:
 
 
 def start_activity_runs(
-    activity: DataFrame, checkpoint: str, output: str, trigger: dict | None = None
+    activity: DataFrame, checkpoint: str, output: str, trigger: dict | None = None,
+    state_partitions: int = USER_STATE_PARTITIONS,
 ):
     """Maintain activity runs from a streaming activity frame; read the current
-    run table with ``latest_per_key(spark, output, ['user_id'])``."""
+    run table with ``latest_per_key(spark, output, ['user_id'])``. State grows
+    with the users, so ``state_partitions`` should too."""
     days = active_days(activity)
-    return _start(days, "update", batch_writer(output, _runs_of_days), checkpoint, trigger, "activity_runs")
+    return _start(days, "update", batch_writer(output, _runs_of_days), checkpoint, trigger, "activity_runs",
+                  state_partitions)
+
+
+# ---------------------------------------------------------------- visits
+
+VISIT = "user_id long, visit_start timestamp_ntz, visit_end timestamp_ntz, events long, purchases long"
+VISIT_STATE = "starts array<long>, ends array<long>, events array<long>, purchases array<long>"
+
+
+def merge_visits(visits: np.ndarray, gap: int) -> np.ndarray:
+    """Join visits that are less than ``gap`` apart. Columns: start, end, events,
+    purchases."""
+    if not len(visits):
+        return visits
+    visits = visits[np.argsort(visits[:, 0], kind="stable")]
+    ends = np.maximum.accumulate(visits[:, 1])
+    first = np.flatnonzero(np.append(True, visits[1:, 0] - ends[:-1] >= gap))
+    last = np.append(first[1:], len(visits)) - 1
+    sums = np.add.reduceat(visits[:, 2:], first)
+    return np.column_stack([visits[first, 0], ends[last], sums])
+
+
+def start_visits(
+    events: DataFrame, checkpoint: str, output: str, gap_hours: float = 6, trigger: dict | None = None,
+    state_partitions: int = USER_STATE_PARTITIONS,
+):
+    """Maintain every user's visits from a streaming frame with ``user_id``, ``ts``
+    and ``event_type``; read them with ``latest_per_key(spark, output, ['user_id'])``.
+
+    Events less than ``gap_hours`` apart belong to one visit. An event may come
+    late by any time and then extend a visit or join two, so visits never expire;
+    the state holds one entry per visit, not per event. Events are joined to
+    partial visits before the shuffle, which keeps busy users small.
+    """
+    gap = int(gap_hours * 3_600_000_000)
+
+    def partial(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            at = frame["ts"].to_numpy("datetime64[us]").astype(np.int64)
+            rows = np.column_stack([at, at, np.ones(len(at), np.int64), frame["bought"].to_numpy(np.int64)])
+            for user, places in frame.groupby("user_id").indices.items():
+                yield visit_frame(user, merge_visits(rows[places], gap))
+
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = np.array(state.get if state.exists else [[]] * 4, np.int64).T
+        for frame in frames:
+            times = [frame[c].to_numpy("datetime64[us]").astype(np.int64) for c in ("visit_start", "visit_end")]
+            new = np.column_stack([*times, frame["events"], frame["purchases"]])
+            known = merge_visits(np.concatenate([known, new]), gap)
+        state.update(tuple(column.tolist() for column in known.T))
+        yield visit_frame(key[0], known)
+
+    known = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    bought = F.coalesce(F.col("event_type") == "purchase", F.lit(False))
+    visits = known.select("user_id", "ts", bought.alias("bought")).mapInPandas(partial, VISIT)
+    merged = visits.groupBy("user_id").applyInPandasWithState(update, VISIT, VISIT_STATE, "update", GroupStateTimeout.NoTimeout)
+    return _start(merged, "update", batch_writer(output), checkpoint, trigger, "visits", state_partitions)
+
+
+def visit_frame(user: int, visits: np.ndarray) -> pd.DataFrame:
+    return pd.DataFrame({
+        "user_id": np.full(len(visits), user), "visit_start": visits[:, 0].astype("datetime64[us]"),
+        "visit_end": visits[:, 1].astype("datetime64[us]"), "events": visits[:, 2], "purchases": visits[:, 3],
+    })

@@ -59,9 +59,11 @@ def finished_attempts(spark: SparkSession, path: str) -> DataFrame:
     return records.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
 
 
-def _one_attempt(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a single finished attempt per batch."""
-    finished = bounded_broadcast(finished_attempts(spark, path))
+def _one_attempt(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Rows of a single finished attempt per batch, only of batches numbered
+    below ``before`` if it is given."""
+    finished = finished_attempts(spark, path)
+    finished = bounded_broadcast(finished if before is None else finished.filter(F.col(BATCH) < before))
     return spark.read.parquet(path).join(finished, [BATCH, ATTEMPT], "left_semi")
 
 
@@ -80,9 +82,10 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{BATCH}={newest[BATCH]}/{ATTEMPT}={newest[ATTEMPT]}")
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """For each key, the rows of the newest batch that emitted that key."""
-    rows = _one_attempt(spark, path)
+def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """For each key, the rows of the newest batch (below ``before``, if given)
+    that emitted that key."""
+    rows = _one_attempt(spark, path, before)
     newest = rows.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
     return rows.join(newest, [*keys, BATCH], "left_semi").drop(BATCH, ATTEMPT)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyloom.plans import flights, listings, org_chart, quotes, restaurant, retail, web_orders
+from tallyloom.plans import connections, flights, listings, org_chart, quotes, restaurant, retail, web_orders
 
 from tablecheck import assert_same_rows, duckdb_rows, spark_rows
 
@@ -94,6 +94,8 @@ CASES = {
     "golden_cross": (quotes.run_golden_cross, quotes.GOLDEN_CROSS_SQL),
     "death_cross": (quotes.run_death_cross, quotes.DEATH_CROSS_SQL),
     "quotes_max_drawdown": (quotes.run_max_drawdown, quotes.MAX_DRAWDOWN_SQL),
+    "flight_connections": (connections.run_connections, connections.FLIGHT_CONNECTIONS_SQL),
+    "listings_nearby_prices": (listings.run_nearby_prices, listings.LISTINGS_NEARBY_PRICES_SQL),
     "rolling_close_means": (quotes.run_rolling_close_means, quotes.ROLLING_CLOSE_MEANS_SQL),
 }
 
