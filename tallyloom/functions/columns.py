@@ -26,8 +26,12 @@ def parse_money(c: ColumnOrName) -> Column:
 
     Dollar signs and spaces are removed; anything else that is not a number
     fails the query under ANSI casting, so bad prices never turn silently null.
+    Amounts with more than four decimals fail too instead of being rounded.
     """
-    return F.translate(_col(c), "$ ", "").cast(MONEY)
+    exact = F.translate(_col(c), "$ ", "").cast("decimal(38,18)")
+    money = exact.cast(MONEY)
+    finer = F.raise_error(F.concat(F.lit("money finer than four decimals: "), _col(c)))
+    return F.when(exact.isNull() | (exact == money), money).otherwise(finer.cast(MONEY))
 
 
 def parse_date(c: ColumnOrName, fmt: str = "M/d/yy") -> Column:

@@ -276,8 +276,15 @@ def run_top_order_lines(spark: SparkSession, data_dir: str, order_id: int | None
     return top_order_lines(*_inputs(spark, data_dir), order_id)
 
 
-def run_top_orders_category_spend(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return top_orders_category_spend(*_inputs(spark, data_dir), k)
+def run_top_orders_category_spend(
+    spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """The table for the top ``k`` orders; that for the single top order is
+    written to ``<out_dir>/top_order_category_spend`` beside it."""
+    lines, menu = _inputs(spark, data_dir)
+    folder = out_dir or fresh_dir(spark, "top_orders_category_spend")
+    top_orders_category_spend(lines, menu, 1).write.parquet(f"{folder}/top_order_category_spend")
+    return top_orders_category_spend(lines, menu, k)
 
 
 def run_top_orders_breakdown(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

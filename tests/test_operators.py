@@ -249,6 +249,15 @@ def test_period_rows_latest_and_year_before(spark):
     assert [r.id for r in period_rows(df, "m", 12).collect()] == [2]
 
 
+def test_money_is_never_rounded(spark):
+    from tallyloom.functions.columns import parse_money
+
+    df = spark.createDataFrame([("$12.99 ",), ("0.1234",), ("1.50000",), (None,)], "price string")
+    assert [str(r[0]) for r in df.select(parse_money("price")).collect()] == ["12.9900", "0.1234", "1.5000", "None"]
+    with pytest.raises(Exception, match="finer than four decimals"):
+        spark.createDataFrame([("$0.12345",)], "price string").select(parse_money("price")).collect()
+
+
 def test_tail_k(spark):
     from tallyloom.operators.ranking import tail_k
 

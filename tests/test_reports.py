@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from tallyloom.plans import flights, listings, restaurant, retail
+from tallyloom.sources import read_table
 
 from tablecheck import assert_same_rows, spark_rows
 
@@ -77,3 +78,11 @@ def test_report_refuses_an_existing_output_folder(spark, sf_dir):
     listings.listings_report(spark, sf_dir, out)
     with pytest.raises(Exception):
         listings.listings_report(spark, sf_dir, out)
+
+
+def test_the_top_orders_own_categories_are_written(spark, sf_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    restaurant.run_top_orders_category_spend(spark, sf_dir, out_dir=folder)
+    written = spark.read.parquet(f"{folder}/top_order_category_spend")
+    lines = read_table(spark, sf_dir, "order_lines"), read_table(spark, sf_dir, "menu_items")
+    assert_same_rows(spark_rows(written), spark_rows(restaurant.top_orders_category_spend(*lines, k=1)))
