@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -31,7 +31,7 @@ from tallyloom.sources.tables import read_table
 
 NEVER = 1 << 62
 # Entries that a worker remembers before it starts anew.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -206,43 +206,48 @@ def _rank_file(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _encode(frames: Iterable[pd.DataFrame], ranks: bytes, unknown: str) -> Iterator[pd.DataFrame]:
+    split, pieces = Splitter(unknown), _pieces(ranks)
+    for frame in slices(frames):
+        frame["tokens"] = pieces.encode([split(text.decode("utf-8", "replace")) for text in frame.pop("text")])
+        yield frame
+
+
+def _decode(frames: Iterable[pd.DataFrame], ranks: bytes) -> Iterator[pd.DataFrame]:
+    token_of = _token_bytes(ranks).__getitem__
+    for frame in frames:
+        frame["decoded"] = [None if ids is None else b"".join(map(token_of, ids)) for ids in frame["tokens"]]
+        yield frame
+
+
+def encode_texts(docs: DataFrame, vocabulary: str, decode: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``tokens`` (an array of ids) for every row of ``docs``.
 
     ``vocabulary`` is a ``.tiktoken`` rank file that the driver can open; its
-    content travels to the executors. Special tokens inside texts are plain
+    content travels to the executors. With ``decode`` the ids are decoded again in
+    the same pass, as ``decode_tokens`` does. Special tokens inside texts are plain
     text. Null and empty texts have no tokens, rows with equal or null ids are
     encoded one by one, other columns are left out, whatever their names, and
     a long text takes memory in proportion to its own length.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((_rank_file(vocabulary), letters_and_digits_unknown_to()))
+    shared = docs.sparkSession.sparkContext.broadcast((_rank_file(vocabulary), letters_and_digits_unknown_to()))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ranks, unknown = shared.value
-        split, pieces = Splitter(unknown), _pieces(ranks)
-        for frame in slices(frames):
-            tokens = pieces.encode([split(text.decode("utf-8", "replace")) for text in frame["text"]])
-            yield pd.DataFrame({"id": frame["id"], "tokens": tokens})
+        encoded = _encode(frames, *shared.value)
+        return _decode(encoded, shared.value[0]) if decode else encoded
 
     rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
-    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, tokens array<int>")
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, tokens array<int>"
+    return rows.mapInPandas(run, f"{schema}, decoded binary" if decode else schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes of each row's ``tokens``; null for
     null tokens. An id that the vocabulary lacks is an error."""
     shared = encoded.sparkSession.sparkContext.broadcast(_rank_file(vocabulary))
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        token_of = _token_bytes(shared.value).__getitem__
-        for frame in frames:
-            frame["decoded"] = [None if ids is None else b"".join(map(token_of, ids.tolist())) for ids in frame["tokens"]]
-            yield frame
-
     rows = encoded.drop("decoded")
     kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields)
-    return rows.mapInPandas(run, f"{kept}decoded binary")
+    return rows.mapInPandas(lambda frames: _decode(frames, shared.value), f"{kept}decoded binary")
 
 
 def run_encode_texts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -251,7 +256,7 @@ def run_encode_texts(spark: SparkSession, data_dir: str, vocabulary: str | None
     ``vocabulary`` defaults to the many-language one in ``TOKENIZER_DIR``.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    found = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), path), path)
+    found = encode_texts(read_table(spark, data_dir, "documents"), path, decode=True)
     return found.select(
         F.col("id").alias("doc_id"),
         F.size("tokens").cast("long").alias("n_tokens"),

@@ -39,6 +39,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary):
     encode = library(vocabulary).encode_ordinary
     want = [(i, encode(t or ""), (t or "").encode()) for i, t, _ in rows]
     assert sorted(((r.id, r.tokens, bytes(r.decoded)) for r in found), key=str) == sorted(want, key=str)
+    assert sorted(map(str, encode_texts(docs, vocabulary, decode=True).collect())) == sorted(map(str, found))
     assert encode_texts(docs.limit(0), vocabulary).count() == 0
 
 
