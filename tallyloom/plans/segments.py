@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.nearest import nearest
 from tallyloom.operators.segments import (
     gaussian_jitter,
     kmeans_cluster,
@@ -90,3 +91,8 @@ def embedding_clusters(embeddings: DataFrame, k: int = 4) -> DataFrame:
 
 def run_kmeans_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_clusters(read_table(spark, data_dir, "embeddings"))
+
+
+def run_nearest_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` items most similar to every item, exactly."""
+    return nearest(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", k)
