@@ -67,8 +67,11 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How much of every document the mix of sources takes."""
-    return mixing.mixed_documents(docs)
+    """All documents, with ``taken``: how many of a document's ``size`` words the
+    mix of sources uses, repeats counted. Incoming columns of these names, or named
+    ``source_size`` or ``target``, are replaced."""
+    docs = with_row_keys(spark, docs.drop("size", "source_size", "target", "taken"))
+    return docs.join(mixing.mixed_documents(docs, id_col=ROW), ROW).drop(ROW)
 
 
 STAGES = [

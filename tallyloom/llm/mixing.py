@@ -157,7 +157,7 @@ def run_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed_documents(read_table(spark, data_dir, "documents"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` in the 5:2:1 mix."""
-    taken, _ = mix_sources(docs, weights=(5, 2, 1), max_repeats=3, block_words=64)
-    return taken.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``id_col``, ``size``, ``source_size``, ``target``, ``taken`` in the 5:2:1 mix."""
+    taken, _ = mix_sources(docs, weights=(5, 2, 1), max_repeats=3, block_words=64, id_col=id_col)
+    return taken.select(F.col("id").alias(id_col), "size", "source_size", "target", "taken")

@@ -39,3 +39,28 @@ def test_leaks_and_toxic_texts_without_an_id_are_dropped(spark):
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     found = left(corpus_pipeline.drop_poor, spark, documents(spark, [*rows, (None, "w1 w2 zork"), (None, "w1 w2 else")]), folder)
     assert len(found) == 301 and (None, "w1 w2 else") in found and not any("zork" in t for _, t in found)
+
+
+def test_secrets_are_blacked_out_and_sources_mixed(spark):
+    # A made-up password.
+    rows = [(1, "password = hunter2hunter2hunter2 end"), (1, "one two three"), (None, None), (3, "")]
+    docs = documents(spark, rows)
+    found = corpus_pipeline.black_out_secrets(spark, docs, "")
+    assert found.columns == docs.columns and found.count() == 4
+    assert all("hunter2" not in (r.text or "") and (r.text is None or r.n_chars == len(r.text)) for r in found.collect())
+    mixed = corpus_pipeline.mix(spark, docs.withColumnRenamed("lang", "taken"), "")
+    assert sorted((r.text or "", r["size"], r.taken) for r in mixed.collect()) == sorted((t or "", n, n) for t, n in [(rows[0][1], 4), (rows[1][1], 3), (None, 0), ("", 0)])
+
+
+def test_the_whole_pipeline_leaves_clean_texts(spark):
+    # Made-up texts; "zork" stands for abuse.
+    clean = [" ".join(f"w{(i * 37 + k * k) % 997}" for k in range(60)) for i in range(40)]
+    texts = [*clean, clean[0], clean[1] + " zork zork", " ".join(f"q{k}" for k in range(30))]
+    for kept in (texts, []):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        documents(spark, list(enumerate(kept))).write.parquet(f"{folder}/documents.parquet")
+        labels = [(i, 1, int("zork" in t)) for i, t in enumerate(kept)]
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([(1, texts[-1])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        found = corpus_pipeline.run(spark, folder)
+        assert sorted(r.doc_id for r in found.collect()) == (list(range(40)) if kept else [])
