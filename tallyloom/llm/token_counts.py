@@ -62,8 +62,10 @@ def count_tokens(docs: DataFrame, vocabulary: str, version: str | None = None, t
 
 
 def _committed(spark: SparkSession, store: str) -> DataFrame:
+    """One attempt of every committed batch, also if several writers committed it."""
     try:
-        return spark.read.schema(COMMITS).parquet(f"{store}/commits/*")
+        commits = spark.read.schema(COMMITS).parquet(f"{store}/commits")
+        return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -76,8 +78,8 @@ def commit_batch(changes: DataFrame, store: str, batch: str) -> bool:
     ``changes`` has ``sign``, ``source``, ``lang``, ``tokenizer``, ``tokens``:
     sign 1 adds a document's count, -1 takes an earlier count back, and a
     revised count is one row of each. Returns False, and changes nothing, if
-    ``batch`` is already committed. Of two writers of the same batch only one
-    can create its commit; the other fails.
+    ``batch`` is already committed. A batch that failed at any point can be
+    committed again, and of two writers that commit it at once one is counted.
     """
     spark = changes.sparkSession
     if not _committed(spark, store).filter(F.col("batch") == batch).isEmpty():
@@ -87,8 +89,7 @@ def commit_batch(changes: DataFrame, store: str, batch: str) -> bool:
         F.sum(F.col("sign").cast("long")).alias("docs"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")
     )
     sums.write.parquet(f"{store}/deltas/attempt={attempt}")
-    name = uuid.uuid5(uuid.NAMESPACE_OID, batch).hex
-    spark.createDataFrame([(batch, attempt)], COMMITS).coalesce(1).write.mode("error").parquet(f"{store}/commits/{name}")
+    spark.createDataFrame([(batch, attempt)], COMMITS).coalesce(1).write.mode("append").parquet(f"{store}/commits")
     return True
 
 

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.llm import token_counts
 from tallyloom.llm.token_counts import KEYS, commit_batch, count_tokens, totals
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -40,3 +41,17 @@ def test_batches_add_up(spark, vocabulary):
     left = counted.withColumn("tokens", F.when(F.col("doc_id") == 3, 9).otherwise(F.col("tokens"))).filter("doc_id not in (1, 4)")
     want = left.groupBy(*KEYS).agg(F.count("*").alias("docs"), F.sum("tokens").alias("tokens"))
     assert sorted(map(str, totals(spark, store).collect())) == sorted(map(str, want.collect()))
+
+
+def test_failed_and_doubled_commits_count_once(spark, monkeypatch):
+    rows = [(1, "a", "en", "t", 5), (1, "a", "en", "t", 7)]
+    changes = spark.createDataFrame(rows, "sign int, source string, lang string, tokenizer string, tokens long")
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # A commit that died while it was written leaves only a temporary file.
+    os.makedirs(f"{store}/commits/_temporary/0")
+    assert commit_batch(changes, store, "load")
+    # A second writer that looked before the first had committed.
+    with monkeypatch.context() as patch:
+        patch.setattr(token_counts, "_committed", lambda spark, store: spark.createDataFrame([], token_counts.COMMITS))
+        assert commit_batch(changes, store, "load")
+    assert [tuple(r) for r in totals(spark, store).collect()] == [("a", "en", "t", 2, 12)]
