@@ -80,7 +80,8 @@ def members(chunks: Iterable[bytes]) -> Iterator[bytes]:
                 break
             yield b"".join(parts)
             chunk, unpack, parts = unpack.unused_data, zlib.decompressobj(31), []
-    if any(parts):
+    # Even a beginning that unpacks to nothing belongs to a lost record.
+    if parts:
         raise ValueError("the archive ends inside a record")
 
 
@@ -146,36 +147,40 @@ def write_archives(pages: DataFrame, out_dir: str, date: str = "2024-01-01T00:00
 
 
 def read_archives(archives: DataFrame, location: str) -> DataFrame:
-    """The records of all ``archives`` (``path``), with ``location`` naming
-    their file system (any URI or folder on it).
+    """The records of all ``archives`` (``path``, ``records``), with ``location``
+    naming their file system (any URI or folder on it).
 
     Each archive is read once from start to end; memory holds one record and a
     small batch. ``verified`` is false where a digest or the payload's length
-    doesn't fit; a broken frame or a cut archive is an error.
+    doesn't fit; a broken frame, a cut archive or one without as many records as
+    ``records`` says (unless that is null) is an error.
     """
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = file_system(location)
         for frame in frames:
-            for path in frame["path"]:
+            for path, expected in zip(frame["path"], frame["records"]):
                 with store.open_input_stream(path, compression=None) as stream:
-                    batch, size = [], 0
+                    batch, size, count = [], 0, 0
                     for record in members(iter(lambda: stream.read(1 << 20), b"")):
+                        count += 1
                         batch.append(parse_record(record))
                         size += len(record)
                         if size > 8 << 20:
                             yield pd.DataFrame(batch)
                             batch, size = [], 0
+                    if pd.notna(expected) and count != expected:
+                        raise ValueError(f"{path} has {count} records instead of {expected}")
                     if batch:
                         yield pd.DataFrame(batch)
 
     tasks = max(1, archives.count())
-    return archives.select("path").repartition(tasks, "path").mapInPandas(read, RECORDS)
+    return archives.select("path", "records").repartitionByRange(tasks, "path").mapInPandas(read, RECORDS)
 
 
 def record_key(column: str) -> Column:
-    """The id inside a record URN."""
-    return F.url_decode(F.regexp_extract(column, "^<urn:record:(.*)>$", 1))
+    """The id inside a record URN; null for a row that had none."""
+    return F.nullif(F.url_decode(F.regexp_extract(column, "^<urn:record:(.*)>$", 1)), F.lit(""))
 
 
 def run_archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
