@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ranking import asc, desc, top_k
@@ -77,3 +77,24 @@ def streak_leaderboard(
 def runs_active_since(runs: DataFrame, as_of: dt.date) -> DataFrame:
     """Every run ending on or after ``as_of``, without a limit."""
     return runs.filter(F.col("end") >= F.lit(as_of))
+
+
+def streak_survival(runs: DataFrame) -> DataFrame:
+    """``streak_len``, ``runs``, ``ended``, ``survival``: the estimated share of
+    runs that last longer than each length.
+
+    A run that reaches the latest day may still go on: it counts as long as its
+    length is certain and never as ended. Runs from the earliest day may have begun
+    before it and are left out. All windows are over one row per length.
+    """
+    span = runs.agg(F.min("start").alias("first_day"), F.max("end").alias("last_day"))
+    known = runs.join(F.broadcast(span), F.col("start") > F.col("first_day"))
+    ended = F.count_if(F.col("end") < F.col("last_day")).alias("ended")
+    lengths = known.groupBy("streak_len").agg(F.count("*").alias("of_length"), ended)
+    every = lengths.agg(F.max("streak_len").alias("longest")).filter("longest is not null")
+    every = every.select(F.explode(F.sequence(F.lit(1).cast("long"), F.col("longest").cast("long"))).alias("streak_len"))
+    table = every.join(lengths, "streak_len", "left").fillna(0, ["of_length", "ended"])
+    longer = F.sum("of_length").over(Window.orderBy(F.desc("streak_len"))) - F.col("of_length")
+    table = table.withColumn("runs", longer + F.col("ended")).filter("runs > 0")
+    survival = F.product(1 - F.col("ended") / F.col("runs")).over(Window.orderBy("streak_len"))
+    return table.select("streak_len", "runs", "ended", survival.alias("survival"))

@@ -16,6 +16,7 @@ from tallyloom.operators.ranking import asc, number_rows
 from tallyloom.plans import corrections
 from tallyloom.plans.connections import connections
 from tallyloom.plans.retention import daily_users, retention
+from tallyloom.plans.streaks import streak_survival
 from tallyloom.streaming import jobs, sinks
 
 
@@ -150,3 +151,14 @@ def test_merging_visits_in_any_order(gap):
     whole = jobs.merge_visits(single, gap)
     parts = [jobs.merge_visits(single[p], gap) for p in np.split(rnd.permutation(40), 4)]
     assert (jobs.merge_visits(np.concatenate(parts), gap) == whole).all()
+
+
+def test_runs_still_going_are_not_ended(spark):
+    day = lambda n: dt.date(2024, 1, n)
+    # Lengths 3 (from the first day: left out), 1 and 3 (ended), 2 (still going).
+    spans = [(1, 3), (2, 2), (4, 6), (9, 10)]
+    runs = spark.createDataFrame([(b - a + 1, day(a), day(b)) for a, b in spans], "streak_len long, start date, end date")
+    found = rows(streak_survival(runs))
+    assert [r[:3] for r in found] == [(1, 3, 1), (2, 1, 0), (3, 1, 1)]
+    assert np.allclose([r[3] for r in found], [2 / 3, 2 / 3, 0])
+    assert streak_survival(runs.limit(0)).count() == 0
