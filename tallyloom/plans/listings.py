@@ -9,7 +9,7 @@ prices and capacities stay in every result; they are reported, not dropped.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.columns import coalesce_zero
@@ -384,3 +384,70 @@ SELECT listing_id, price, coalesce(neighbours, 0) AS neighbours, median_nearby,
        CASE WHEN median_nearby <> 0 THEN price / median_nearby END AS price_ratio
 FROM once LEFT JOIN around USING (listing_id)
 """
+
+
+def regulation_effect(listings: DataFrame, city: str = DEFAULT_CITY, from_year: int = 2015) -> DataFrame:
+    """Whether rules that came in ``from_year`` changed how many hosts join in
+    ``city`` and what they charge, with the other cities as the measure.
+
+    ``expected_hosts`` is what the city would have in a year had it grown like
+    the others since the years before; ``host_effect`` and ``price_effect`` are
+    the relative departures from that. Prices are measured in the city's own
+    mean price before the rules, so currencies don't matter. Rows without a
+    joining date are left out, repeated scrapes are not; a quotient without a
+    part or with a divisor of 0 is null.
+    """
+    dated = listings.filter("host_since is not null").withColumn("year", F.year("host_since"))
+    # One row per city and year is left before anything is compared.
+    years = dated.groupBy("city", "year").agg(rows().alias("hosts"), F.sum("price").alias("price"), F.count("price").alias("priced")).checkpoint()
+    early = F.col("year") < from_year
+    own = F.col("city").eqNullSafe(F.lit(city))
+    before = years.filter(early).groupBy("city").agg((F.sum("price") / nonzero(F.sum("priced"))).alias("usual")).filter("usual <> 0")
+    relative = years.join(before.withColumnRenamed("city", "of"), F.col("city").eqNullSafe(F.col("of")), "left").withColumns({
+        "relative": F.col("price") / F.col("usual"), "measured": F.when(F.col("usual").isNotNull(), F.col("priced")),
+    })
+
+    def total(column: str, where: Column) -> Column:
+        return coalesce_zero(F.sum(F.when(where, F.col(column))))
+
+    def mean(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("relative"))) / nonzero(total("measured", where))
+
+    base = years.filter(early).agg(total("hosts", own).alias("own_before"), total("hosts", ~own).alias("others_before"))
+    by_year = relative.groupBy("year").agg(
+        total("hosts", own).alias("new_hosts"), total("hosts", ~own).alias("others"), mean(own).alias("price"), mean(~own).alias("others_price")
+    )
+    expected = F.col("others") * F.col("own_before") / nonzero(F.col("others_before"))
+    return by_year.join(F.broadcast(base)).withColumn("expected_hosts", expected).select(
+        "year", "new_hosts", "expected_hosts",
+        (F.col("new_hosts") / nonzero(F.col("expected_hosts")) - 1).alias("host_effect"),
+        (F.col("price") / nonzero(F.col("others_price")) - 1).alias("price_effect"),
+    )
+
+
+def nonzero(value: Column) -> Column:
+    """``value``, or null if it is 0: a divisor that never fails."""
+    return F.when(value != 0, value)
+
+
+def run_regulation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return regulation_effect(read_table(spark, data_dir, "listings"))
+
+
+REGULATION_EFFECT_SQL = f"""
+WITH dated AS (
+  SELECT year(host_since) AS year, city = '{DEFAULT_CITY}' AS own, price,
+         avg(price) FILTER (year(host_since) < 2015) OVER (PARTITION BY city) AS usual
+  FROM listings WHERE host_since IS NOT NULL
+), base AS (
+  SELECT count(*) FILTER (own) AS own_before, count(*) FILTER (NOT own) AS others_before FROM dated WHERE year < 2015
+), by_year AS (
+  SELECT year, count(*) FILTER (own) AS new_hosts, count(*) FILTER (NOT own) AS others,
+         avg(price / nullif(usual, 0)) FILTER (own) AS price, avg(price / nullif(usual, 0)) FILTER (NOT own) AS others_price
+  FROM dated GROUP BY year
+)
+SELECT CAST(year AS INTEGER) AS year, new_hosts, others * own_before / nullif(others_before, 0) AS expected_hosts,
+       new_hosts / nullif(others * own_before / nullif(others_before, 0), 0) - 1 AS host_effect,
+       price / nullif(others_price, 0) - 1 AS price_effect
+FROM by_year, base
+"""

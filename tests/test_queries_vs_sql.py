@@ -96,6 +96,7 @@ CASES = {
     "quotes_max_drawdown": (quotes.run_max_drawdown, quotes.MAX_DRAWDOWN_SQL),
     "flight_connections": (connections.run_connections, connections.FLIGHT_CONNECTIONS_SQL),
     "listings_nearby_prices": (listings.run_nearby_prices, listings.LISTINGS_NEARBY_PRICES_SQL),
+    "listings_regulation_effect": (listings.run_regulation_effect, listings.REGULATION_EFFECT_SQL),
     "rolling_close_means": (quotes.run_rolling_close_means, quotes.ROLLING_CLOSE_MEANS_SQL),
 }
 
@@ -108,6 +109,7 @@ def test_matches_sql(spark, sf_dir, name):
 
 @pytest.mark.parametrize("name", [
     "flights_monthly_status", "top_spend_orders", "promo_tagged_orders", "web_promo_report", "org_chart_overhaul",
+    "listings_regulation_effect",
 ])
 def test_odd_rows_match_sql(spark, data_root, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
