@@ -48,11 +48,19 @@ class Vocabulary:
             raise ValueError(f"not a byte-level vocabulary: {len(missing)} single bytes have no token")
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        # Every ending of a token, and whether it is a token that merging can make.
-        self.endings = {token[i:]: False for token in ranks for i in range(len(token))}
         self.made: dict[bytes, list[tuple[int, int, int]] | None] = {}
-        self.endings |= {token: True for token in ranks if self.merges(token) is not None}
+        possible = {token for token in ranks if self.merges(token) is not None}
         self.made.clear()
+
+        def ending(data: bytes) -> bytes:
+            """The longest token at the end of ``data`` that merging can make."""
+            while data and data not in possible:
+                data = data[1:]
+            return data
+
+        # For every beginning of a token the longest token it ends with, and for every token the next shorter one.
+        self.ending = {data: ending(data) for data in {token[:i] for token in ranks for i in range(1, len(token) + 1)}}
+        self.shorter = {token: ending(token[1:]) for token in possible}
         # For each token, those that were tried after it.
         self.after: dict[bytes, dict[bytes, bool]] = {token: {} for token in (b"", *ranks)}
         self.tried = 0
@@ -104,40 +112,42 @@ class Vocabulary:
 
 
 class LastTokens:
-    """The last token of every prefix of a byte string; none for the empty one."""
+    """The last token of every prefix of a byte string; none for the empty one.
+
+    Beside it stands the longest beginning of a token that the prefix ends with:
+    the tokens that can come last are among its endings.
+    """
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self.vocabulary, self.data, self.last = vocabulary, b"", [b""]
+        self.vocabulary, self.data, self.last, self.begun = vocabulary, b"", [b""], [b""]
         self.append(data)
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; earlier entries stay as they are."""
         data = self.data = self.data + more
-        last, endings, words = self.last, self.vocabulary.endings, self.vocabulary
+        last, begun, words = self.last, self.begun, self.vocabulary
+        ending, shorter, part = words.ending, words.shorter, begun[-1]
         for end in range(len(last), len(data) + 1):
-            found, start = [], end - 1
-            while start >= 0:
-                part = data[start:end]
-                whole = endings.get(part)
-                if whole is None:
-                    break
-                if whole:
-                    found.append(part)
-                start -= 1
-            token = found.pop()
-            while not words.side_by_side(last[end - len(token)], token):
-                token = found.pop()
+            part += data[end - 1 : end]
+            while part not in ending:
+                part = part[1:]
+            token = ending[part]
+            # Most neighbours are known; asking for them here saves a call for every byte.
+            while not (words.after[last[end - len(token)]].get(token) or words.side_by_side(last[end - len(token)], token)):
+                token = shorter[token]
             last.append(token)
+            begun.append(part)
 
     def cut(self, end: int) -> None:
         """Keep the first ``end`` bytes."""
         self.data = self.data[:end]
-        del self.last[end + 1 :]
+        del self.last[end + 1 :], self.begun[end + 1 :]
 
     def replace(self, start: int, end: int, data: bytes) -> int:
         """Put ``data`` in place of the bytes from ``start`` to ``end``.
         Returns how many entries were worked out anew."""
-        rest, old, reach = self.data[end:], self.last[end + 1 :], self.vocabulary.longest
+        rest, reach = self.data[end:], self.vocabulary.longest
+        old, old_begun = self.last[end + 1 :], self.begun[end + 1 :]
         self.cut(start)
         self.append(data)
         done = 0
@@ -150,6 +160,7 @@ class LastTokens:
                 break
         self.data += rest[done:]
         self.last += old[done:]
+        self.begun += old_begun[done:]
         return len(data) + done
 
     def ids(self, end: int | None = None) -> list[int]:
