@@ -111,34 +111,37 @@ def candidates(text: bytes) -> Iterator[tuple[str, int, int, int, list[float]]]:
             yield kind, a, b, 0 if wrong else -1, features(text, a, b)
 
 
-def judge(found: DataFrame, sample_rows: int, precision: float) -> DataFrame:
+def judge(found: DataFrame, precision: float) -> DataFrame:
     """The undecided candidates that the trees accept."""
-    known = found.filter("label >= 0").select("label", "features", F.xxhash64("id", "start", "end").alias("draw"))
-    known = known.orderBy("draw").limit(sample_rows).withColumn("input", array_to_vector("features")).checkpoint()
+    # Many spans look alike: each format is one row that weighs as much as its
+    # spans, so that every one of them counts.
+    held_out = F.pmod(F.xxhash64("id", "start", "end"), F.lit(4)) == 0
+    known = found.filter("label >= 0").groupBy("features", "label", held_out.alias("held_out")).agg(F.count("*").cast("double").alias("n"))
+    known = known.sortWithinPartitions("features", "label").withColumn("input", array_to_vector("features")).checkpoint()
     undecided = found.filter("label < 0")
-    held_out = F.pmod("draw", F.lit(4)) == 0
-    if known.filter(~held_out).select("label").distinct().count() < 2:
+    lessons = known.filter("not held_out")
+    if lessons.select("label").distinct().count() < 2:
         return undecided.filter(F.lit(False))
-    trees = GBTClassifier(featuresCol="input", labelCol="label", maxIter=8, maxDepth=3, seed=7).fit(known.filter(~held_out))
+    trees = GBTClassifier(featuresCol="input", labelCol="label", weightCol="n", maxIter=8, maxDepth=3, seed=7).fit(lessons)
 
     def scored(rows: DataFrame) -> DataFrame:
         return trees.transform(rows).withColumn("score", F.round(vector_to_array("probability")[1], 3))
 
-    by_score = scored(known.filter(held_out)).groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    by_score = scored(known.filter("held_out")).groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
     curve = by_score.toPandas().sort_values("score", ascending=False)
     good = curve["score"][curve["right"].cumsum() >= precision * curve["n"].cumsum()]
     least = max(float(good.min()), 0.5) if len(good) else 2.0
     return scored(undecided.withColumn("input", array_to_vector("features"))).filter(F.col("score") >= least)
 
 
-def find_personal_data(docs: DataFrame, sample_rows: int = 20_000, precision: float = 0.98, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.98, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``strict`` and ``added`` spans (kind, start, end in code points)
     for every row of ``docs``.
 
-    Strict spans never depend on the model. It learns from ``sample_rows``
-    candidates at most and accepts a span where held-out examples reach the
-    wanted ``precision``; without examples of both sorts it adds nothing. Added
-    spans may overlap each other. Null and empty texts have no spans; rows that
+    Strict spans never depend on the model. It learns from three quarters of all
+    decided candidates and accepts a span where the others reach the wanted
+    ``precision``; without examples of both sorts it adds nothing. Added spans
+    may overlap each other. Null and empty texts have no spans; rows that
     share an id share the union of their spans.
     """
 
@@ -155,7 +158,7 @@ def find_personal_data(docs: DataFrame, sample_rows: int = 20_000, precision: fl
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_bytes(text_col).alias("text"))
     found = rows.mapInPandas(run, CANDIDATES).checkpoint()
     strict = found.filter(F.col("kind").isin(*STRICT)).withColumn("sort", F.lit("strict"))
-    added = judge(found, sample_rows, precision).select(found.columns).withColumn("sort", F.lit("added"))
+    added = judge(found, precision).select(found.columns).withColumn("sort", F.lit("added"))
     span = F.struct("kind", "start", "end")
     lists = [F.collect_set(F.when(F.col("sort") == s, span)).alias(s) for s in ("strict", "added")]
     spans = strict.union(added).groupBy(F.col("id").alias("key")).agg(*lists)
