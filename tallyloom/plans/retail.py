@@ -288,13 +288,18 @@ def sales_dedup(sales: DataFrame) -> DataFrame:
     return sales.dropDuplicates(["sale_id"]).select("sale_id", "date", "store_id", "product_id", "units")
 
 
+# Sale rows that one task compares, so that its memory doesn't grow with the table.
+TASK_ROWS = 500_000
+
+
 def quality_check(
     sales: DataFrame, products: DataFrame, stores: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """``(stats, quarantine)``: one row of counts (rows, distinct sale ids,
     repeated rows, rows with an unknown product or store; a null id is
     unknown) and the rows whose product or store is unknown. The rows are
-    shuffled once, by sale id; equal rows and equal ids then meet in place."""
+    shuffled once, by sale id, to as many tasks as their number asks for; equal
+    rows and equal ids then meet in place."""
     known_p = bounded_broadcast(products.select(F.col("product_id").alias("__pid"), F.lit(True).alias("__p_ok")))
     known_s = bounded_broadcast(stores.select(F.col("store_id").alias("__sid"), F.lit(True).alias("__s_ok")))
     flagged = (
@@ -304,7 +309,7 @@ def quality_check(
         .drop("__pid", "__sid", "__p_ok", "__s_ok")
     )
     unknown = ["unknown_product", "unknown_store"]
-    per_row = flagged.repartition("sale_id").groupBy(*sales.columns).agg(
+    per_row = flagged.repartition(sales.count() // TASK_ROWS + 2, "sale_id").groupBy(*sales.columns).agg(
         rows().alias("n"), *[F.count_if(c).alias(c) for c in unknown]
     )
     per_sale = per_row.groupBy("sale_id").agg(

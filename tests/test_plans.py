@@ -3,6 +3,8 @@ into the scan and only needed columns read."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tallyloom.plans import flights, listings, quotes, restaurant, retail, web_orders
@@ -80,6 +82,13 @@ def test_quality_check_shuffles_the_rows_once(spark, sf_dir):
     assert "Expand" not in text and _count(text, "Exchange hashpartitioning") == 1
 
 
+def test_quality_check_uses_more_tasks_for_more_rows(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(retail, "TASK_ROWS", 1_000)
+    tables = [read_table(spark, sf_dir, name) for name in ("toy_sales", "products", "stores")]
+    tasks = re.search(r"hashpartitioning\(sale_id#\w+, (\d+)\)", plan(retail.quality_check(*tables)[0]))
+    assert int(tasks[1]) > tables[0].count() / 1_000
+
+
 def test_knock_on_delays_shuffle_the_flights_once(spark, sf_dir):
     text = plan(flights.run_knock_on_delays(spark, sf_dir))
     assert _count(text, "Exchange hashpartitioning(tail_number") == 1
