@@ -7,6 +7,7 @@ import datetime as dt
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,3 +163,14 @@ def test_runs_still_going_are_not_ended(spark):
     assert [r[:3] for r in found] == [(1, 3, 1), (2, 1, 0), (3, 1, 1)]
     assert np.allclose([r[3] for r in found], [2 / 3, 2 / 3, 0])
     assert streak_survival(runs.limit(0)).count() == 0
+
+
+def test_visits_of_many_users_in_one_batch():
+    rnd = np.random.default_rng(6)
+    events = pd.DataFrame({"user_id": rnd.integers(0, 30, 400), "ts": rnd.integers(0, 300, 400).astype("datetime64[us]"), "bought": rnd.random(400) < 0.3})
+    found = jobs.visits_of_events(events, 7)
+    for user, rows in events.groupby("user_id"):
+        at = rows["ts"].to_numpy().astype("datetime64[us]").astype(np.int64)
+        want = jobs.merge_visits(np.column_stack([at, at, np.ones(len(at), np.int64), rows["bought"].astype(np.int64)]), 7)
+        pd.testing.assert_frame_equal(found[found["user_id"] == user].reset_index(drop=True), jobs.visit_frame(user, want))
+    assert jobs.visits_of_events(events[:0], 7).empty
