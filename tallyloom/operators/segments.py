@@ -9,10 +9,11 @@ scoring never leaves the JVM.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
@@ -143,6 +144,40 @@ def nearest_center(arr: Column, centers: Sequence[Sequence[float]]) -> Column:
     return expr.cast("int")
 
 
+def nearest_rows(columns: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """``nearest_center`` for many rows. ``columns`` has one line per coordinate;
+    they are added up in the same order, so that both agree to the last digit."""
+    dists = np.zeros((len(centers), columns.shape[1]))
+    for values, at in zip(columns, centers.T):
+        dists += (values - at[:, None]) ** 2
+    return np.where(np.isnan(dists), np.inf, dists).argmin(axis=0)
+
+
+def cluster_sums(points: DataFrame, centers: Sequence[Sequence[float]], before: Sequence[Sequence[float]] | None) -> DataFrame:
+    """``cluster, n, moved, total`` of the rows nearest to each centre: their
+    number, how many of them were nearest to another one ``before`` (all, if it
+    is None) and the sum of their vectors in the array column ``__a``."""
+    now, old = np.array(centers), None if before is None else np.array(before)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, moved, total = np.zeros(len(now), np.int64), np.zeros(len(now), np.int64), np.zeros(now.shape)
+        for batch in batches:
+            rows = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, now.shape[1])
+            columns = np.ascontiguousarray(rows.T)
+            label = nearest_rows(columns, now)
+            changed = np.ones(len(label), bool) if old is None else label != nearest_rows(columns, old)
+            n += np.bincount(label, minlength=len(now))
+            moved += np.bincount(label[changed], minlength=len(now))
+            for i in range(len(now)):
+                total[i] += rows[label == i].sum(axis=0)
+        used = np.flatnonzero(n)
+        yield pa.RecordBatch.from_pydict({"cluster": pa.array(used, pa.int32()), "n": n[used], "moved": moved[used], "total": list(total[used])})
+
+    parts = points.select("__a").mapInArrow(run, "cluster int, n long, moved long, total array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector("total"))).alias("total")
+    return parts.groupBy("cluster").agg(F.sum("n").alias("n"), F.sum("moved").alias("moved"), total)
+
+
 def kmeans_cluster(
     df: DataFrame,
     key: str,
@@ -167,28 +202,17 @@ def kmeans_cluster(
     cluster, and takes no part in fitting.
     """
     arr = F.col(features).cast("array<double>")
-    points = (
-        df.select(F.col(key), arr.alias("__a"))
-        .filter(F.col("__a").isNotNull())
-        .withColumn("__v", array_to_vector("__a"))
-    )
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    points = df.select(arr.alias("__a")).filter(F.col("__a").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = KMeans(
             k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="__v", predictionCol="__p"
-        ).fit(points.select("__v"))
+        ).fit(points.select(array_to_vector("__a").alias("__v")))
         centers = [[float(x) for x in c] for c in model.clusterCenters()]
         before, seen = None, set()
         while True:
             # One pass: the means under this assignment, and how many rows moved into it.
-            now = nearest_center(F.col("__a"), centers)
-            moved = F.lit(True) if before is None else now != nearest_center(F.col("__a"), before)
-            stats = (
-                points.groupBy(now.alias("__c"))
-                .agg(vector_to_array(Summarizer.mean(F.col("__v"))).alias("m"), F.count_if(moved).alias("moved"))
-                .collect()
-            )
-            means = {r["__c"]: [float(x) for x in r["m"]] for r in stats}
+            stats = cluster_sums(points, centers, before).collect()
+            means = {r["cluster"]: [float(x) / r["n"] for x in r["total"]] for r in stats}
             empty = [i for i in range(len(centers)) if i not in means]
             if empty and means:
                 distance = F.least(*[_sq_dist(F.col("__a"), c) for c in centers], F.lit(float("inf")))

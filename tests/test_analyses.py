@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.operators.segments import gaussian_jitter, kmeans_cluster, pca_fit, pca_project
+from tallyloom.operators.segments import cluster_sums, gaussian_jitter, kmeans_cluster, nearest_center, pca_fit, pca_project
 from tallyloom.plans import flights, listings, org_chart, restaurant, retail, streaks, viewing, web_orders
 from tallyloom.sources.schemas import FLIGHTS
 from tallyloom.sources.tables import lower_names
@@ -287,3 +287,15 @@ def test_promotion_lift_counts_quiet_days(spark):
     assert got["b"].days == 2 and abs(got["b"].lift - (30 / normal - 1)) < 1e-12
     assert (got["c"].days, got["c"].sales, got["c"].sales_per_day, got["c"].lift) == (0, 0.0, None, None)
     assert {r.normal_per_day for r in got.values()} == {normal}
+
+
+def test_cluster_sums_follow_the_nearest_centres(spark):
+    rnd = np.random.default_rng(3)
+    points = rnd.normal(size=(500, 6))
+    centers, before = rnd.normal(size=(2, 4, 6)).tolist()
+    df = spark.createDataFrame([(p.tolist(),) for p in points], "__a array<double>")
+    labels = df.select("__a", nearest_center(F.col("__a"), centers).alias("now"), nearest_center(F.col("__a"), before).alias("old")).collect()
+    for row in cluster_sums(df, centers, before).collect():
+        own = [r for r in labels if r.now == row.cluster]
+        assert (row.n, row.moved) == (len(own), sum(r.old != r.now for r in own))
+        assert np.allclose(row.total, np.sum([r["__a"] for r in own], axis=0))
