@@ -25,9 +25,10 @@ ROW = "__row"
 
 def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with a key for every row, written once so that all later reads
-    and repeated tasks see the same keys."""
+    and repeated tasks see the same keys. The copy stays until the corpus is
+    done, so it is packed more tightly than usual."""
     folder = fresh_dir(spark, "keyed")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
     return spark.read.parquet(folder)
 
 

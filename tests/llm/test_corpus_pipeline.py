@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
+from pathlib import Path
 
 import corpus_pipeline
 
@@ -64,3 +66,14 @@ def test_the_whole_pipeline_leaves_clean_texts(spark):
         spark.createDataFrame([(1, texts[-1])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
         found = corpus_pipeline.run(spark, folder)
         assert sorted(r.doc_id for r in found.collect()) == (list(range(40)) if kept else [])
+
+
+def test_copies_with_row_keys_take_less_room_than_the_documents(spark, tmp_path):
+    rnd = random.Random(4)
+    words = ["".join(rnd.choices("aeionrst", k=rnd.randint(2, 9))) for _ in range(3000)]
+    docs = documents(spark, [(i, " ".join(rnd.choices(words, k=300))) for i in range(1000)]).coalesce(1)
+    docs.write.parquet(f"{tmp_path}/plain", compression="snappy")
+    keyed = corpus_pipeline.with_row_keys(spark, docs)
+    assert keyed.drop(corpus_pipeline.ROW).exceptAll(docs).isEmpty() and keyed.select(corpus_pipeline.ROW).distinct().count() == 1000
+    copied = sum(Path(f.removeprefix("file:")).stat().st_size for f in keyed.inputFiles())
+    assert copied < 0.8 * sum(f.stat().st_size for f in Path(f"{tmp_path}/plain").glob("*.parquet"))
