@@ -34,6 +34,8 @@ from tallyloom.sources.tables import read_table
 # Groups with more links than this are linked id by id, not token by token.
 CROWDED = 1 << 12
 REMEMBERED = 1 << 18
+# Bytes of text aligned at once. Their tokens and links take some seventy times as much memory.
+SLICE = 1 << 20
 LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int64())])
 
 
@@ -119,7 +121,7 @@ class ByteLevel(dict):
         """The ids of texts that are split into pieces."""
         if len(self) > REMEMBERED:
             self.clear()
-        new = list(set(chain.from_iterable(texts)) - self.keys())
+        new = [piece for piece in set(chain.from_iterable(texts)) if piece not in self]
         self.update(zip(new, (e.ids for e in self.model.encode_batch_fast(new, add_special_tokens=False))))
         return [list(chain.from_iterable(map(self.__getitem__, pieces))) for pieces in texts]
 
@@ -136,6 +138,34 @@ def _models(byte_level: bytes, pieces: bytes, unknown: str):
     return Splitter(unknown), ByteLevel(byte_level), model, piece_bytes(model)
 
 
+def aligned_batches(
+    batches: Iterator[pa.RecordBatch], split: Splitter, words: ByteLevel, model: sentencepiece.SentencePieceProcessor, bytes_b: dict[int, bytes]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``align_tokens`` for batches of ``id`` and ``text`` (bytes),
+    a slice of texts at a time."""
+    bytes_a = words.bytes
+    digits = list(map(str, range(max(*bytes_a, *bytes_b) + 1))).__getitem__
+    for batch in batch_slices(batches, max_bytes=SLICE):
+        rows, datas = [], batch.column("text").to_pylist()
+        texts = [data.decode("utf-8", "replace") for data in datas]
+        encoded = words.encode([split(" " + text) if text else [] for text in texts]), model.encode(texts, num_threads=1)
+        for data, a, b in zip(datas, *encoded):
+            of_a, of_b = list(map(bytes_a.get, a)), list(map(bytes_b.get, b))
+            if not data or b"".join(of_b) != b" " + data or b"".join(of_a) != b" " + data:
+                a, b, of_a, of_b = [], [], [], []
+            found = irregular_groups(list(accumulate(map(len, of_a))), list(accumulate(map(len, of_b))))
+            merged = sum(i1 - i0 - 1 for i0, i1, _, _ in found)
+            text = group_text(list(map(digits, a)), list(map(digits, b)), found)
+            rows.append((len(a), len(b), len(a) - merged, text, links(np.array(a, np.int64), np.array(b, np.int64), found)))
+        n_a, n_b, n_groups, texts, linked = zip(*rows)
+        flat = [np.concatenate([x[k] for x in linked]) for k in range(3)]
+        items = pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip(flat, LINK)], fields=list(LINK))
+        offsets = pa.array(np.cumsum([0, *(len(x[0]) for x in linked)]), pa.int32())
+        columns = [batch.column("id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(n_groups, pa.int64()),
+                   pa.array(texts, pa.string()), pa.ListArray.from_arrays(offsets, items)]
+        yield pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "groups", "links"])
+
+
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups and links of every row's tokens by two tokenizers.
 
@@ -156,28 +186,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
     shared = docs.sparkSession.sparkContext.broadcast((*files, letters_and_digits_unknown_to()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, words, model, bytes_b = _models(*shared.value)
-        bytes_a = words.bytes
-        digits = list(map(str, range(max(*bytes_a, *bytes_b) + 1))).__getitem__
-        for batch in batch_slices(batches):
-            rows, datas = [], batch.column("text").to_pylist()
-            texts = [data.decode("utf-8", "replace") for data in datas]
-            encoded = words.encode([split(" " + text) if text else [] for text in texts]), model.encode(texts, num_threads=1)
-            for data, a, b in zip(datas, *encoded):
-                of_a, of_b = list(map(bytes_a.get, a)), list(map(bytes_b.get, b))
-                if not data or b"".join(of_b) != b" " + data or b"".join(of_a) != b" " + data:
-                    a, b, of_a, of_b = [], [], [], []
-                found = irregular_groups(list(accumulate(map(len, of_a))), list(accumulate(map(len, of_b))))
-                merged = sum(i1 - i0 - 1 for i0, i1, _, _ in found)
-                text = group_text(list(map(digits, a)), list(map(digits, b)), found)
-                rows.append((len(a), len(b), len(a) - merged, text, links(np.array(a, np.int64), np.array(b, np.int64), found)))
-            n_a, n_b, n_groups, texts, linked = zip(*rows)
-            flat = [np.concatenate([x[k] for x in linked]) for k in range(3)]
-            items = pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip(flat, LINK)], fields=list(LINK))
-            offsets = pa.array(np.cumsum([0, *(len(x[0]) for x in linked)]), pa.int32())
-            columns = [batch.column("id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(n_groups, pa.int64()),
-                       pa.array(texts, pa.string()), pa.ListArray.from_arrays(offsets, items)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "groups", "links"])
+        return aligned_batches(batches, *_models(*shared.value))
 
     rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, groups string"

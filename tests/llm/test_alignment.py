@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -96,3 +97,12 @@ def test_documents_equal_the_plain_version(spark, folder, tmp_path):
 def test_no_documents(spark, folder, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert alignment.run_align_tokens(spark, str(tmp_path), folder).count() == 0
+
+
+def test_few_texts_are_held_at_once(folder):
+    files = [open(f"{folder}/{name}", "rb").read() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    texts = pa.array([b"the end " * 8_000] * 50)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), texts], ["id", "text"])
+    found = list(alignment.aligned_batches(iter([batch]), *alignment._models(*files, "")))
+    assert [i for b in found for i in b.column("id").to_pylist()] == list(range(50))
+    assert max(b.num_rows for b in found) * 64_000 <= (1 << 20) + 64_000
