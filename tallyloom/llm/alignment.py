@@ -2,10 +2,9 @@
 
 Both encodings of a text are lists of byte offsets at which tokens end. Where
 both lists have an end, the text is cut into groups. Most groups are one token
-against one, so equal ends lie on a diagonal: a fixed shift between the two
-indexes. Blocks of doubling length are compared at the current shift to jump
-over such stretches; where they differ, the one irregular group is settled end
-by end and gives the new shift.
+against one; only the others are listed. Many texts are aligned at once as if
+they were one: every text ends a token of both tokenizers, so no group reaches
+into the next text.
 
 Tokens of the same group are linked. How many documents link two ids says how
 well one translates into the other.
@@ -13,20 +12,24 @@ well one translates into the other.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm.splitting import Splitter, letters_and_digits_unknown_to
 from tallyloom.llm.text import batch_slices, text_bytes
+from tallyloom.llm.token_counts import PATTERN
 from tallyloom.operators.joins import bounded_broadcast
 from tallyloom.session import fresh_dir
 from tallyloom.sources.tables import read_table
@@ -34,6 +37,8 @@ from tallyloom.sources.tables import read_table
 # Groups with more links than this are linked id by id, not token by token.
 CROWDED = 1 << 12
 REMEMBERED = 1 << 18
+# Characters of a text above which it is split first: ranks fail on a million spaces in a row.
+LONG = 1 << 18
 # Bytes of text aligned at once. Their tokens and links take some seventy times as much memory.
 SLICE = 1 << 20
 LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int64())])
@@ -42,60 +47,59 @@ LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int64())])
 def irregular_groups(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int, int, int]]:
     """Groups other than one token against one, as ``(from, to, from, to)`` in
     the two rising lists of token ends, which have the same last entry."""
-    i, j, found = 0, 0, []
-    while i < len(a):
-        step = 1
-        while a[i : i + step] == b[j : j + step] and i < len(a):
-            i, j, step = i + step, j + step, step * 2
-        while step > 1:
-            step //= 2
-            if a[i : i + step] == b[j : j + step]:
-                i, j = i + step, j + step
-        if i >= len(a):
-            break
-        x, y = i, j
-        while a[x] != b[y]:
-            if a[x] < b[y]:
-                x += 1
-            else:
-                y += 1
-        found.append((i, x + 1, j, y + 1))
-        i, j = x + 1, y + 1
-    return found
-
-
-def group_text(a: list[str], b: list[str], groups: list[tuple[int, int, int, int]]) -> str:
-    """All groups in order, as ``a1,a2|b1;a3|b2,b3``."""
-    out, i, j = [], 0, 0
-    for i0, i1, j0, j1 in groups:
-        out += map("|".join, zip(a[i:i0], b[j:j0]))
-        out.append(",".join(a[i0:i1]) + "|" + ",".join(b[j0:j1]))
-        i, j = i1, j1
-    out += map("|".join, zip(a[i:], b[j:]))
-    return ";".join(out)
+    a, b = np.asarray(a, np.int64), np.asarray(b, np.int64)
+    at = np.searchsorted(b, a)
+    common = b[at] == a
+    i1, j1 = np.flatnonzero(common) + 1, at[common] + 1
+    i0, j0 = (np.concatenate([[0], ends[:-1]])[: len(ends)] for ends in (i1, j1))
+    irregular = (i1 - i0 > 1) | (j1 - j0 > 1)
+    return list(zip(*(side[irregular].tolist() for side in (i0, i1, j0, j1))))
+
 
+def within(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All indexes of the ranges from ``start`` to ``end``, range by range."""
+    size = end - start
+    return np.repeat(end - np.cumsum(size), size) + np.arange(size.sum())
 
-def links(a: np.ndarray, b: np.ndarray, groups: list[tuple[int, int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct linked ids ``a`` and ``b``, and how often each pair occurs."""
+
+def group_text(a: Sequence[str], b: Sequence[str], groups: Sequence[tuple[int, int, int, int]]) -> str:
+    """All groups in order, as ``a1,a2|b1;a3|b2,b3``."""
+    i0, i1, j0, j1 = np.array(groups, np.int64).reshape(-1, 4).T
+    last_a, last_b = np.ones(len(a), bool), np.ones(len(b), bool)
+    last_a[within(i0, i1 - 1)] = last_b[within(j0, j1 - 1)] = False
+    # Before a token stand those of its own side and the other side's up to the end of a group.
+    ends_a, ends_b = np.flatnonzero(last_a) + 1, np.concatenate([[0], np.flatnonzero(last_b) + 1])
+    at_a = np.arange(len(a)) + ends_b[np.cumsum(last_a) - last_a]
+    at_b = np.arange(len(b)) + ends_a[np.cumsum(last_b) - last_b]
+    out = np.empty((len(a) + len(b), 2), object)
+    out[at_a, 0], out[at_b, 0] = a, b
+    out[at_a, 1], out[at_b, 1] = np.array([",", "|"], object)[last_a.astype(int)], np.array([",", ";"], object)[last_b.astype(int)]
+    return "".join(out.ravel()[:-1].tolist())
+
+
+def links(a: np.ndarray, b: np.ndarray, groups: Sequence[tuple[int, int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct linked ids ``a`` and ``b`` in rising order, and how often each pair occurs."""
     i0, i1, j0, j1 = np.array(groups, np.int64).reshape(-1, 4).T
     single_a, single_b = np.ones(len(a), bool), np.ones(len(b), bool)
-    for alone, start, end in ((single_a, i0, i1), (single_b, j0, j1)):
-        alone[np.repeat(start - np.cumsum(end - start) + (end - start), end - start) + np.arange((end - start).sum())] = False
+    single_a[within(i0, i1)] = single_b[within(j0, j1)] = False
     size = (i1 - i0) * (j1 - j0)
     few = size <= CROWDED
     group = np.repeat(np.flatnonzero(few), size[few])
-    nth = np.arange(len(group)) - np.repeat(np.cumsum(size[few]) - size[few], size[few])
+    nth = within(np.zeros_like(size[few]), size[few])
     width = (j1 - j0)[group]
-    codes = [a[single_a] << 32 | b[single_b], a[i0[group] + nth // width] << 32 | b[j0[group] + nth % width]]
-    times = [np.ones(len(c), np.int64) for c in codes]
-    for at in np.flatnonzero(~few):
-        ids_a, many_a = np.unique(a[i0[at] : i1[at]], return_counts=True)
-        ids_b, many_b = np.unique(b[j0[at] : j1[at]], return_counts=True)
-        codes.append((ids_a[:, None] << 32 | ids_b).ravel())
-        times.append((many_a[:, None] * many_b).ravel())
-    pairs, place = np.unique(np.concatenate(codes), return_inverse=True)
-    total = np.bincount(place, np.concatenate(times), len(pairs))
-    return pairs >> 32, pairs & 0xFFFFFFFF, total.astype(np.int64)
+    base = int(b.max(initial=0)) + 1
+    codes = np.concatenate([a[single_a] * base + b[single_b], a[i0[group] + nth // width] * base + b[j0[group] + nth % width]])
+    pairs, times = np.unique(codes, return_counts=True)
+    if not few.all():
+        codes, counts = [pairs], [times]
+        for at in np.flatnonzero(~few):
+            ids_a, many_a = np.unique(a[i0[at] : i1[at]], return_counts=True)
+            ids_b, many_b = np.unique(b[j0[at] : j1[at]], return_counts=True)
+            codes.append((ids_a[:, None] * base + ids_b).ravel())
+            counts.append((many_a[:, None] * many_b).ravel())
+        pairs, place = np.unique(np.concatenate(codes), return_inverse=True)
+        times = np.bincount(place, np.concatenate(counts), len(pairs)).astype(np.int64)
+    return pairs // base, pairs % base, times
 
 
 def byte_level_characters() -> dict[str, int]:
@@ -116,53 +120,112 @@ class ByteLevel(dict):
         self.model.encode_special_tokens = True
         code = byte_level_characters()
         self.bytes = {i: bytes(map(code.__getitem__, t)) for t, i in self.model.get_vocab(with_added_tokens=False).items() if set(t) <= code.keys()}
+        self.ranks = encoding_by_ranks(json.loads(model), self.model, self.bytes)
 
-    def encode(self, texts: list[list[str]]) -> list[list[int]]:
-        """The ids of texts that are split into pieces."""
+    def encode(self, texts: list[str], split: Splitter) -> list[list[int]]:
+        """The ids of every text."""
+        if self.ranks and max(map(len, texts), default=0) <= LONG:
+            return list(map(self.ranks.encode_ordinary, texts))
         if len(self) > REMEMBERED:
             self.clear()
+        texts = list(map(split, texts))
         new = [piece for piece in set(chain.from_iterable(texts)) if piece not in self]
         self.update(zip(new, (e.ids for e in self.model.encode_batch_fast(new, add_special_tokens=False))))
         return [list(chain.from_iterable(map(self.__getitem__, pieces))) for pieces in texts]
 
 
+def encoding_by_ranks(file: dict, loaded: Tokenizer, tokens: dict[int, bytes]) -> tiktoken.Encoding | None:
+    """The vocabulary of a tokenizers ``file``, already ``loaded``, as ranks, which encode whole texts
+    several times faster; None if they might give other ids.
+
+    Ranks join any two tokens whose bytes together are a token, the file only
+    the pairs it lists. Both do the same if the pairs are listed in the order of
+    the ids they make, and joining them makes every token of its own bytes.
+    """
+    model, first = file["model"], file.get("pre_tokenizer") or {}
+    if model.get("type") != "BPE":
+        return None
+    ids = model["vocab"]
+    made = [ids.get("".join(pair if isinstance(pair, list) else pair.split(" "))) for pair in model["merges"]]
+    usual = (
+        first.get("type") == "ByteLevel" and first.get("use_regex", True) and not first.get("add_prefix_space", True) and not file.get("normalizer")
+        and not any(model.get(option) for option in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        and all(token["special"] for token in file.get("added_tokens", []))
+        and len(tokens) == len(ids) == len(made) + 256 and all(x < y for x, y in zip(made, made[1:]))
+    )
+    if not usual:
+        return None
+    alone = Tokenizer(loaded.model).encode_batch_fast(list(ids), add_special_tokens=False)
+    if any(found.ids != [i] for found, i in zip(alone, ids.values())):
+        return None
+    ranks = {token: i for i, token in tokens.items()}
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> dict[int, bytes]:
     """The bytes that each id of a piece vocabulary stands for."""
     pieces = ((i, model.id_to_piece(i)) for i in range(model.get_piece_size()))
     return {i: bytes([int(p[3:-1], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces}
 
 
+class Spelling:
+    """The bytes, the length and the decimal digits of every id of a vocabulary."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        ids = range(max(tokens) + 1)
+        self.bytes = pa.array(map(tokens.get, ids), pa.binary())
+        self.lengths = np.array([len(tokens.get(i, b"")) for i in ids])
+        self.digits = np.array(list(map(str, ids)), object)
+
+    def gives(self, ids: np.ndarray, sizes: np.ndarray, texts: pa.Array) -> np.ndarray:
+        """Whether the next ``sizes`` of the ids spell each text."""
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        spelled = pc.binary_join(pa.ListArray.from_arrays(offsets, self.bytes.take(pa.array(ids))), b"")
+        return pc.equal(spelled, texts).fill_null(False).to_numpy(zero_copy_only=False)
+
+
 @lru_cache(maxsize=1)
 def _models(byte_level: bytes, pieces: bytes, unknown: str):
-    model = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-    return Splitter(unknown), ByteLevel(byte_level), model, piece_bytes(model)
+    words, model = ByteLevel(byte_level), sentencepiece.SentencePieceProcessor(model_proto=pieces)
+    return Splitter(unknown), words, model, Spelling(words.bytes), Spelling(piece_bytes(model))
+
+
+def joined(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and how many each text has."""
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    return np.fromiter(chain.from_iterable(encoded), np.int64, sizes.sum()), sizes
 
 
 def aligned_batches(
-    batches: Iterator[pa.RecordBatch], split: Splitter, words: ByteLevel, model: sentencepiece.SentencePieceProcessor, bytes_b: dict[int, bytes]
+    batches: Iterator[pa.RecordBatch], split: Splitter, words: ByteLevel, model: sentencepiece.SentencePieceProcessor, of_a: Spelling, of_b: Spelling
 ) -> Iterator[pa.RecordBatch]:
     """The rows of ``align_tokens`` for batches of ``id`` and ``text`` (bytes),
     a slice of texts at a time."""
-    bytes_a = words.bytes
-    digits = list(map(str, range(max(*bytes_a, *bytes_b) + 1))).__getitem__
     for batch in batch_slices(batches, max_bytes=SLICE):
-        rows, datas = [], batch.column("text").to_pylist()
-        texts = [data.decode("utf-8", "replace") for data in datas]
-        encoded = words.encode([split(" " + text) if text else [] for text in texts]), model.encode(texts, num_threads=1)
-        for data, a, b in zip(datas, *encoded):
-            of_a, of_b = list(map(bytes_a.get, a)), list(map(bytes_b.get, b))
-            if not data or b"".join(of_b) != b" " + data or b"".join(of_a) != b" " + data:
-                a, b, of_a, of_b = [], [], [], []
-            found = irregular_groups(list(accumulate(map(len, of_a))), list(accumulate(map(len, of_b))))
-            merged = sum(i1 - i0 - 1 for i0, i1, _, _ in found)
-            text = group_text(list(map(digits, a)), list(map(digits, b)), found)
-            rows.append((len(a), len(b), len(a) - merged, text, links(np.array(a, np.int64), np.array(b, np.int64), found)))
-        n_a, n_b, n_groups, texts, linked = zip(*rows)
-        flat = [np.concatenate([x[k] for x in linked]) for k in range(3)]
-        items = pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip(flat, LINK)], fields=list(LINK))
-        offsets = pa.array(np.cumsum([0, *(len(x[0]) for x in linked)]), pa.int32())
-        columns = [batch.column("id"), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(n_groups, pa.int64()),
-                   pa.array(texts, pa.string()), pa.ListArray.from_arrays(offsets, items)]
+        texts = [data.decode("utf-8", "replace") for data in batch.column("text").to_pylist()]
+        a, n_a = joined(words.encode([text and " " + text for text in texts], split))
+        b, n_b = joined(model.encode(texts, num_threads=1))
+        # An empty text has no tokens to spell the space.
+        spaced = pc.binary_join_element_wise(b" ", batch.column("text"), b"")
+        kept = of_a.gives(a, n_a, spaced) & of_b.gives(b, n_b, spaced)
+        a, b, n_a, n_b = a[np.repeat(kept, n_a)], b[np.repeat(kept, n_b)], n_a * kept, n_b * kept
+        found = irregular_groups(np.cumsum(of_a.lengths[a]), np.cumsum(of_b.lengths[b]))
+        found = np.array(found, np.int64).reshape(-1, 4)
+
+        row = np.repeat(np.arange(len(texts)), n_a)
+        merged = np.bincount(row[found[:, 0]], found[:, 1] - found[:, 0] - 1, len(texts))
+        n_groups = n_a - merged.astype(np.int64)
+        text = group_text(of_a.digits[a], of_b.digits[b], found) + ";"
+        stops = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == ord(";")) + 1
+        cuts = np.concatenate([[0], stops])[np.cumsum([0, *n_groups])].tolist()
+        groups = [text[start:end][:-1] for start, end in zip(cuts, cuts[1:])]
+
+        # Ids of different texts are told apart by the text's number.
+        linked_a, linked_b, times = links(row * len(of_a.digits) + a, b, found)
+        offsets = np.searchsorted(linked_a, np.arange(len(texts) + 1) * len(of_a.digits))
+        items = [pa.array(x, f.type) for x, f in zip((linked_a % len(of_a.digits), linked_b, times), LINK)]
+        linked = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(items, fields=list(LINK)))
+        columns = [batch.column("id"), pa.array(n_a), pa.array(n_b), pa.array(n_groups), pa.array(groups, pa.string()), linked]
         yield pa.RecordBatch.from_arrays(columns, ["id", "n_a", "n_b", "n_groups", "groups", "links"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 from collections import Counter, defaultdict
@@ -106,3 +107,39 @@ def test_few_texts_are_held_at_once(folder):
     found = list(alignment.aligned_batches(iter([batch]), *alignment._models(*files, "")))
     assert [i for b in found for i in b.column("id").to_pylist()] == list(range(50))
     assert max(b.num_rows for b in found) * 64_000 <= (1 << 20) + 64_000
+
+
+def test_texts_are_aligned_together(folder, monkeypatch):
+    """Many short texts cost one round of array work, and each keeps its own groups and links."""
+    files = [open(f"{folder}/{name}", "rb").read() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    models, calls, find = alignment._models(*files, ""), [], alignment.links
+    monkeypatch.setattr(alignment, "links", lambda *given: calls.append(1) or find(*given))
+
+    def aligned(texts):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts, pa.binary())], ["id", "text"])
+        return [tuple(row.values())[1:] for b in alignment.aligned_batches(iter([batch]), *models) for row in b.to_pylist()]
+
+    # The last but one is deliberately no UTF-8.
+    texts = [b"", *((t or "").encode() for t in TEXTS), b"broken \xff text", b""]
+    together = aligned(texts)
+    assert len(calls) == 1
+    assert together == [row for text in texts for row in aligned([text])]
+    assert together[-2:] == [(0, 0, 0, "", [])] * 2
+    assert aligned([b"", b""]) == [(0, 0, 0, "", [])] * 2
+
+
+def test_ranks_encode_only_where_they_give_the_same_ids(folder):
+    with open(f"{folder}/byte_bpe_50k.json", "rb") as file:
+        data = file.read()
+    words, split = alignment.ByteLevel(data), alignment.Splitter(alignment.letters_and_digits_unknown_to())
+    texts = [" " + text for text in TEXTS if text] + [" " * 5000 + "a", "\n" * 5000, "ab" * 5000]
+    by_ranks, words.ranks = words.encode(texts, split), None
+    assert by_ranks == words.encode(texts, split) == [e.ids for e in words.model.encode_batch_fast(texts, add_special_tokens=False)]
+    for spaces in (" " * alignment.LONG, " " * 1_500_000):
+        assert alignment.ByteLevel(data).encode([spaces], split) == [words.model.encode(spaces, add_special_tokens=False).ids]
+    # Pairs out of the order of their ids: ranks would join others first.
+    other = json.loads(data)
+    other["model"]["merges"][:2] = other["model"]["merges"][1::-1]
+    other = alignment.ByteLevel(json.dumps(other).encode())
+    assert other.ranks is None and alignment.ByteLevel(data).ranks
+    assert other.encode(texts, split) == [e.ids for e in other.model.encode_batch_fast(texts, add_special_tokens=False)]
